@@ -134,6 +134,16 @@ def explode_bundle(bundles: DataFrame, col: str = "bundle") -> DataFrame:
     )
 
 
+def sortable_map(k1: Column, k2: Column, m: Column) -> Column:
+    """A map with two sort keys, as an orderable struct (maps themselves
+    cannot be compared, their sorted entry arrays can)."""
+    return F.struct(k1.alias("k1"), k2.alias("k2"), F.array_sort(F.map_entries(m)).alias("e"))
+
+
+def unsortable_map(e: Column) -> Column:
+    return F.map_from_entries(e["e"])
+
+
 def bundle(records: DataFrame) -> DataFrame:
     """J1: one row per company, collection name to the array of its records.
 
@@ -144,9 +154,9 @@ def bundle(records: DataFrame) -> DataFrame:
     """
     rec = F.map_concat(F.create_map(F.lit("_id"), F.col("mongoId")), F.col("fields"))
     per_table = (
-        records.select("entId", "tbl", F.struct(F.col("mongoId").alias("k1"), F.to_json("fields").alias("k2"), rec.alias("r")).alias("_e"))
+        records.select("entId", "tbl", sortable_map(F.col("mongoId"), F.to_json("fields"), rec).alias("_e"))
         .groupBy("entId", "tbl")
         .agg(F.array_sort(F.collect_list("_e")).alias("_es"))
-        .select("entId", "tbl", F.transform("_es", lambda e: e["r"]).alias("_recs"))
+        .select("entId", "tbl", F.transform("_es", unsortable_map).alias("_recs"))
     )
     return per_table.groupBy("entId").agg(F.map_from_entries(F.collect_list(F.struct("tbl", "_recs"))).alias("bundle"))
