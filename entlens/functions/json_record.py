@@ -75,11 +75,15 @@ def parse_record(s: str | None) -> dict | None:
     return {k: _text(v) for k, v in obj.items()}
 
 
-@F.pandas_udf(T.MapType(T.StringType(), T.StringType()))
-def _parse_records(payloads: pd.Series) -> pd.Series:
+def _parse_batch(payloads: pd.Series) -> pd.Series:
     return pd.Series([parse_record(s) for s in payloads], dtype=object)
 
 
+# Marked nondeterministic only so the optimizer never copies the call into
+# both a filter and a projection: each payload is decoded exactly once.
+_parse_records = F.pandas_udf(_parse_batch, T.MapType(T.StringType(), T.StringType())).asNondeterministic()
+
+
 def parse_json_record(c: Column) -> Column:
     """Column form of :func:`parse_record`."""
     return _parse_records(c)

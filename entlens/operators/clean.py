@@ -76,6 +76,7 @@ def parse_tagged(df: DataFrame, tables: Iterable[str] | None = None, keep_reject
     s = split_tagged(df)
     if tables is not None:
         s = s.filter(F.col("tbl").isin(list(tables)))
+    s = spread(s)
     parsed = s.withColumn("fields", F.when(F.col("reason").isNull(), parse_json_record(F.col("payload"))))
     parsed = parsed.withColumn(
         "reason", F.when(F.col("reason").isNull() & F.col("fields").isNull(), F.lit(BAD_JSON)).otherwise(F.col("reason"))
@@ -86,6 +87,17 @@ def parse_tagged(df: DataFrame, tables: Iterable[str] | None = None, keep_reject
     return parsed.filter(F.col("reason").isNull()).select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance rows over all cores when the scan yields fewer splits than
+    there are cores (small or unsplittable files), so the decode that
+    follows runs in parallel.  Large inputs already have many more splits
+    than cores and pass through without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def rejected_lines(df: DataFrame) -> DataFrame:
     """The quarantine view of :func:`parse_tagged` with ``keep_rejects``."""
     return df.filter(F.col("reason").isNotNull()).select("tbl", "dt", "reason", "line")
@@ -175,9 +187,15 @@ def clean_fields(df: DataFrame, col: str = "fields") -> DataFrame:
 
 
 def key_reason(df: DataFrame) -> Column:
-    """Why a cleaned record is unusable, or null when it is kept."""
+    """Why a record is unusable, or null when it is kept.
+
+    Blank values count as absent, so the result is the same before and after
+    :func:`drop_blank_fields`; neither key is a date or epoch key, so the
+    filter can run on raw records, ahead of the costly field cleaning.
+    """
     ent_id = F.col("fields").getItem("entId")
-    invest_missing = (F.col("tbl") == F.lit(INVEST_TABLE)) & ~F.map_contains_key("fields", INVEST_REQUIRED_FIELD)
+    flag = F.col("fields").getItem(INVEST_REQUIRED_FIELD)
+    invest_missing = (F.col("tbl") == F.lit(INVEST_TABLE)) & ~F.coalesce(is_present(flag), F.lit(False))
     return F.when(~F.coalesce(is_valid_key(ent_id), F.lit(False)), F.lit(INVALID_KEY)).when(
         invest_missing, F.lit(MISSING_FIELD)
     )

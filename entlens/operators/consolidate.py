@@ -18,7 +18,7 @@ def canonical_entries(fields: Column | str = "fields") -> Column:
     """A map as its sorted entry array: equal maps give equal arrays, so the
     result can be grouped on (Spark cannot group on maps)."""
     f = F.col(fields) if isinstance(fields, str) else fields
-    return F.array_sort(F.map_entries(f))
+    return F.sort_array(F.map_entries(f))
 
 
 def dedup_records(records: DataFrame, keys: Sequence[str] = ("tbl", "entId", "mongoId"), dt: str = "dt") -> DataFrame:
@@ -137,7 +137,7 @@ def explode_bundle(bundles: DataFrame, col: str = "bundle") -> DataFrame:
 def sortable_map(k1: Column, k2: Column, m: Column) -> Column:
     """A map with two sort keys, as an orderable struct (maps themselves
     cannot be compared, their sorted entry arrays can)."""
-    return F.struct(k1.alias("k1"), k2.alias("k2"), F.array_sort(F.map_entries(m)).alias("e"))
+    return F.struct(k1.alias("k1"), k2.alias("k2"), F.sort_array(F.map_entries(m)).alias("e"))
 
 
 def unsortable_map(e: Column) -> Column:
@@ -156,7 +156,7 @@ def bundle(records: DataFrame) -> DataFrame:
     per_table = (
         records.select("entId", "tbl", sortable_map(F.col("mongoId"), F.to_json("fields"), rec).alias("_e"))
         .groupBy("entId", "tbl")
-        .agg(F.array_sort(F.collect_list("_e")).alias("_es"))
+        .agg(F.sort_array(F.collect_list("_e")).alias("_es"))
         .select("entId", "tbl", F.transform("_es", unsortable_map).alias("_recs"))
     )
     return per_table.groupBy("entId").agg(F.map_from_entries(F.collect_list(F.struct("tbl", "_recs"))).alias("bundle"))

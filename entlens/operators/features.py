@@ -300,9 +300,9 @@ def cert_features(certs: DataFrame, as_of: AsOf = AS_OF) -> DataFrame:
     return certs.groupBy("entId").agg(
         zero().alias("noCert"),
         F.count(F.lit(1)).alias("certCount"),
-        F.array_sort(F.collect_set(nullif_blank("certType"))).alias("certType"),
-        F.array_sort(F.collect_set(F.when(within_days(as_of, d, 90), cat))).alias("certTypeLTM"),
-        F.array_sort(F.collect_set(F.when(within_days(as_of, d, 180), cat))).alias("certTypeLSM"),
+        F.when(F.count(nullif_blank("certType")) > 0, F.sort_array(F.collect_set(nullif_blank("certType")))).alias("certType"),
+        F.sort_array(F.collect_set(F.when(within_days(as_of, d, 90), cat))).alias("certTypeLTM"),
+        F.sort_array(F.collect_set(F.when(within_days(as_of, d, 180), cat))).alias("certTypeLSM"),
         count_where(within_days(as_of, d, 365)).alias("certThisYearCount"),
     )
 
@@ -325,7 +325,7 @@ def recruit_features(recruit: DataFrame, as_of: AsOf = AS_OF) -> DataFrame:
         F.sum(n).cast("bigint").alias("recruitCount"),
         count_where(recent90).alias("lTMPostCount"),
         F.coalesce(F.sum(F.when(recent90, n)), F.lit(0)).cast("bigint").alias("lTMJobCount"),
-        F.array_sort(F.collect_list(F.when(within_days(as_of, d, 30), nullif_blank("title")))).alias("recruitTitleLM"),
+        F.sort_array(F.collect_list(F.when(within_days(as_of, d, 30), nullif_blank("title")))).alias("recruitTitleLM"),
         days_before(as_of, F.max(d)).cast("int").alias("postUpdateTimeAvg"),
     )
 

@@ -63,7 +63,7 @@ def raw_records(
 
 def clean_records_from(records: DataFrame) -> DataFrame:
     """Cleaning, key filter and record split, before deduplication."""
-    return to_clean_records(filter_valid_key(clean_fields(records)))
+    return to_clean_records(clean_fields(filter_valid_key(records)).select("tbl", "dt", "fields"))
 
 
 def clean_layer_from(records: DataFrame) -> DataFrame:
@@ -89,8 +89,9 @@ def build_clean_layer(spark: SparkSession, root: str, out: str, quarantine: str)
     layer.
     """
     checkpoint_root(spark)
-    staged = clean_fields(raw_records(spark, root, keep_rejects=True))
-    staged = staged.withColumn("reason", F.coalesce(F.col("reason"), key_reason(staged))).checkpoint(eager=True)
+    raw = raw_records(spark, root, keep_rejects=True)
+    raw = raw.withColumn("reason", F.coalesce(F.col("reason"), key_reason(raw)))
+    staged = clean_fields(raw).checkpoint(eager=True)
     rejects = staged.filter(F.col("reason").isNotNull()).select(
         "tbl", "dt", "reason", F.coalesce(F.col("line"), F.to_json("fields")).alias("content")
     )

@@ -1,9 +1,228 @@
 """Independent SQL statements of what some queries return.
 
 Each statement runs on DuckDB over the export tables registered as views
-under their own names; tests compare the Spark result with it.
+under their own names (``ent``, ``ent_contacts``, ...); tests compare the
+Spark result with it.  Absent text means null or only white space, where
+white space is Unicode white space.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+# A text value that is present: not null and not only white space.
+_WS = r"[\s\p{Z}\x{85}]"
+
+
+def _present(c: str) -> str:
+    return f"({c} IS NOT NULL AND NOT regexp_full_match({c}, '{_WS}*'))"
+
+
+def _valid(c: str = "entId") -> str:
+    return f"({_present(c)} AND {c} <> 'empty')"
+
+
+def _date(c: str) -> str:
+    """A real yyyy-MM-dd date from the first 10 characters, on or after 1800-01-01."""
+    head = f"substr({c}, 1, 10)"
+    d = f"try_strptime({head}, '%Y-%m-%d')"
+    return (
+        f"(CASE WHEN regexp_full_match({head}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"AND {d} IS NOT NULL AND strftime({d}, '%Y-%m-%d') = {head} AND {d} >= DATE '1800-01-01' "
+        f"THEN CAST({d} AS DATE) END)"
+    )
+
+
+def _within(c: str, n: int, as_of: str = "2020-11-22") -> str:
+    return f"coalesce(DATE '{as_of}' - {_date(c)} < {n}, false)"
+
+
+def _distinct(table: str) -> str:
+    return f"(SELECT DISTINCT * EXCLUDE (dt) FROM {table} WHERE {_valid()})"
+
+
+MERGED_FIELDS = (
+    "entName", "regProv", "corpStatusString", "entTypeCN", "opScope", "category", "products", "regCaption",
+    "regCapCurCN", "employeesMin", "employeesMax", "estDate", "domain",
+)
+
+
+def _merged(where: str = "true") -> str:
+    order = "(coalesce(updatedAt, createdAt), _id['$oid'])"
+    cols = ",\n  ".join(f"arg_max({c}, ({order}, {c})) FILTER (WHERE {_present(c)}) AS {c}" for c in MERGED_FIELDS)
+    times = ",\n  ".join(
+        f"make_timestamp(CAST(trunc(arg_max({c}, ({order}, {c})) FILTER (WHERE {c} IS NOT NULL)) AS BIGINT) * 1000000) AS {c}"
+        for c in ("createdAt", "updatedAt")
+    )
+    return f"""SELECT entId,
+  {cols},
+  {times}
+FROM (SELECT DISTINCT * EXCLUDE (dt) FROM ent WHERE {_valid()} AND {where}) v
+GROUP BY entId"""
+
+
+MERGE_MASTER_VERSIONS_SQL = _merged()
+
+ACTIVE_COMPANIES_SQL = f"""
+SELECT entId, corpStatusString FROM ({MERGE_MASTER_VERSIONS_SQL}) m
+WHERE {_present('opScope')} AND (corpStatusString IS NULL
+      OR NOT (starts_with(corpStatusString, '注销') OR starts_with(corpStatusString, '吊销')))
+"""
+
+NORMALIZE_STATUS_SQL = f"""
+SELECT entId, CASE WHEN substr(corpStatusString, 1, 2) IN ('存续','在业','吊销','注销','迁入','迁出','停业','清算')
+                   THEN substr(corpStatusString, 1, 2) END AS status
+FROM ({MERGE_MASTER_VERSIONS_SQL}) m
+"""
+
+REGION_COMPANIES_SQL = f"""
+SELECT entId, regProv FROM ({MERGE_MASTER_VERSIONS_SQL}) m WHERE starts_with(regProv, '浙江')
+"""
+
+PREVIEW_ROWS_SQL = f"""
+SELECT entId, entName, corpStatusString FROM ({MERGE_MASTER_VERSIONS_SQL}) m ORDER BY entId LIMIT 20
+"""
+
+INCREMENTAL_UPDATE_SQL = f"""
+WITH cur AS ({_merged("dt = DATE '2020-11-21'")}),
+     delta AS ({_merged("dt IN (DATE '2020-11-22', DATE '2020-11-23')")})
+SELECT * FROM delta
+UNION ALL
+SELECT * FROM cur WHERE entId NOT IN (SELECT entId FROM delta)
+"""
+
+COERCE_MASTER_NUMBERS_SQL = r"""
+SELECT _id['$oid'] AS mongoId, entId,
+  CASE WHEN regexp_full_match(trim(regCaption, ' \t\n\r'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+       THEN TRY_CAST(round(TRY_CAST(trim(regCaption, ' \t\n\r') AS DECIMAL(38,10)), 2) AS DECIMAL(20,2)) END AS regCaption,
+  CASE WHEN regexp_full_match(trim(employeesMin, ' \t\n\r'), '[+-]?[0-9]+') THEN TRY_CAST(trim(employeesMin, ' \t\n\r') AS INTEGER) END AS employeesMin,
+  CASE WHEN regexp_full_match(trim(employeesMax, ' \t\n\r'), '[+-]?[0-9]+') THEN TRY_CAST(trim(employeesMax, ' \t\n\r') AS INTEGER) END AS employeesMax
+FROM ent
+"""
+
+SNAPSHOT_EXTRACT_SQL = """
+SELECT _id['$oid'] AS mongoId, entId, certNo, pubDate FROM ent_cert WHERE createdAt < 1605974400
+"""
+
+DELTA_EXTRACT_SQL = """
+SELECT _id['$oid'] AS mongoId, entId, type, content, createdAt, updatedAt FROM ent_contacts
+WHERE (createdAt > 1605974400 AND createdAt < 1606060800) OR (updatedAt > 1605974400 AND updatedAt < 1606060800)
+"""
+
+UNION_DATED_EXPORTS_SQL = """
+SELECT _id['$oid'] AS mongoId, entId, certNo, pubDate, dt FROM ent_cert WHERE dt = DATE '2020-11-21'
+UNION ALL SELECT _id['$oid'], entId, certNo, pubDate, dt FROM ent_cert WHERE dt = DATE '2020-11-22'
+UNION ALL SELECT _id['$oid'], entId, certNo, pubDate, dt FROM ent_cert WHERE dt = DATE '2020-11-23'
+"""
+
+UNWRAP_OBJECT_IDS_SQL = """
+SELECT _id['$oid'] AS mongoId, entId, type, content FROM ent_contacts
+"""
+
+CONTACT_FEATURES_SQL = f"""
+SELECT entId,
+  CASE WHEN bool_or(type = 1) THEN 0 ELSE 1 END AS noMobile,
+  CASE WHEN bool_or(type = 2) THEN 0 ELSE 1 END AS noTel,
+  CASE WHEN bool_or(type = 3) THEN 0 ELSE 1 END AS noEmail,
+  count(*) FILTER (WHERE type IS DISTINCT FROM 6) AS contactCount
+FROM {_distinct('ent_contacts')} c GROUP BY entId
+"""
+
+CERT_FEATURES_SQL = f"""
+SELECT entId, 0 AS noCert, count(*) AS certCount,
+  list_sort(list_distinct(list(certType) FILTER (WHERE {_present('certType')}))) AS certType,
+  coalesce(list_sort(list_distinct(list(certCategory) FILTER (WHERE {_present('certCategory')} AND {_within('pubDate', 90)}))), []) AS certTypeLTM,
+  coalesce(list_sort(list_distinct(list(certCategory) FILTER (WHERE {_present('certCategory')} AND {_within('pubDate', 180)}))), []) AS certTypeLSM,
+  count(*) FILTER (WHERE {_within('pubDate', 365)}) AS certThisYearCount
+FROM {_distinct('ent_cert')} c GROUP BY entId
+"""
+
+_NUM = r"CASE WHEN regexp_full_match(trim(num, ' \t\n\r'), '[+-]?[0-9]+') THEN TRY_CAST(trim(num, ' \t\n\r') AS BIGINT) END"
+
+RECRUIT_FEATURES_SQL = f"""
+SELECT entId,
+  avg(coalesce((salaryFrom + salaryTo) / 2, salaryFrom, salaryTo)) AS salaryAvg,
+  count(*) AS postCount,
+  sum(coalesce({_NUM}, 1)) AS recruitCount,
+  count(*) FILTER (WHERE {_within('rdate', 90)}) AS lTMPostCount,
+  coalesce(sum(coalesce({_NUM}, 1)) FILTER (WHERE {_within('rdate', 90)}), 0) AS lTMJobCount,
+  coalesce(list_sort(list(title) FILTER (WHERE {_present('title')} AND {_within('rdate', 30)})), []) AS recruitTitleLM,
+  CAST(DATE '2020-11-22' - max({_date('rdate')}) AS INTEGER) AS postUpdateTimeAvg
+FROM {_distinct('ent_recruit')} r GROUP BY entId
+"""
+
+RECRUIT_DISTINCT_FEATURES_SQL = f"""
+SELECT entId,
+  count(DISTINCT title) FILTER (WHERE {_present('title')}) AS postCount,
+  count(DISTINCT title) FILTER (WHERE {_present('title')} AND {_within('rdate', 90)}) AS lTMPostCount,
+  count(*) AS recruitCount,
+  count(*) FILTER (WHERE {_within('rdate', 90)}) AS lTMJobCount,
+  avg(floor((salaryFrom + salaryTo) / 2)) AS salaryAvg,
+  max({_date('rdate')}) AS lastRdate
+FROM {_distinct('ent_recruit')} r GROUP BY entId
+"""
+
+LOOKUP_RECORDS_SQL = f"""
+WITH pairs AS (SELECT DISTINCT entId, content FROM ent_contacts WHERE {_present('entId')} AND {_present('content')}),
+probes AS (SELECT entId, content FROM pairs UNION SELECT entId, reverse(content) FROM pairs),
+best AS (SELECT entId, content, min(_id['$oid']) AS mongoId FROM ent_contacts GROUP BY entId, content)
+SELECT p.entId, p.content, b.mongoId,
+  (SELECT min(c.type) FROM ent_contacts c WHERE c.entId = p.entId AND c.content = p.content AND c._id['$oid'] = b.mongoId) AS type
+FROM probes p LEFT JOIN best b ON p.entId = b.entId AND p.content = b.content
+"""
+
+DAILY_CHANGE_SUMMARY_SQL = """
+WITH rows AS (
+  SELECT 'ent' AS tbl, dt, createdAt, updatedAt FROM ent
+  UNION ALL SELECT 'ent_contacts', dt, createdAt, updatedAt FROM ent_contacts
+  UNION ALL SELECT 'ent_recruit', dt, createdAt, updatedAt FROM ent_recruit
+  UNION ALL SELECT 'ent_website', dt, createdAt, updatedAt FROM ent_website
+  UNION ALL SELECT 'ent_cert', dt, createdAt, updatedAt FROM ent_cert)
+SELECT tbl, dt, count(*) AS rows,
+  count(*) FILTER (WHERE createdAt >= 1605974400) AS created,
+  count(*) FILTER (WHERE createdAt < 1605974400 AND updatedAt >= 1605974400) AS changed,
+  count(*) FILTER (WHERE dt <> DATE '2020-11-21'
+                   AND coalesce(updatedAt, createdAt) < (dt - DATE '1970-01-01') * 86400 - 28800) AS late
+FROM rows GROUP BY tbl, dt
+"""
+
+TAXONOMY_PATHS_SQL = """
+WITH RECURSIVE up(id, at_id, pid, names, depth) AS (
+  SELECT id, id, pid, [name], 1 FROM taxonomy
+  UNION ALL
+  SELECT u.id, t.id, t.pid, list_prepend(t.name, u.names), u.depth + 1
+  FROM up u JOIN taxonomy t ON t.id = u.pid WHERE u.depth < 4)
+SELECT t.id, length(t.id) AS level,
+  (SELECT array_to_string(names, ',') FROM up WHERE up.id = t.id AND up.pid IS NULL AND length(up.at_id) = 1
+   ORDER BY depth LIMIT 1) AS path
+FROM taxonomy t
+"""
+
+SCOPE_TERMS_SQL = f"""
+WITH m AS ({MERGE_MASTER_VERSIONS_SQL}),
+s AS (SELECT entId, replace(replace(regexp_replace(opScope, '[（(][^）)]*[）)]', '', 'g'), '许可项目：', ''), '一般项目：', '') AS t
+      FROM m WHERE {_present('opScope')})
+SELECT entId, array_to_string(list_filter(list_transform(regexp_split_to_array(t, '[,，;；、。:：（）^#.]'),
+         lambda x: regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g')), lambda x: x <> ''), ',') AS terms
+FROM s
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "merge_master_versions": MERGE_MASTER_VERSIONS_SQL,
+    "active_companies": ACTIVE_COMPANIES_SQL,
+    "normalize_status": NORMALIZE_STATUS_SQL,
+    "region_companies": REGION_COMPANIES_SQL,
+    "preview_rows": PREVIEW_ROWS_SQL,
+    "incremental_update_job": INCREMENTAL_UPDATE_SQL,
+    "coerce_master_numbers": COERCE_MASTER_NUMBERS_SQL,
+    "snapshot_extract": SNAPSHOT_EXTRACT_SQL,
+    "delta_extract": DELTA_EXTRACT_SQL,
+    "union_dated_exports": UNION_DATED_EXPORTS_SQL,
+    "unwrap_object_ids": UNWRAP_OBJECT_IDS_SQL,
+    "contact_features": CONTACT_FEATURES_SQL,
+    "cert_features": CERT_FEATURES_SQL,
+    "recruit_features": RECRUIT_FEATURES_SQL,
+    "recruit_distinct_features": RECRUIT_DISTINCT_FEATURES_SQL,
+    "lookup_records": LOOKUP_RECORDS_SQL,
+    "daily_change_summary": DAILY_CHANGE_SUMMARY_SQL,
+    "taxonomy_paths": TAXONOMY_PATHS_SQL,
+    "scope_terms": SCOPE_TERMS_SQL,
+}

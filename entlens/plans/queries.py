@@ -257,7 +257,7 @@ def normalize_dates_lenient(spark: SparkSession, root: str) -> DataFrame:
 def drop_invalid_keys(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned records with a usable company key (and investment rows with
     the branch flag)."""
-    return filter_valid_key(clean_fields(_parsed(spark, root))).select("tbl", "dt", "entId", "fields")
+    return clean_fields(filter_valid_key(_parsed(spark, root))).select("tbl", "dt", "entId", "fields")
 
 
 def coerce_master_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +270,7 @@ def exact_duplicate_records(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned, keyed records of the export lines and contacts, one row per
     distinct content with its earliest folder and number of copies."""
     contacts = typed_to_records(read_table(spark, root, "ent_contacts"), "ent_contacts")
-    recs = filter_valid_key(clean_fields(_parsed(spark, root).unionByName(contacts))).select("tbl", "dt", "entId", "fields")
+    recs = clean_fields(filter_valid_key(_parsed(spark, root).unionByName(contacts))).select("tbl", "dt", "entId", "fields")
     grouped = recs.groupBy("tbl", "entId", canonical_entries("fields").alias("_e")).agg(
         F.min("dt").alias("dt"), F.count(F.lit(1)).alias("copies")
     )
@@ -310,7 +310,7 @@ def stage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the export-line cleaning stages."""
     lines = _lines(spark, root)
     parsed = parse_tagged(lines)
-    keyed = filter_valid_key(clean_fields(parsed))
+    keyed = clean_fields(filter_valid_key(parsed))
     distinct = keyed.groupBy("tbl", "entId", canonical_entries("fields").alias("_e")).agg(F.count(F.lit(1)).alias("_n"))
     return C.stage_counts(
         [
@@ -407,7 +407,7 @@ def prune_bundles(spark: SparkSession, root: str) -> DataFrame:
         parts.append(df.select(F.lit(t).alias("tbl"), "entId", oid("_id").alias("_oid"), F.create_map(*pairs).alias("rec")))
     rows = union_snapshots(parts).filter(F.col("entId").isNotNull())
     per = rows.groupBy("entId", "tbl").agg(
-        F.array_sort(F.collect_list(sortable_map(F.col("_oid"), F.to_json("rec"), F.col("rec")))).alias("_l")
+        F.sort_array(F.collect_list(sortable_map(F.col("_oid"), F.to_json("rec"), F.col("rec")))).alias("_l")
     )
     bundles = per.groupBy("entId").agg(
         F.map_from_entries(F.collect_list(F.struct("tbl", F.transform("_l", unsortable_map).alias("recs")))).alias("bundle")
@@ -423,7 +423,7 @@ def table_presence(spark: SparkSession, root: str) -> DataFrame:
 def raw_table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw record counts per company and collection, with the filled fields
     of the company's first master record."""
-    recs = filter_valid_key(clean_fields(raw_records(spark, root)))
+    recs = clean_fields(filter_valid_key(raw_records(spark, root)))
     f = F.col("fields")
     oid_ = F.get_json_object(f.getItem("_id"), "$['$oid']")
     order = F.struct(f.getItem("createdAt").isNull().alias("n"), f.getItem("createdAt").alias("c"), oid_.alias("o"))
