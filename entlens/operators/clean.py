@@ -64,19 +64,22 @@ def split_tagged(df: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def parse_tagged(df: DataFrame, tables: Iterable[str] | None = None, keep_rejects: bool = False) -> DataFrame:
+def parse_tagged(df: DataFrame, tables: Iterable[str] | None = None, keep_rejects: bool = False,
+                 rebalance: bool = True) -> DataFrame:
     """P1: tagged lines to ``(tbl, dt, fields)``.
 
     Lines without ``|`` or ``{``, with an empty tag, or whose payload is not
     exactly one JSON object are rejected.  With ``keep_rejects`` the rejected
     lines stay in the result with a ``reason`` and null ``fields``; otherwise
     only accepted rows are returned.  ``tables`` keeps only those collections,
-    before any JSON is decoded.
+    before any JSON is decoded.  ``rebalance`` spreads a scan with too few
+    splits over all cores first (batch inputs only).
     """
     s = split_tagged(df)
     if tables is not None:
         s = s.filter(F.col("tbl").isin(list(tables)))
-    s = spread(s)
+    if rebalance and not df.isStreaming:
+        s = spread(s)
     parsed = s.withColumn("fields", F.when(F.col("reason").isNull(), parse_json_record(F.col("payload"))))
     parsed = parsed.withColumn(
         "reason", F.when(F.col("reason").isNull() & F.col("fields").isNull(), F.lit(BAD_JSON)).otherwise(F.col("reason"))
