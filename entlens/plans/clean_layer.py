@@ -102,6 +102,21 @@ def build_clean_layer(spark: SparkSession, root: str, out: str, quarantine: str)
     return {"clean": out, "quarantine": quarantine}
 
 
+def materialize_clean_layer(spark: SparkSession, root: str, tables: Iterable[str] | None = None) -> DataFrame:
+    """The clean layer written once to a new folder under the shared
+    checkpoint root, partitioned by collection, and read back.
+
+    Jobs that derive many per-collection results from one layer scan only
+    the folder of each collection, and lineage is cut: a lost executor
+    re-reads the written layer instead of re-parsing the exports.
+    """
+    from entlens.session import scratch_path
+
+    path = scratch_path(spark, "clean-layer")
+    clean_layer(spark, root, tables).write.mode("overwrite").partitionBy("tbl").parquet(path)
+    return read_clean_layer(spark, path)
+
+
 def read_clean_layer(spark: SparkSession, path: str) -> DataFrame:
     """A written clean layer; partition filters on ``tbl``/``dt`` prune folders."""
     return spark.read.parquet(path).select(*CLEAN_COLUMNS)

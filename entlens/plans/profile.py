@@ -14,7 +14,7 @@ from entlens.functions.text import is_present
 from entlens.operators import classify, features as A
 from entlens.operators.clean import filter_active
 from entlens.operators.consolidate import distinct_rows, merge_versions, valid_rows
-from entlens.plans.clean_layer import clean_layer
+from entlens.plans.clean_layer import clean_layer, materialize_clean_layer
 from entlens.sources.tables import read_table
 
 AS_OF = A.AS_OF
@@ -55,7 +55,9 @@ def typed_rows(spark: SparkSession, root: str, name: str, dts: Iterable[str] | N
 def merged_master(spark: SparkSession, root: str, dts: Iterable[str] | None = None, fields=MASTER_FIELDS) -> DataFrame:
     """E1 over the master rows: one row per company, each field from the
     latest version where it is present; times as timestamps."""
-    rows = typed_rows(spark, root, "ent", dts)
+    # Exact repeats cannot change a per-field maximum, so no distinct
+    # (and no extra shuffle) is needed before the merge.
+    rows = valid_rows(read_table(spark, root, "ent", dts))
     merged = merge_versions(rows, list(fields))
     for c in EPOCH_COLUMNS:
         if c in fields:
@@ -86,7 +88,7 @@ def with_products(spark: SparkSession, root: str, merged: DataFrame) -> DataFram
 
 def feature_frames(spark: SparkSession, root: str, records: DataFrame | None = None, as_of: str = AS_OF) -> list[DataFrame]:
     """Every live per-company feature frame (A1-A28) of the profile."""
-    recs = records if records is not None else clean_layer(spark, root, CLEAN_FEATURE_TABLES)
+    recs = records if records is not None else materialize_clean_layer(spark, root, CLEAN_FEATURE_TABLES)
     contacts = typed_rows(spark, root, "ent_contacts")
     recruit = typed_rows(spark, root, "ent_recruit")
     sites = typed_rows(spark, root, "ent_website")

@@ -49,7 +49,7 @@ from entlens.operators.consolidate import (
 )
 from entlens.operators.rules import load_rules
 from entlens.plans import profile as P
-from entlens.plans.clean_layer import clean_layer, raw_records
+from entlens.plans.clean_layer import clean_layer, materialize_clean_layer, raw_records
 from entlens.session import scratch_path
 from entlens.sources import io as S
 from entlens.sources.tables import read_table
@@ -97,7 +97,8 @@ def full_profile_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _search_docs(spark: SparkSession, root: str) -> DataFrame:
-    recs = clean_layer(spark, root, list(X.RENAMED_DOCS) + ["ent_apps", "ent_bids", "ent_court_notice"])
+    tables = sorted(set(P.CLEAN_FEATURE_TABLES) | set(X.RENAMED_DOCS) | {"ent_apps", "ent_bids", "ent_court_notice"})
+    recs = materialize_clean_layer(spark, root, tables)
     contacts = P.typed_rows(spark, root, "ent_contacts")
     rules = _rules(spark, root)
     parts = [X.renamed_child_docs(recs).select("index", F.col("mongoId").alias("id"), "entId", "doc")]
@@ -112,7 +113,7 @@ def _search_docs(spark: SparkSession, root: str) -> DataFrame:
     parts.append(as_doc(X.contact_channel_docs(contacts, rules), "ent_contacts"))
     parts.append(as_doc(X.recruit_docs(P.typed_rows(spark, root, "ent_recruit")), "ent_recruit"))
     parts.append(as_doc(X.website_docs(P.typed_rows(spark, root, "ent_website")), "ent_website"))
-    master = X.master_docs(P.build_profiles(spark, root))
+    master = X.master_docs(P.build_profiles(spark, root, recs))
     parts.append(as_doc(master, "ent"))
     return union_snapshots(parts)
 
@@ -279,48 +280,64 @@ def exact_duplicate_records(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per collection and folder: lines read, rejected, dropped for their
-    key, date fields removed, and exact copies."""
+    key, date fields removed, and exact copies.
+
+    One scan and decode: a first aggregate groups kept records by content
+    within (collection, folder) and sums the other counts alongside; a
+    second, small aggregate rolls those groups up per (collection, folder).
+    """
     s = split_tagged(_lines(spark, root))
     parsed = s.withColumn("fields", F.when(F.col("reason").isNull(), parse_json_record(F.col("payload"))))
     parsed = parsed.withColumn("rejected", F.col("fields").isNull())
-    epochs = normalize_epochs(drop_blank_fields(parsed.withColumn("fields", F.coalesce("fields", F.create_map().cast("map<string,string>")))))
-    dated = epochs.withColumn("_before", F.size(F.map_filter("fields", lambda k, v: is_date_key(k))))
-    dated = normalize_dates(dated)
+    blank = drop_blank_fields(parsed.withColumn("fields", F.coalesce("fields", F.create_map().cast("map<string,string>"))))
+    epochs = normalize_epochs(blank)
+    before = F.size(F.map_filter("fields", lambda k, v: is_date_key(k)))
+    dated = normalize_dates(epochs.withColumn("_before", before))
     dated = dated.withColumn("_bad", F.col("_before") - F.size(F.map_filter("fields", lambda k, v: is_date_key(k))))
     keyed = dated.withColumn("_junk", ~F.col("rejected") & key_reason(dated).isNotNull())
-    kept = keyed.filter(~F.col("rejected") & ~F.col("_junk"))
-    dups = (
-        kept.groupBy("tbl", "dt", canonical_entries("fields").alias("_e"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("tbl", "dt")
-        .agg(F.sum(F.col("_n") - 1).alias("duplicates"))
-    )
-    counts = keyed.groupBy("tbl", "dt").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if("rejected").alias("rejected"),
-        F.count_if("_junk").alias("junk_key"),
-        F.sum(F.when(~F.col("rejected"), F.col("_bad")).otherwise(0)).cast("bigint").alias("bad_dates"),
+    kept = ~F.col("rejected") & ~F.col("_junk")
+    groups = keyed.groupBy("tbl", "dt", F.when(kept, canonical_entries("fields")).alias("_e")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if("rejected").alias("_rej"),
+        F.count_if("_junk").alias("_junk"),
+        F.sum(F.when(~F.col("rejected"), F.col("_bad")).otherwise(0)).alias("_bad"),
     )
-    return counts.join(dups, ["tbl", "dt"], "left").select(
-        "tbl", "dt", "lines", "rejected", "junk_key", "bad_dates", F.coalesce("duplicates", F.lit(0)).cast("bigint").alias("duplicates")
+    return groups.groupBy("tbl", "dt").agg(
+        F.sum("_n").alias("lines"),
+        F.sum("_rej").alias("rejected"),
+        F.sum("_junk").alias("junk_key"),
+        F.sum("_bad").cast("bigint").alias("bad_dates"),
+        F.coalesce(F.sum(F.when(F.col("_e").isNotNull(), F.col("_n") - 1)), F.lit(0)).cast("bigint").alias("duplicates"),
     )
 
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of the export-line cleaning stages."""
-    lines = _lines(spark, root)
-    parsed = parse_tagged(lines)
-    keyed = clean_fields(filter_valid_key(parsed))
-    distinct = keyed.groupBy("tbl", "entId", canonical_entries("fields").alias("_e")).agg(F.count(F.lit(1)).alias("_n"))
-    return C.stage_counts(
-        [
-            ("read", lines),
-            ("parsed", parsed),
-            ("valid_key", keyed),
-            ("distinct", distinct),
-            ("companies", distinct.select("entId").distinct()),
-        ]
+    """Row counts of the export-line cleaning stages, from one scan: kept
+    records are grouped by content, then every stage is a sum over groups."""
+    s = split_tagged(_lines(spark, root))
+    parsed = s.withColumn("fields", F.when(F.col("reason").isNull(), parse_json_record(F.col("payload"))))
+    ok = F.col("fields").isNotNull()
+    keyed = parsed.withColumn("_kept", ok & F.coalesce(key_reason(parsed).isNull(), F.lit(False)))
+    keyed = keyed.withColumn("fields", F.when(F.col("_kept"), F.col("fields")))
+    cleaned = clean_fields(keyed.withColumn("fields", F.coalesce("fields", F.create_map().cast("map<string,string>"))))
+    groups = cleaned.groupBy(
+        "tbl",
+        F.when(F.col("_kept"), F.col("fields").getItem("entId")).alias("entId"),
+        F.when(F.col("_kept"), canonical_entries("fields")).alias("_e"),
+        F.col("_kept"),
+    ).agg(F.count(F.lit(1)).alias("_n"), F.count_if(ok).alias("_parsed"))
+    totals = groups.agg(
+        F.sum("_n").alias("read"),
+        F.sum("_parsed").alias("parsed"),
+        F.sum(F.when(F.col("_kept"), F.col("_n")).otherwise(0)).alias("valid_key"),
+        F.count_if(F.col("_kept")).alias("distinct"),
+        F.count_distinct(F.when(F.col("_kept"), F.col("entId"))).alias("companies"),
     )
+    return totals.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("stage"), F.col(n).cast("bigint").alias("rows")) for n in ("read", "parsed", "valid_key", "distinct", "companies")])
+        ).alias("_s")
+    ).select("_s.*")
 
 
 def record_field_usage(spark: SparkSession, root: str) -> DataFrame:
