@@ -48,3 +48,14 @@ def oid(c: Column | str = "_id") -> Column:
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (not only spaces)."""
     return F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")
+
+
+def order_key(*cols: Column | str) -> Column:
+    """An orderable struct that sorts by ``cols`` ascending with nulls last
+    in each position (the usual SQL default), so ``max`` picks the last row
+    of that order and ``min`` the first."""
+    parts = []
+    for i, c in enumerate(cols):
+        c = col_(c)
+        parts += [c.isNull().alias(f"n{i}"), c.alias(f"v{i}")]
+    return F.struct(*parts)

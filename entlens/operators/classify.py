@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from entlens.functions.cosine import cjk_alphabet, char_counts
-from entlens.functions.text import is_present, oid, strip_ws
+from entlens.functions.text import is_present, oid, order_key, strip_ws
 from entlens.operators.rules import OTHER_ORG_TYPE, STATUS_PREFIXES, load_rules
 
 # Largest lookup table that is broadcast to every task.  The taxonomy is a
@@ -146,7 +146,7 @@ def site_keywords(sites: DataFrame) -> DataFrame:
     kw = F.col("domainKeyword")
     cleaned = F.translate(kw, KEYWORD_STRIP_CHARS, "")
     usable = is_present(kw) & (kw != KEYWORD_PLACEHOLDER) & is_present(cleaned)
-    order = F.struct(F.coalesce(F.col("updatedAt"), F.col("createdAt")).alias("t"), oid("_id").alias("oid"))
+    order = order_key(F.coalesce(F.col("updatedAt"), F.col("createdAt")), oid("_id"), cleaned)
     return (
         sites.filter(usable)
         .groupBy("entId")

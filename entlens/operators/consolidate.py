@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from entlens.functions.text import is_present, is_valid_key, oid
+from entlens.functions.text import is_present, is_valid_key, oid, order_key
 
 MASTER = "ent"
 
@@ -95,7 +95,7 @@ def union_snapshots(dfs: Iterable[DataFrame]) -> DataFrame:
 
 def version_order(df: DataFrame) -> Column:
     """Order of master versions: last change time, then record id."""
-    return F.struct(F.coalesce(F.col("updatedAt"), F.col("createdAt")).alias("t"), oid("_id").alias("oid"))
+    return order_key(F.coalesce(F.col("updatedAt"), F.col("createdAt")), oid("_id"))
 
 
 def merge_versions(

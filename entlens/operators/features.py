@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from entlens.functions.dates import clean_date, days_before, within_days
 from entlens.functions.numbers import to_double, to_int32, to_int64
-from entlens.functions.text import is_present, nullif_blank, oid, strip_ws
+from entlens.functions.text import is_present, nullif_blank, oid, order_key, strip_ws
 
 AS_OF = "2020-11-22"
 
@@ -348,7 +348,7 @@ def recruit_distinct_features(recruit: DataFrame, as_of: AsOf = AS_OF) -> DataFr
 
 
 def _site_order() -> Column:
-    return F.struct(F.coalesce(F.col("updatedAt"), F.col("createdAt")).alias("t"), oid("_id").alias("oid"))
+    return order_key(F.coalesce(F.col("updatedAt"), F.col("createdAt")), oid("_id"))
 
 
 def _age_years(as_of: AsOf, dates: Column) -> Column:

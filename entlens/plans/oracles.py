@@ -46,7 +46,7 @@ MERGED_FIELDS = (
 
 
 def _merged(where: str = "true") -> str:
-    order = "(coalesce(updatedAt, createdAt), _id['$oid'])"
+    order = "(coalesce(updatedAt, createdAt) IS NULL, coalesce(updatedAt, createdAt), _id['$oid'] IS NULL, _id['$oid'])"
     cols = ",\n  ".join(f"arg_max({c}, ({order}, {c})) FILTER (WHERE {_present(c)}) AS {c}" for c in MERGED_FIELDS)
     times = ",\n  ".join(
         f"make_timestamp(CAST(trunc(arg_max({c}, ({order}, {c})) FILTER (WHERE {c} IS NOT NULL)) AS BIGINT) * 1000000) AS {c}"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from entlens.functions.dates import clean_date, day_start_epoch, epoch_timestamp, is_date_key
 from entlens.functions.json_record import parse_json_record
 from entlens.functions.numbers import to_decimal2, to_int32
-from entlens.functions.text import is_present, nullif_blank, oid
+from entlens.functions.text import is_present, nullif_blank, oid, order_key
 from entlens.operators import classify, documents as X, features as A, incremental as U, reports as C, similarity as R
 from entlens.operators.clean import (
     clean_fields,
@@ -406,7 +406,7 @@ def parent_child_docs(spark: SparkSession, root: str) -> DataFrame:
     kids = []
     for table, name in (("ent_cert", "certType"), ("ent_recruit", "title")):
         rows = P.typed_rows(spark, root, table).join(keys, "entId", "left_semi")
-        order = F.struct(F.coalesce(F.col("updatedAt"), F.col("createdAt")).alias("t"), F.to_json(F.struct(*rows.columns)).alias("j"))
+        order = order_key(F.coalesce(F.col("updatedAt"), F.col("createdAt")), F.to_json(F.struct(*rows.columns)))
         best = rows.groupBy(oid("_id").alias("doc_id")).agg(F.max_by(F.struct("entId", F.col(name).alias("name")), order).alias("_r"))
         kids.append(best.select("doc_id", F.lit(table).alias("relation"), F.col("_r.entId").alias("parent"), F.col("_r.name").alias("name")))
     return S.parent_child_docs(parents, kids)
@@ -443,7 +443,7 @@ def raw_table_counts(spark: SparkSession, root: str) -> DataFrame:
     recs = clean_fields(filter_valid_key(raw_records(spark, root)))
     f = F.col("fields")
     oid_ = F.get_json_object(f.getItem("_id"), "$['$oid']")
-    order = F.struct(f.getItem("createdAt").isNull().alias("n"), f.getItem("createdAt").alias("c"), oid_.alias("o"))
+    order = order_key(f.getItem("createdAt"), oid_)
     counts = recs.groupBy("entId", "tbl").agg(F.count(F.lit(1)).alias("n"))
     first = recs.filter(F.col("tbl") == "ent").groupBy("entId").agg(F.min_by(F.size("fields") + 1, order).alias("ent_field_count"))
     return counts.join(first, "entId", "left").select("entId", "tbl", "n", F.col("ent_field_count").cast("int"))
