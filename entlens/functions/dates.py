@@ -74,13 +74,13 @@ def epoch_text(c: Column | str, offset_seconds: int = ZONE_OFFSET_SECONDS) -> Co
     s = epoch_seconds(c) + F.lit(offset_seconds)
     day = F.date_from_unix_date(F.floor(s / 86400).cast("int"))
     sod = F.pmod(s, F.lit(86400))
-    return F.format_string(
+    return F.when(s.isNotNull(), F.format_string(
         "%s %02d:%02d:%02d",
         F.date_format(day, "yyyy-MM-dd"),
         (sod / 3600).cast("int"),
         ((sod / 60) % 60).cast("int"),
         (sod % 60).cast("int"),
-    )
+    ))
 
 
 def text_to_timestamp(c: Column | str, offset_seconds: int = ZONE_OFFSET_SECONDS) -> Column:

@@ -189,6 +189,15 @@ def load_collection_rejects(spark: SparkSession, root: str) -> DataFrame:
     return _patent_rows(spark, root).filter(F.col("mongoId").isNull()).withColumn("reason", F.lit("missing _id"))
 
 
+def coverage_by_collection(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage pivoted to one row per company: a count and a last-change
+    column per collection, for wide exports."""
+    long = C.coverage(clean_layer(spark, root))
+    tables = sorted(set(P.CLEAN_FEATURE_TABLES) | {"ent", "ent_contacts", "ent_recruit", "ent_website", "ent_cert",
+                                                   "ent_alterinfo", "ent_key_person", "ent_shareholder"})
+    return C.coverage_wide(long, tables)
+
+
 def snapshot_extract(spark: SparkSession, root: str) -> DataFrame:
     """Certificates created before the full export's cutoff, narrowed to
     company id, certificate number and publication date."""
