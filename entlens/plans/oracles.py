@@ -226,3 +226,228 @@ ORACLE_SQL: dict[str, str] = {
     "taxonomy_paths": TAXONOMY_PATHS_SQL,
     "scope_terms": SCOPE_TERMS_SQL,
 }
+
+
+# ---------------------------------------------------------------------------
+# The clean layer and the queries built on it
+# ---------------------------------------------------------------------------
+
+_EPOCH_KEYS = "('createdAt', 'updatedAt', 'checkedAt')"
+_DATE_KEY = (
+    "((regexp_matches(k, '(Date|date|Time|time|At)$') OR k IN ('lastActive', 'valFrom', 'valTo')) "
+    "AND k NOT IN ('createdAt', 'updatedAt', 'checkedAt', 'opFrom', 'opTo'))"
+)
+_SECONDS = (
+    r"(CASE WHEN regexp_full_match(v, '\s*[+-]?[0-9]+(\.[0-9]*)?\s*') "
+    r"THEN TRY_CAST(regexp_extract(v, '^\s*([+-]?[0-9]+)', 1) AS BIGINT) "
+    r"ELSE TRY_CAST(trunc(TRY_CAST(trim(v) AS DOUBLE)) AS BIGINT) END)"
+)
+_TYPED = ("ent", "ent_contacts", "ent_recruit", "ent_website", "ent_cert")
+
+
+def _records(dts: str = "true") -> str:
+    """Raw records of every collection as (rid, tbl, dt, k, v) rows."""
+    typed = "\n  UNION ALL ".join(
+        f"SELECT '{t}' AS tbl, dt, to_json(struct_pack(*COLUMNS(lambda c: c <> 'dt'))) AS j FROM {t} WHERE {dts}" for t in _TYPED
+    )
+    return f"""
+lines AS (SELECT line, dt, instr(line, '|') AS bar, instr(line, '{{') AS br FROM export_lines WHERE {dts}),
+parsed AS (SELECT trim(substr(line, 1, bar - 1), ' ') AS tbl, dt, substr(line, br) AS payload FROM lines WHERE bar > 0 AND br > 0),
+objs AS (
+  SELECT tbl, dt, payload AS j FROM parsed WHERE tbl <> '' AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+  UNION ALL {typed}),
+numbered AS (SELECT row_number() OVER () AS rid, tbl, dt, j::JSON AS j FROM objs),
+kv AS (
+  SELECT rid, tbl, dt, e.key AS k,
+         CASE e.type WHEN 'VARCHAR' THEN e.value ->> '$' WHEN 'NULL' THEN NULL ELSE CAST(e.value AS VARCHAR) END AS v
+  FROM numbered, json_each(numbered.j) e)"""
+
+
+def clean_layer_sql(dts: str = "true") -> str:
+    """WITH-chain ending in ``clean(tbl, dt, entId, mongoId, fields)``."""
+    return f"""WITH {_records(dts)},
+present AS (SELECT * FROM kv WHERE {_present('v')}),
+keys AS (
+  SELECT rid, max(CASE WHEN k = 'entId' THEN v END) AS entId, bool_or(k = 'isBrunch') AS brunch, any_value(tbl) AS tbl
+  FROM present GROUP BY rid),
+good AS (SELECT rid, entId FROM keys WHERE entId IS NOT NULL AND entId <> 'empty' AND (tbl <> 'ent_invest_company' OR brunch)),
+epoch AS (
+  SELECT p.rid, p.tbl, p.dt, p.k,
+         CASE WHEN p.k IN {_EPOCH_KEYS} THEN
+              CASE WHEN {_SECONDS} IS NOT NULL THEN strftime(make_timestamp(({_SECONDS} + 28800) * 1000000), '%Y-%m-%d %H:%M:%S') END
+              WHEN {_DATE_KEY.replace('k', 'p.k').replace('p.p.k', 'p.k')} THEN strftime({_date('p.v')}, '%Y-%m-%d')
+              ELSE p.v END AS v
+  FROM present p JOIN good g ON p.rid = g.rid),
+rec AS (
+  SELECT rid, any_value(tbl) AS tbl, any_value(dt) AS dt,
+         max(CASE WHEN k = 'entId' THEN v END) AS entId,
+         max(CASE WHEN k = '_id' THEN json_extract_string(v, '$."$oid"') END) AS mongoId,
+         list({{'key': k, 'value': v}} ORDER BY k) FILTER (WHERE k NOT IN ('_id', 'entId')) AS entries
+  FROM epoch WHERE v IS NOT NULL GROUP BY rid),
+clean AS (
+  SELECT tbl, min(dt) AS dt, entId, mongoId, map_from_entries(coalesce(entries, [])) AS fields
+  FROM rec GROUP BY tbl, entId, mongoId, entries)"""
+
+
+CLEAN_LAYER_SQL = clean_layer_sql() + "\nSELECT tbl, dt, entId, mongoId, fields FROM clean"
+
+COVERAGE_SQL = clean_layer_sql() + """
+, agg AS (SELECT entId, tbl, count(*) AS n, max(fields['updatedAt']) AS u, max(fields['createdAt']) AS c FROM clean GROUP BY entId, tbl)
+SELECT entId, tbl, n, CAST(strptime(coalesce(u, c), '%Y-%m-%d %H:%M:%S') - INTERVAL 8 HOUR AS TIMESTAMP) AS last_time
+FROM agg WHERE entId IN (SELECT entId FROM clean WHERE tbl = 'ent')
+"""
+
+TABLE_PRESENCE_SQL = clean_layer_sql() + "\nSELECT entId, count(DISTINCT tbl) AS tables FROM clean GROUP BY entId"
+
+ORPHAN_RECORDS_SQL = clean_layer_sql() + """
+SELECT entId, tbl, count(*) AS n FROM clean
+WHERE entId NOT IN (SELECT entId FROM clean WHERE tbl = 'ent') GROUP BY entId, tbl
+"""
+
+COMPANIES_WITH_CHILDREN_SQL = clean_layer_sql() + """
+SELECT entId, count(DISTINCT tbl) AS child_tables FROM clean
+WHERE tbl <> 'ent' AND entId IN (SELECT entId FROM clean WHERE tbl = 'ent') GROUP BY entId
+"""
+
+
+def _f(k: str) -> str:
+    return f"fields['{k}']"
+
+
+def _feature(table: str, select: str) -> str:
+    return clean_layer_sql() + f"\nSELECT entId, {select} FROM clean WHERE tbl = '{table}' GROUP BY entId"
+
+
+ABNORMAL_FEATURES_SQL = _feature(
+    "ent_abnormal_opt",
+    f"count(*) AS abnormalCount, CASE WHEN bool_or({_f('abntime')} IS NOT NULL AND {_f('remDate')} IS NULL) THEN 1 ELSE 0 END AS isAbnormally, "
+    f"CASE WHEN bool_or({_f('abntime')} IS NOT NULL AND {_f('remDate')} IS NULL) THEN 0 ELSE 1 END AS noAbnomalyOpt",
+)
+
+_DEC = r"TRY_CAST(CASE WHEN regexp_full_match(trim({x}), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN trim({x}) END AS DOUBLE)"
+_INT64 = r"TRY_CAST(CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') THEN trim({x}) END AS BIGINT)"
+
+APP_FEATURES_SQL = _feature(
+    "ent_apps",
+    f"0 AS noApp, count(*) AS appCount, sum(coalesce({_DEC.format(x=_f('appFraction'))}, 0)) / count(*) AS appScoreAvg, "
+    f"sum(coalesce({_INT64.format(x=_f('appDownloadCount'))}, 0)) AS appDownloadCount",
+)
+
+APP_RATED_AVERAGE_SQL = _feature("ent_apps", f"avg({_DEC.format(x=_f('appScore'))}) AS appScoreAvg")
+
+NEWS_FEATURES_SQL = _feature("ent_news", f"0 AS noNews, count(*) FILTER (WHERE {_within(_f('pubDate'), 30)}) AS lMNewsCount")
+
+PATENT_FEATURES_SQL = _feature(
+    "ent_patent",
+    f"0 AS noPatent, count(*) AS patentCount, count(*) FILTER (WHERE {_within(_f('appDate'), 365)}) AS lYPatentCount, "
+    f"count(*) FILTER (WHERE {_within(_f('pubDate'), 365)}) AS lYPatentPublicCount",
+)
+
+TRADEMARK_FEATURES_SQL = _feature(
+    "ent_trademark",
+    f"0 AS noTrademark, count(*) FILTER (WHERE {_date(_f('propertyEndDate'))} > DATE '2020-11-22') AS tmValidCount, "
+    f"count(*) FILTER (WHERE {_date(_f('propertyEndDate'))} <= DATE '2020-11-22') AS tmInvalidCount",
+)
+
+PUNISHMENT_FEATURES_SQL = _feature(
+    "ent_punishment",
+    f"0 AS noPunishment, count(*) AS punishmentCount, CASE WHEN bool_or({_f('illegaContent')} IS NOT NULL) THEN 0 ELSE 1 END AS noIllegal",
+)
+
+PROMOTION_FEATURES_SQL = _feature("ent_promotion", "0 AS noPrmt, count(*) AS prmtKeyCount, count(*) AS prmtLinksCount")
+
+ECOMMERCE_DISTINCT_SHOPS_SQL = _feature("ent_ecommerce", f"count(DISTINCT {_f('shopName')}) AS ecShopCount")
+
+LICENCE_VALID_FLAG_SQL = _feature(
+    "ent_licence", f"CASE WHEN bool_or({_date(_f('valTo'))} > DATE '2020-11-22') THEN 0 ELSE 1 END AS noLicence"
+)
+
+_TRIM = r"regexp_replace({x}, '^[\s\p{{Z}}\x{{85}}]+|[\s\p{{Z}}\x{{85}}]+$', '', 'g')"
+
+GROWTH_FLAGS_SQL = _feature(
+    "ent_growingup",
+    ", ".join(
+        f"CASE WHEN bool_or({_TRIM.format(x=_f('category'))} = '{v}') THEN 1 ELSE 0 END AS {n}"
+        for n, v in (("isGazelle", "1"), ("isUnicorn", "2"), ("isHighTech", "3"))
+    ),
+)
+
+MEDIA_FEATURES_SQL = _feature(
+    "ent_new_media",
+    f"0 AS noWeMedia, count(*) FILTER (WHERE {_TRIM.format(x=_f('type'))} = '1') AS wechatCount, "
+    f"CASE WHEN count(*) FILTER (WHERE {_TRIM.format(x=_f('type'))} = '1') > 0 THEN 0 ELSE 1 END AS noWechat, "
+    f"count(*) FILTER (WHERE {_TRIM.format(x=_f('type'))} = '2') AS weiboOrgCount, "
+    f"CASE WHEN count(*) FILTER (WHERE {_TRIM.format(x=_f('type'))} = '2') > 0 THEN 0 ELSE 1 END AS noWeibo",
+)
+
+INVEST_FEATURES_SQL = _feature(
+    "ent_invest_company",
+    f"count(*) FILTER (WHERE {_f('brunch')} IS NOT NULL AND {_f('isBrunch')} = '1') AS branchCount, "
+    f"CASE WHEN bool_or({_f('brunch')} IS NOT NULL AND {_f('isBrunch')} = '0') THEN 0 ELSE 1 END AS noInvest",
+)
+
+FUNDING_ROUND_SQL = _feature(
+    "ent_funding_event",
+    f"count(*) AS financingCount, arg_min({_f('stag')}, (-(({_date(_f('pubDate'))}) - DATE '1970-01-01'), mongoId)) "
+    f"FILTER (WHERE {_date(_f('pubDate'))} > DATE '1970-01-01') AS stag",
+)
+
+_PRESENCE = (
+    ("ent_a_taxpayer", "isTaxARate", 1), ("ent_listed", "isStock", 1), ("ent_top500", "isTop500", 1),
+    ("ent_annual_report", "noAnnualReport", 0), ("ent_bids", "noBidding", 0), ("ent_court_notice", "noCourtNotice", 0),
+    ("ent_court_paper", "noJudicialPaper", 0), ("ent_equity_pledged", "noEquityPledge", 0),
+)
+
+PRESENCE_FLAGS_SQL = clean_layer_sql() + "\nSELECT entId, " + ", ".join(
+    f"CASE WHEN bool_or(tbl = '{t}') THEN {v} ELSE {1 - v} END AS {n}" for t, n, v in _PRESENCE
+) + " FROM clean WHERE tbl IN (" + ", ".join(f"'{t}'" for t, _, _ in _PRESENCE) + ") GROUP BY entId"
+
+_COUNTS = (
+    ("ent_brand", "brandCount", "noBrand"), ("ent_copyrights", "crCount", "noCr"), ("ent_goods", "goodsCount", "noGoods"),
+    ("ent_licence", "licCount", "noLicence"), ("ent_software", "srCount", "noSr"), ("ent_ecommerce", "ecShopCount", None),
+)
+
+SIMPLE_COUNTS_SQL = clean_layer_sql() + "\nSELECT entId, " + ", ".join(
+    f"nullif(count(*) FILTER (WHERE tbl = '{t}'), 0) AS {c}" for t, c, _ in _COUNTS
+) + ", " + ", ".join(
+    f"CASE WHEN count(*) FILTER (WHERE tbl = '{t}') > 0 THEN 0 ELSE 1 END AS {f}" for t, _, f in _COUNTS if f
+) + " FROM clean WHERE tbl IN (" + ", ".join(f"'{t}'" for t, _, _ in _COUNTS) + ") GROUP BY entId"
+
+COURT_NOTICE_DOCS_SQL = clean_layer_sql() + r"""
+SELECT mongoId, entId, replace(replace(fields['caseDesc'], ' ', ''), '\r\n', '') AS caseDesc FROM clean WHERE tbl = 'ent_court_notice'
+"""
+
+BID_SEARCH_DOCS_SQL = clean_layer_sql() + """
+SELECT mongoId, entId, fields['entName'], fields['regProv'], fields['regCity'], fields['regDistrict'], fields['pName'],
+  fields['pubTime'], fields['agentName'], fields['category'], fields['sourceUrl'],
+  CASE WHEN fields['category'] IS NULL THEN NULL
+       WHEN fields['category'] IN (SELECT term FROM rule_terms WHERE dict = 'bid_category') THEN fields['category']
+       ELSE '其他' END AS bidsCategory
+FROM clean WHERE tbl = 'ent_bids'
+"""
+
+ORACLE_SQL.update({
+    "clean_layer_build": CLEAN_LAYER_SQL,
+    "coverage_count_job": COVERAGE_SQL,
+    "table_presence": TABLE_PRESENCE_SQL,
+    "orphan_records": ORPHAN_RECORDS_SQL,
+    "companies_with_children": COMPANIES_WITH_CHILDREN_SQL,
+    "abnormal_features": ABNORMAL_FEATURES_SQL,
+    "app_features": APP_FEATURES_SQL,
+    "app_rated_average": APP_RATED_AVERAGE_SQL,
+    "news_features": NEWS_FEATURES_SQL,
+    "patent_features": PATENT_FEATURES_SQL,
+    "trademark_features": TRADEMARK_FEATURES_SQL,
+    "punishment_features": PUNISHMENT_FEATURES_SQL,
+    "promotion_features": PROMOTION_FEATURES_SQL,
+    "ecommerce_distinct_shops": ECOMMERCE_DISTINCT_SHOPS_SQL,
+    "licence_valid_flag": LICENCE_VALID_FLAG_SQL,
+    "growth_flags": GROWTH_FLAGS_SQL,
+    "media_features": MEDIA_FEATURES_SQL,
+    "invest_features": INVEST_FEATURES_SQL,
+    "funding_round": FUNDING_ROUND_SQL,
+    "presence_flags": PRESENCE_FLAGS_SQL,
+    "simple_counts": SIMPLE_COUNTS_SQL,
+    "court_notice_docs": COURT_NOTICE_DOCS_SQL,
+    "bid_search_docs": BID_SEARCH_DOCS_SQL,
+})

@@ -20,10 +20,26 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v):
+def _json_value(v: str):
+    """A JSON-looking text as its parsed value, so engines that print the
+    same number or nested value differently still compare equal."""
+    import json
+
+    t = v.strip()
+    if t[:1] in "{[-0123456789" and t:
+        try:
+            return ("json", norm(json.loads(t)))
+        except ValueError:
+            return v
+    return v
+
+
+def norm(v, in_map: bool = False):
     """A comparable form of one value from either engine."""
     if v is None:
         return None
+    if in_map and isinstance(v, str):
+        return _json_value(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
@@ -39,7 +55,9 @@ def norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+        return tuple(sorted(((k, norm(x, True)) for k, x in v.items()), key=repr))
+    if isinstance(v, int) and not isinstance(v, bool):
+        return v
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
     return v
