@@ -451,3 +451,202 @@ ORACLE_SQL.update({
     "court_notice_docs": COURT_NOTICE_DOCS_SQL,
     "bid_search_docs": BID_SEARCH_DOCS_SQL,
 })
+
+
+# ---------------------------------------------------------------------------
+# Master-side classification, web sites, documents and merges
+# ---------------------------------------------------------------------------
+
+_ORD = "(coalesce(updatedAt, createdAt) IS NULL, coalesce(updatedAt, createdAt), _id['$oid'] IS NULL, _id['$oid'])"
+
+
+def _age(list_expr: str) -> str:
+    return f"list_max(list_transform({list_expr}, lambda e: ceil((DATE '2020-11-22' - {_date('e.regDate')}) / 365)))"
+
+
+WEBSITE_FEATURES_SQL = f"""
+WITH m AS ({_merged()}),
+s AS (SELECT *, {_ORD} AS ord FROM {_distinct('ent_website')} x),
+a AS (
+  SELECT entId,
+    arg_max(domain, (ord, domain)) FILTER (WHERE {_present('domain')}) AS sd,
+    CASE WHEN bool_or(mCc = 1) THEN 0 ELSE 1 END AS noOnlineService,
+    CASE WHEN bool_or(mHttps = 1) THEN 0 ELSE 1 END AS noHttps,
+    sum(coalesce(len(icpList), 0)) AS iCPCount,
+    max({_age('icpList')}) AS age
+  FROM s GROUP BY entId)
+SELECT a.entId, coalesce(a.sd, m.domain) AS domain,
+  CASE WHEN coalesce(a.sd, m.domain) IS NULL THEN 1 ELSE 0 END AS noDomain,
+  noOnlineService, noHttps, iCPCount, CASE WHEN iCPCount > 0 THEN 0 ELSE 1 END AS noICP,
+  CASE WHEN age > 0 THEN CAST(age AS INTEGER) END AS domainAgeCount
+FROM a LEFT JOIN m ON a.entId = m.entId
+"""
+
+WEBSITE_FIRST_SITE_SQL = f"""
+WITH s AS (SELECT *, {_ORD} AS ord FROM {_distinct('ent_website')} x),
+a AS (SELECT entId, arg_min({{'n': coalesce(len(icpList), 0), 'age': {_age('coalesce(ipList, [])')}}}, ord) AS f FROM s GROUP BY entId)
+SELECT entId, f.n AS iCPCount, CASE WHEN f.age > 0 THEN CAST(f.age AS INTEGER) END AS domainAgeCount FROM a
+"""
+
+FILL_PRODUCTS_SQL = f"""
+WITH m AS ({_merged()}),
+w AS (SELECT entId, replace(replace(domainKeyword, '-', ''), '★', '') AS kw, {_ORD} AS ord FROM ent_website
+      WHERE {_present('domainKeyword')} AND domainKeyword <> '请填写站点关键词'),
+best AS (SELECT entId, arg_max(kw, (ord, kw)) AS kw FROM w WHERE {_present('kw')} GROUP BY entId)
+SELECT m.entId, CASE WHEN {_present('m.products')} THEN m.products
+                     ELSE array_to_string(list_slice(string_split(best.kw, ','), 1, 2), ',') END AS products
+FROM m LEFT JOIN best ON m.entId = best.entId
+"""
+
+_TAX_CTES = """up(id, at_id, pid, names, depth) AS (
+  SELECT id, id, pid, [name], 1 FROM taxonomy
+  UNION ALL
+  SELECT u.id, t.id, t.pid, list_prepend(t.name, u.names), u.depth + 1
+  FROM up u JOIN taxonomy t ON t.id = u.pid WHERE u.depth < 4),
+paths AS (
+  SELECT t.id, t.name, t.ord,
+    (SELECT array_to_string(names, ',') FROM up WHERE up.id = t.id AND up.pid IS NULL AND length(up.at_id) = 1
+     ORDER BY depth LIMIT 1) AS path
+  FROM taxonomy t),
+lookup AS (SELECT name, arg_min({'id': id, 'path': path}, ord) AS node FROM paths GROUP BY name)"""
+_STRIP = r"regexp_replace({x}, '^[\s\p{{Z}}\x{{85}}]+|[\s\p{{Z}}\x{{85}}]+$', '', 'g')"
+
+CATEGORY_NAME_MATCH_SQL = f"""
+WITH RECURSIVE {_TAX_CTES},
+m AS ({_merged()})
+SELECT m.entId, l.node.id AS node_id, l.node.path AS path
+FROM m LEFT JOIN lookup l ON l.name = {_STRIP.format(x='m.category')}
+WHERE {_present('m.category')}
+"""
+
+
+def _industry(merged: str = _merged()) -> str:
+    return f"""WITH RECURSIVE {_TAX_CTES},
+m AS ({merged}),
+pieces AS (
+  SELECT entId, -1 AS pos, {_STRIP.format(x='category')} AS piece FROM m
+  UNION ALL
+  SELECT entId, i - 1 AS pos, {_STRIP.format(x='p[i]')} AS piece
+  FROM (SELECT entId, regexp_split_to_array(opScope, '[,，;；、。:：（）^#]') AS p FROM m WHERE opScope IS NOT NULL) s,
+       generate_series(1, len(p)) g(i)),
+best AS (SELECT p.entId, arg_min(l.node.path, p.pos) AS industryCategory FROM pieces p JOIN lookup l ON l.name = p.piece
+         WHERE p.piece IS NOT NULL AND p.piece <> '' GROUP BY p.entId),
+cls AS (SELECT m.*, best.industryCategory, split_part(best.industryCategory, ',', 1) AS level1
+        FROM m LEFT JOIN best ON m.entId = best.entId)"""
+
+
+CLASSIFY_INDUSTRY_SQL = _industry() + "\nSELECT entId, industryCategory, CASE WHEN industryCategory IS NOT NULL THEN level1 END FROM cls"
+
+_ACTIVE = (f"{_present('opScope')} AND (corpStatusString IS NULL OR NOT (starts_with(corpStatusString, '注销') "
+           "OR starts_with(corpStatusString, '吊销')))")
+
+INDUSTRY_DISTRIBUTION_SQL = _industry() + f"""
+SELECT CASE WHEN industryCategory IS NOT NULL THEN level1 END AS level1, count(*) AS companies,
+       count(*) FILTER (WHERE {_ACTIVE}) AS active
+FROM cls GROUP BY 1
+"""
+
+BLOCK_KEY_HISTOGRAM_SQL = _industry() + f"""
+, b AS (SELECT level1 AS block, count(*) AS companies FROM cls WHERE industryCategory IS NOT NULL AND {_ACTIVE} GROUP BY 1)
+SELECT block, companies, (SELECT count(*) FROM b) AS blocks FROM b
+"""
+
+CANDIDATE_PAIR_COUNTS_SQL = _industry() + f"""
+SELECT level1 AS block, count(*) AS companies, count(*) * (count(*) - 1) // 2 AS pairs
+FROM cls WHERE industryCategory IS NOT NULL AND {_ACTIVE} GROUP BY 1
+"""
+
+_MERGED_WITH_TYPE = _merged().replace("GROUP BY entId", "GROUP BY entId").replace(
+    "SELECT entId,\n",
+    f"SELECT entId,\n  arg_max(agentType, (({_ORD}), agentType)) FILTER (WHERE {_present('agentType')}) AS agentType,\n", 1)
+
+CLASSIFY_ORG_TYPE_SQL = f"""
+WITH m AS ({_MERGED_WITH_TYPE}),
+hit AS (
+  SELECT m.entId, r.dict, r.label, r.ord FROM m JOIN rule_terms r
+  ON r.dict IN ('org_type', 'org_type_keyword') AND contains(m.entTypeCN, r.term)),
+best AS (SELECT entId, arg_min(label, (dict <> 'org_type', ord)) AS label FROM hit GROUP BY entId)
+SELECT m.entId,
+  CASE WHEN {_present('m.agentType')} THEN m.agentType
+       WHEN NOT {_present('m.entTypeCN')} THEN NULL
+       ELSE coalesce(best.label, '其他类型') END AS agentType
+FROM m LEFT JOIN best ON m.entId = best.entId
+"""
+
+CONTACT_SOURCE_LABELS_SQL = f"""
+WITH c AS (SELECT row_number() OVER () AS rid, * FROM {_distinct('ent_contacts')} x),
+e AS (SELECT rid, i, source[i].name AS name FROM c, generate_series(1, len(coalesce(source, []))) g(i)),
+hit AS (
+  SELECT e.rid, e.i, e.name, arg_min(r.label, r.ord) AS cls FROM e JOIN rule_terms r
+  ON r.dict = 'contact_source' AND contains(r.term, e.name)
+  WHERE {_present('e.name')} GROUP BY e.rid, e.i, e.name),
+lab AS (SELECT rid, string_agg(CASE WHEN cls = '年报' AND name = '年报' THEN '年报' ELSE cls || '-' || name END, '#' ORDER BY i) AS labels
+        FROM hit GROUP BY rid)
+SELECT c._id['$oid'] AS mongoId, c.entId, lab.labels FROM c LEFT JOIN lab ON c.rid = lab.rid
+"""
+
+RECRUIT_SEARCH_DOCS_SQL = f"""
+SELECT _id['$oid'] AS mongoId, entId, title AS recruitTitle, prov AS province, category AS postType, salary, salaryFrom,
+  salaryTo, address, city, welfare, rdate, replace(replace(replace(jobDesc, chr(10) || ',', ''), chr(10), ''), ' ', '') AS jobDesc
+FROM {_distinct('ent_recruit')} r
+"""
+
+_LAYOUT = (("mUser", "注册登录"), ("mEnglish", "英文版本"), ("m400", "400电话"), ("mCase", "案例"), ("mApps", "app下载"),
+           ("mJionus", "加入我们"), ("mProducts", "产品介绍"), ("mMerchants", "招商信息"), ("mSolution", "解决方案"))
+
+WEBSITE_SEARCH_DOCS_SQL = f"""
+SELECT _id['$oid'] AS mongoId, entId, domainTitle, ip AS ipAddress, soWeight, baiduIndex, soIndex, domainDesc, domainKeyword,
+  nullif(concat_ws(',', {', '.join(f"CASE WHEN {c} = 1 THEN '{l}' END" for c, l in _LAYOUT)}), '') AS indexLayout
+FROM {_distinct('ent_website')} w
+"""
+
+_INT32 = r"TRY_CAST(CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') THEN trim({x}) END AS INTEGER)"
+
+APP_SEARCH_DOCS_SQL = clean_layer_sql() + f"""
+SELECT mongoId, entId, fields['appName'] AS appNames, fields['appDesc'] AS summary, fields['appCategory'], fields['appStores'],
+  fields['appUpgradeTime'], {_DEC.format(x="fields['appFraction']")} AS appFraction,
+  {_INT32.format(x="fields['appDownloadCount']")} AS appDownloadCount
+FROM clean WHERE tbl = 'ent_apps'
+"""
+
+UPSERT_BY_NATURAL_KEY_SQL = f"""
+WITH cur AS (SELECT * FROM {_distinct('ent_cert').replace('WHERE', "WHERE dt = DATE '2020-11-21' AND")} c),
+d AS (SELECT * FROM {_distinct('ent_cert').replace('WHERE', "WHERE dt IN (DATE '2020-11-22', DATE '2020-11-23') AND")} x
+      WHERE {_present('certNo')}),
+latest AS (SELECT arg_max(d, ({_ORD}, to_json(d))) AS r FROM d GROUP BY entId, certNo),
+snap AS (
+  SELECT _id, entId, certNo, certType, certCategory, pubDate, expireDate FROM cur
+  WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.r.entId = cur.entId AND l.r.certNo = cur.certNo)
+  UNION ALL
+  SELECT r._id, r.entId, r.certNo, r.certType, r.certCategory, r.pubDate, r.expireDate FROM latest)
+SELECT _id['$oid'] AS mongoId, entId, certNo, certType, certCategory, pubDate, expireDate FROM snap
+"""
+
+_PATCH = ("entName", "corpStatusString", "entTypeCN", "opScope", "category", "products", "regCaption", "employeesMin",
+          "employeesMax", "domain")
+
+PATCH_MASTER_SQL = f"""
+WITH cur AS ({_merged("dt = DATE '2020-11-21'")}),
+delta AS ({_merged("dt IN (DATE '2020-11-22', DATE '2020-11-23')")})
+SELECT coalesce(d.entId, c.entId) AS entId,
+  {', '.join(f"CASE WHEN {_present('d.' + f)} THEN d.{f} ELSE c.{f} END AS {f}" for f in _PATCH)}
+FROM cur c FULL OUTER JOIN delta d ON c.entId = d.entId
+"""
+
+ORACLE_SQL.update({
+    "website_features": WEBSITE_FEATURES_SQL,
+    "website_first_site_features": WEBSITE_FIRST_SITE_SQL,
+    "fill_products": FILL_PRODUCTS_SQL,
+    "category_name_match": CATEGORY_NAME_MATCH_SQL,
+    "classify_industry": CLASSIFY_INDUSTRY_SQL,
+    "industry_distribution": INDUSTRY_DISTRIBUTION_SQL,
+    "block_key_histogram": BLOCK_KEY_HISTOGRAM_SQL,
+    "candidate_pair_counts": CANDIDATE_PAIR_COUNTS_SQL,
+    "classify_org_type": CLASSIFY_ORG_TYPE_SQL,
+    "contact_source_labels": CONTACT_SOURCE_LABELS_SQL,
+    "recruit_search_docs": RECRUIT_SEARCH_DOCS_SQL,
+    "website_search_docs": WEBSITE_SEARCH_DOCS_SQL,
+    "app_search_docs": APP_SEARCH_DOCS_SQL,
+    "upsert_by_natural_key": UPSERT_BY_NATURAL_KEY_SQL,
+    "patch_master": PATCH_MASTER_SQL,
+})
