@@ -137,7 +137,7 @@ def explode_bundle(bundles: DataFrame, col: str = "bundle") -> DataFrame:
 def sortable_map(k1: Column, k2: Column, m: Column) -> Column:
     """A map with two sort keys, as an orderable struct (maps themselves
     cannot be compared, their sorted entry arrays can)."""
-    return F.struct(k1.alias("k1"), k2.alias("k2"), F.sort_array(F.map_entries(m)).alias("e"))
+    return F.struct(k1.isNull().alias("n1"), k1.alias("k1"), k2.alias("k2"), F.sort_array(F.map_entries(m)).alias("e"))
 
 
 def unsortable_map(e: Column) -> Column:

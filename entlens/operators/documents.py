@@ -214,7 +214,9 @@ def contact_channel_docs(contacts: DataFrame, rule_terms: DataFrame) -> DataFram
     classes = load_rules(rule_terms, "contact_source")
     labels = source_labels(F.col("source"), classes)
     t = F.col("type")
-    w = Window.partitionBy("entId").orderBy("mongoId", "content", "type")
+    w = Window.partitionBy("entId").orderBy(
+        F.col("mongoId").asc_nulls_last(), F.col("content").asc_nulls_last(), F.col("type").asc_nulls_last()
+    )
     word = F.lit(None).cast("string")
     for code, _, w_ in reversed(CHANNELS):
         word = F.when(t == code, F.lit(w_)).otherwise(word)
