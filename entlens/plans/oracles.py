@@ -650,3 +650,92 @@ ORACLE_SQL.update({
     "upsert_by_natural_key": UPSERT_BY_NATURAL_KEY_SQL,
     "patch_master": PATCH_MASTER_SQL,
 })
+
+
+# ---------------------------------------------------------------------------
+# Stages of the export-line cleaning and their reports
+# ---------------------------------------------------------------------------
+
+
+def _line_kv(dts: str = "true") -> str:
+    return f"""
+lines AS (SELECT line, dt, instr(line, '|') AS bar, instr(line, '{{') AS br FROM export_lines WHERE {dts}),
+parsed AS (SELECT trim(substr(line, 1, bar - 1), ' ') AS tbl, dt, substr(line, br) AS payload FROM lines WHERE bar > 0 AND br > 0),
+numbered AS (SELECT row_number() OVER () AS rid, tbl, dt, payload::JSON AS j FROM parsed
+             WHERE tbl <> '' AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+kv AS (
+  SELECT n.rid, n.tbl, n.dt, e.key AS k,
+         CASE e.type WHEN 'VARCHAR' THEN e.value ->> '$' WHEN 'NULL' THEN NULL ELSE CAST(e.value AS VARCHAR) END AS v
+  FROM numbered n LEFT JOIN LATERAL json_each(n.j) e ON true)"""
+
+
+def _as_maps(src: str) -> str:
+    return f"""SELECT any_value(tbl) AS tbl, any_value(dt) AS dt,
+  coalesce(map_from_entries(list({{'key': k, 'value': v}}) FILTER (WHERE k IS NOT NULL)), MAP {{}}) AS fields
+FROM {src} GROUP BY rid"""
+
+
+_EPOCH_V = (f"CASE WHEN k IN {_EPOCH_KEYS} THEN CASE WHEN {_SECONDS} IS NOT NULL THEN "
+            f"strftime(make_timestamp(({_SECONDS} + 28800) * 1000000), '%Y-%m-%d %H:%M:%S') END ELSE v END")
+_DATE_V = f"CASE WHEN {_DATE_KEY} THEN strftime({_date('v')}, '%Y-%m-%d') ELSE v END"
+
+_STAGES = f"""WITH {_line_kv()},
+blank AS (SELECT rid, tbl, dt, k, CASE WHEN k IS NULL OR {_present('v')} THEN v END AS v,
+                 k IS NOT NULL AND NOT {_present('v')} AS drop_me FROM kv),
+blank2 AS (SELECT rid, tbl, dt, CASE WHEN drop_me THEN NULL ELSE k END AS k, v FROM blank),
+epoch AS (SELECT rid, tbl, dt, k, CASE WHEN k IS NULL THEN NULL ELSE {_EPOCH_V} END AS v FROM blank2),
+epoch2 AS (SELECT rid, tbl, dt, CASE WHEN k IN {_EPOCH_KEYS} AND v IS NULL THEN NULL ELSE k END AS k, v FROM epoch),
+dated AS (SELECT rid, tbl, dt, k, CASE WHEN k IS NULL THEN NULL ELSE {_DATE_V} END AS v,
+                 k IS NOT NULL AND {_DATE_KEY} AS is_date FROM epoch2),
+dated2 AS (SELECT rid, tbl, dt, CASE WHEN is_date AND v IS NULL THEN NULL ELSE k END AS k, v, is_date FROM dated),
+keyinfo AS (SELECT rid, max(CASE WHEN k = 'entId' THEN v END) AS entId, bool_or(k = 'isBrunch') AS brunch,
+                   any_value(tbl) AS tbl FROM dated2 GROUP BY rid),
+good AS (SELECT rid, entId FROM keyinfo WHERE entId IS NOT NULL AND entId <> 'empty' AND (tbl <> 'ent_invest_company' OR brunch))"""
+
+PARSE_TAGGED_LINES_SQL = f"WITH {_line_kv()}\n" + _as_maps("kv")
+DROP_BLANK_FIELDS_SQL = _STAGES + "\n" + _as_maps("blank2")
+NORMALIZE_EPOCHS_SQL = _STAGES + "\n" + _as_maps("epoch2")
+NORMALIZE_DATES_SQL = _STAGES + "\n" + _as_maps("dated2")
+DROP_INVALID_KEYS_SQL = _STAGES + """
+SELECT any_value(d.tbl) AS tbl, any_value(d.dt) AS dt, any_value(g.entId) AS entId,
+  coalesce(map_from_entries(list({'key': d.k, 'value': d.v}) FILTER (WHERE d.k IS NOT NULL)), MAP {}) AS fields
+FROM dated2 d JOIN good g ON d.rid = g.rid GROUP BY d.rid
+"""
+
+RECORD_FIELD_USAGE_SQL = _STAGES + "\nSELECT tbl, k AS field, count(*) AS records FROM blank2 WHERE k IS NOT NULL GROUP BY tbl, k"
+
+_KEPT_RECORDS = """kept AS (
+  SELECT d.rid, any_value(d.tbl) AS tbl, any_value(d.dt) AS dt, any_value(g.entId) AS entId,
+         list({'key': d.k, 'value': d.v} ORDER BY d.k) FILTER (WHERE d.k IS NOT NULL) AS entries
+  FROM dated2 d JOIN good g ON d.rid = g.rid GROUP BY d.rid)"""
+
+STAGE_COUNTS_SQL = _STAGES + f""", {_KEPT_RECORDS}
+SELECT 'read' AS stage, count(*) AS rows FROM export_lines
+UNION ALL SELECT 'parsed', count(*) FROM numbered
+UNION ALL SELECT 'valid_key', count(*) FROM kept
+UNION ALL SELECT 'distinct', count(*) FROM (SELECT DISTINCT tbl, entId, entries FROM kept)
+UNION ALL SELECT 'companies', count(DISTINCT entId) FROM kept
+"""
+
+DATA_QUALITY_REPORT_SQL = _STAGES + f""", {_KEPT_RECORDS},
+tagged AS (SELECT dt, CASE WHEN instr(line, '|') > 0 THEN trim(substr(line, 1, instr(line, '|') - 1), ' ') ELSE '' END AS tbl FROM export_lines),
+lines_n AS (SELECT tbl, dt, count(*) AS lines FROM tagged GROUP BY tbl, dt),
+parsed_n AS (SELECT tbl, dt, count(*) AS n FROM numbered GROUP BY tbl, dt),
+kept_n AS (SELECT tbl, dt, count(*) AS n, count(DISTINCT entries) AS d FROM kept GROUP BY tbl, dt),
+bad AS (SELECT tbl, dt, count(*) FILTER (WHERE is_date AND v IS NULL) AS bad_dates FROM dated GROUP BY tbl, dt)
+SELECT l.tbl, l.dt, l.lines, l.lines - coalesce(p.n, 0) AS rejected, coalesce(p.n, 0) - coalesce(k.n, 0) AS junk_key,
+       coalesce(b.bad_dates, 0) AS bad_dates, coalesce(k.n, 0) - coalesce(k.d, 0) AS duplicates
+FROM lines_n l LEFT JOIN parsed_n p ON l.tbl = p.tbl AND l.dt = p.dt LEFT JOIN kept_n k ON l.tbl = k.tbl AND l.dt = k.dt
+LEFT JOIN bad b ON l.tbl = b.tbl AND l.dt = b.dt
+"""
+
+ORACLE_SQL.update({
+    "parse_tagged_lines": PARSE_TAGGED_LINES_SQL,
+    "drop_blank_fields": DROP_BLANK_FIELDS_SQL,
+    "normalize_epochs": NORMALIZE_EPOCHS_SQL,
+    "normalize_dates": NORMALIZE_DATES_SQL,
+    "drop_invalid_keys": DROP_INVALID_KEYS_SQL,
+    "record_field_usage": RECORD_FIELD_USAGE_SQL,
+    "stage_counts": STAGE_COUNTS_SQL,
+    "data_quality_report": DATA_QUALITY_REPORT_SQL,
+})

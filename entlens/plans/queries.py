@@ -325,7 +325,8 @@ def stage_counts(spark: SparkSession, root: str) -> DataFrame:
     records are grouped by content, then every stage is a sum over groups."""
     s = split_tagged(_lines(spark, root))
     parsed = s.withColumn("fields", F.when(F.col("reason").isNull(), parse_json_record(F.col("payload"))))
-    ok = F.col("fields").isNotNull()
+    parsed = parsed.withColumn("_ok", F.col("fields").isNotNull())
+    ok = F.col("_ok")
     keyed = parsed.withColumn("_kept", ok & F.coalesce(key_reason(parsed).isNull(), F.lit(False)))
     keyed = keyed.withColumn("fields", F.when(F.col("_kept"), F.col("fields")))
     cleaned = clean_fields(keyed.withColumn("fields", F.coalesce("fields", F.create_map().cast("map<string,string>"))))
