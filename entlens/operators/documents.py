@@ -215,7 +215,8 @@ def contact_channel_docs(contacts: DataFrame, rule_terms: DataFrame) -> DataFram
     labels = source_labels(F.col("source"), classes)
     t = F.col("type")
     w = Window.partitionBy("entId").orderBy(
-        F.col("mongoId").asc_nulls_last(), F.col("content").asc_nulls_last(), F.col("type").asc_nulls_last()
+        F.col("mongoId").asc_nulls_last(), F.col("content").asc_nulls_last(), F.col("type").asc_nulls_last(),
+        F.to_json(F.col("source")).asc_nulls_last(),
     )
     word = F.lit(None).cast("string")
     for code, _, w_ in reversed(CHANNELS):

@@ -282,7 +282,8 @@ rec AS (
   SELECT rid, any_value(tbl) AS tbl, any_value(dt) AS dt,
          max(CASE WHEN k = 'entId' THEN v END) AS entId,
          max(CASE WHEN k = '_id' THEN json_extract_string(v, '$."$oid"') END) AS mongoId,
-         list({{'key': k, 'value': v}} ORDER BY k) FILTER (WHERE k NOT IN ('_id', 'entId')) AS entries
+         list({{'key': k, 'value': v}} ORDER BY k) FILTER (WHERE k NOT IN ('_id', 'entId')) AS entries,
+         count(*) AS nkeys, max(CASE WHEN k = 'createdAt' THEN v END) AS created
   FROM epoch WHERE v IS NOT NULL GROUP BY rid),
 clean AS (
   SELECT tbl, min(dt) AS dt, entId, mongoId, map_from_entries(coalesce(entries, [])) AS fields
@@ -739,3 +740,66 @@ ORACLE_SQL.update({
     "stage_counts": STAGE_COUNTS_SQL,
     "data_quality_report": DATA_QUALITY_REPORT_SQL,
 })
+
+
+RAW_TABLE_COUNTS_SQL = clean_layer_sql() + """
+, firsts AS (SELECT entId, arg_min(nkeys + 1, (created IS NULL, created, mongoId IS NULL, mongoId)) AS ent_field_count
+             FROM rec WHERE tbl = 'ent' GROUP BY entId)
+SELECT r.entId, r.tbl, count(*) AS n, any_value(f.ent_field_count) AS ent_field_count
+FROM rec r LEFT JOIN firsts f ON r.entId = f.entId GROUP BY r.entId, r.tbl
+"""
+
+_CHANNELS = ((1, "mobileSrc", "手机"), (2, "telSrc", "固话"), (3, "emailSrc", "邮箱"), (4, "wxSrc", "微信"), (5, "qqSrc", "QQ"),
+             (6, "faxSrc", "传真"))
+
+CONTACT_CHANNEL_DOCS_SQL = CONTACT_SOURCE_LABELS_SQL.replace(
+    "SELECT c._id['$oid'] AS mongoId, c.entId, lab.labels FROM c LEFT JOIN lab ON c.rid = lab.rid",
+    ", pos AS (SELECT rid, row_number() OVER (PARTITION BY entId ORDER BY _id['$oid'] NULLS LAST, content NULLS LAST, "
+    "type NULLS LAST, to_json(source) NULLS LAST) - 1 AS i FROM c)\n"
+    "SELECT c._id['$oid'] AS mongoId, c.entId, c.content, CAST(c.type AS VARCHAR) AS type, "
+    "CASE c.type " + " ".join(f"WHEN {t} THEN '{w}' || pos.i" for t, _, w in _CHANNELS) + " END AS entName, "
+    + ", ".join(f"CASE WHEN c.type = {t} THEN lab.labels END AS {col}" for t, col, _ in _CHANNELS)
+    + "\nFROM c JOIN pos ON c.rid = pos.rid LEFT JOIN lab ON c.rid = lab.rid",
+)
+
+def _contacts_side(where: str) -> str:
+    return f"(SELECT * FROM (SELECT DISTINCT * FROM (SELECT * EXCLUDE (dt), dt FROM ent_contacts WHERE {_valid()} AND {where})))"
+
+
+UPSERT_CHILDREN_SQL = f"""
+WITH known AS (SELECT entId FROM ({_merged()})),
+c0 AS {_contacts_side("dt = DATE '2020-11-21'")},
+d0 AS {_contacts_side("dt IN (DATE '2020-11-22', DATE '2020-11-23')")},
+cur AS (SELECT _id['$oid'] AS mongoId, arg_max(c0, (coalesce(updatedAt, createdAt) IS NULL, coalesce(updatedAt, createdAt),
+                dt IS NULL, dt, content IS NULL, content)) AS r FROM c0 GROUP BY 1),
+del AS (SELECT _id['$oid'] AS mongoId, arg_max(d0, (coalesce(updatedAt, createdAt) IS NULL, coalesce(updatedAt, createdAt),
+                dt IS NULL, dt, content IS NULL, content)) AS r FROM d0 GROUP BY 1),
+d AS (SELECT * FROM del WHERE r.entId IN (SELECT entId FROM known))
+SELECT coalesce(c.mongoId, d.mongoId) AS mongoId,
+  CASE WHEN c.mongoId IS NOT NULL THEN c.r.entId ELSE d.r.entId END AS entId,
+  CASE WHEN d.r.type IS NOT NULL THEN d.r.type ELSE c.r.type END AS type,
+  CASE WHEN {_present('d.r.content')} THEN d.r.content ELSE c.r.content END AS content,
+  CASE WHEN d.r.source IS NOT NULL AND len(d.r.source) > 0 THEN d.r.source ELSE c.r.source END AS source
+FROM cur c FULL OUTER JOIN d ON c.mongoId = d.mongoId
+"""
+
+MERGE_NESTED_SQL = f"""
+WITH rows AS (
+  SELECT _id['$oid'] AS mongoId, CASE WHEN dt = DATE '2020-11-21' THEN 0 ELSE 1 END AS side,
+         coalesce(updatedAt, createdAt) AS t, content, coalesce(source, []) AS s
+  FROM {_contacts_side("dt IN (DATE '2020-11-21', DATE '2020-11-22', DATE '2020-11-23')")} x),
+both_sides AS (SELECT mongoId FROM rows GROUP BY mongoId HAVING count(DISTINCT side) = 2),
+ranked AS (SELECT mongoId, row_number() OVER (PARTITION BY mongoId ORDER BY side, t IS NULL, t, content IS NULL, content) AS rn, s
+           FROM rows WHERE mongoId IN (SELECT mongoId FROM both_sides)),
+elems AS (SELECT mongoId, rn, i, s[i] AS e FROM ranked, generate_series(1, len(s)) g(i)),
+firsts AS (SELECT mongoId, to_json(e) AS key, min((rn, i)) AS p, any_value(e) AS e FROM elems GROUP BY mongoId, to_json(e))
+SELECT b.mongoId, coalesce(list(f.e ORDER BY f.p) FILTER (WHERE f.mongoId IS NOT NULL), []) AS source
+FROM both_sides b LEFT JOIN firsts f ON b.mongoId = f.mongoId GROUP BY b.mongoId
+"""
+
+ORACLE_SQL.update({
+    "raw_table_counts": RAW_TABLE_COUNTS_SQL,
+    "contact_channel_docs": CONTACT_CHANNEL_DOCS_SQL,
+    "upsert_children": UPSERT_CHILDREN_SQL,
+    "merge_nested": MERGE_NESTED_SQL,
+})

@@ -52,14 +52,15 @@ def norm(v, in_map: bool = False):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return norm(v.asDict(recursive=False), in_map)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted(((k, norm(x, True)) for k, x in v.items()), key=repr))
     if isinstance(v, int) and not isinstance(v, bool):
         return v
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+
     return v
 
 
