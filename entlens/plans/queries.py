@@ -50,7 +50,7 @@ from entlens.operators.consolidate import (
 from entlens.operators.rules import load_rules
 from entlens.plans import profile as P
 from entlens.plans.clean_layer import clean_layer, materialize_clean_layer, raw_records
-from entlens.session import scratch_path
+from entlens.session import checkpoint_root, scratch_path
 from entlens.sources import io as S
 from entlens.sources.tables import read_table
 
@@ -131,7 +131,11 @@ def coverage_count_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _similarity_companies(spark: SparkSession, root: str) -> DataFrame:
-    return P.similarity_companies(spark, root)
+    """Scoring inputs, checkpointed once to the shared checkpoint folder:
+    block-size checks and the pair scoring then read the materialized
+    companies instead of re-running the merge and classification."""
+    checkpoint_root(spark)
+    return P.similarity_companies(spark, root).checkpoint(eager=True)
 
 
 def similar_companies_job(spark: SparkSession, root: str, threshold: float = R.DEFAULT_THRESHOLD, k: int = R.DEFAULT_TOP_K) -> DataFrame:
