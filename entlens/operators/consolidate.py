@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -160,3 +160,26 @@ def bundle(records: DataFrame) -> DataFrame:
         .select("entId", "tbl", F.transform("_es", unsortable_map).alias("_recs"))
     )
     return per_table.groupBy("entId").agg(F.map_from_entries(F.collect_list(F.struct("tbl", "_recs"))).alias("bundle"))
+
+
+def positions(df: DataFrame, key: str, order: Sequence[Column], out: str = "_pos", parts: int | None = None) -> DataFrame:
+    """Each row's 0-based position among the rows of its ``key`` group in
+    ``order``, without putting a whole group in one task.
+
+    Rows are range-partitioned on ``(key, order)``, so a very large group
+    spans several partitions.  Each row is ranked inside its
+    ``(group, partition)`` piece; a small table of piece sizes (one row per
+    group and partition it touches) gives every piece its offset, which is
+    joined back.  ``order`` must make rows distinct for positions to be
+    repeatable.
+    """
+    n = parts or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, F.col(key), *order).withColumn("_piece", F.spark_partition_id())
+    w = Window.partitionBy(key, "_piece").orderBy(*order)
+    local = ranged.withColumn("_local", F.row_number().over(w) - 1)
+    sizes = local.groupBy(key, "_piece").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(key, "_piece", "_off")
+    return local.join(offsets, [key, "_piece"], "inner").withColumn(out, F.col("_off") + F.col("_local")).drop(
+        "_piece", "_local", "_off"
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from entlens.functions.numbers import to_double, to_int32
 from entlens.functions.text import is_present, oid
+from entlens.operators.consolidate import positions
 from entlens.operators.rules import BID_CATEGORIES, OTHER_BID_CATEGORY, load_rules
 
 
@@ -209,19 +210,22 @@ def contact_channel_docs(contacts: DataFrame, rule_terms: DataFrame) -> DataFram
     """X9: channel-specific source column and a numbered channel label.
 
     The number is the row's 0-based position among all the company's
-    contacts by ``(mongoId, content, type)``.
+    contacts by ``(mongoId, content, type)`` (then the sighting list, so
+    positions are repeatable).  Positions come from a distributed rank, so
+    a company with a large share of all contacts is spread over many tasks.
     """
     classes = load_rules(rule_terms, "contact_source")
     labels = source_labels(F.col("source"), classes)
     t = F.col("type")
-    w = Window.partitionBy("entId").orderBy(
+    order = [
         F.col("mongoId").asc_nulls_last(), F.col("content").asc_nulls_last(), F.col("type").asc_nulls_last(),
-        F.to_json(F.col("source")).asc_nulls_last(),
-    )
+        F.col("_src").asc_nulls_last(),
+    ]
     word = F.lit(None).cast("string")
     for code, _, w_ in reversed(CHANNELS):
         word = F.when(t == code, F.lit(w_)).otherwise(word)
-    base = contacts.withColumn("mongoId", oid("_id")).withColumn("_pos", F.row_number().over(w) - 1)
+    keyed = contacts.withColumn("mongoId", oid("_id")).withColumn("_src", F.to_json(F.col("source")))
+    base = positions(keyed, "entId", order)
     return base.select(
         "mongoId",
         "entId",

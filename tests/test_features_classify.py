@@ -122,3 +122,17 @@ def test_source_labels_order_and_plain_annual_report(spark):
                                "source array<struct<name:string,url:string>>")
     out = df.select(source_labels(df["source"], classes).alias("l")).first()["l"]
     assert out == "B2B-商贸#年报#年报-年报公示#B2B-商贸"
+
+
+def test_positions_match_a_window_even_for_one_huge_group(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from entlens.operators.consolidate import positions
+
+    rows = [("hot", i) for i in range(500)] + [("k%d" % (i % 7), i) for i in range(60)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = {(r["g"], r["v"]): r["_pos"] for r in positions(df, "g", [F.col("v")], parts=8).collect()}
+    w = Window.partitionBy("g").orderBy("v")
+    want = {(r["g"], r["v"]): r["p"] for r in df.withColumn("p", F.row_number().over(w) - 1).collect()}
+    assert got == want
