@@ -803,3 +803,22 @@ ORACLE_SQL.update({
     "upsert_children": UPSERT_CHILDREN_SQL,
     "merge_nested": MERGE_NESTED_SQL,
 })
+
+
+def _calendar(c: str) -> str:
+    """A real yyyy-MM-dd date from the first 10 characters (any year)."""
+    head = f"substr({c}, 1, 10)"
+    d = f"try_strptime({head}, '%Y-%m-%d')"
+    return (f"(CASE WHEN regexp_full_match({head}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {d} IS NOT NULL "
+            f"AND strftime({d}, '%Y-%m-%d') = {head} THEN CAST({d} AS DATE) END)")
+
+
+NORMALIZE_DATES_LENIENT_SQL = f"""WITH {_line_kv()},
+len AS (
+  SELECT rid, tbl, dt,
+    CASE WHEN k IS NOT NULL AND {_DATE_KEY} AND {_calendar('v')} IS NOT NULL AND {_calendar('v')} <= DATE '1800-01-01' THEN NULL ELSE k END AS k,
+    CASE WHEN k IS NOT NULL AND {_DATE_KEY} AND {_calendar('v')} IS NOT NULL THEN substr(v, 1, 10) ELSE v END AS v
+  FROM kv)
+""" + _as_maps("len")
+
+ORACLE_SQL["normalize_dates_lenient"] = NORMALIZE_DATES_LENIENT_SQL
