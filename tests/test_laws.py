@@ -140,3 +140,59 @@ def test_recomputed_profiles_equal_the_full_build(spark, sf001):
     full = Q.full_profile_build(spark, sf001).join(touched.select("entId"), "entId", "left_semi")
     cols = [c for c in touched.columns if c not in ("location",)]
     assert touched.select(*cols).exceptAll(full.select(*cols)).count() == 0
+
+
+def test_system_tags_follow_their_parts(spark, sf001):
+    from decimal import Decimal, InvalidOperation, ROUND_HALF_UP
+
+    def by_id(df):
+        return {r["entId"]: r for r in df.collect()}
+
+    merged = by_id(Q.merge_master_versions(spark, sf001))
+    status = by_id(Q.normalize_status(spark, sf001))
+    abnormal = by_id(Q.abnormal_features(spark, sf001))
+    presence = by_id(Q.presence_flags(spark, sf001))
+    growth = by_id(Q.growth_flags(spark, sf001))
+    funding = by_id(Q.funding_round(spark, sf001))
+    org = by_id(Q.classify_org_type(spark, sf001))
+    certs = by_id(Q.cert_features(spark, sf001))
+    industry = by_id(Q.classify_industry(spark, sf001))
+    products = by_id(Q.fill_products(spark, sf001))
+    got = by_id(Q.system_tags(spark, sf001))
+
+    def flag(table, ent, name, default):
+        row = table.get(ent)
+        return default if row is None or row[name] is None else row[name]
+
+    def num(text, integer=False):
+        if text is None:
+            return None
+        t = text.strip()
+        try:
+            if integer:
+                return int(t) if t.lstrip("+-").isdigit() else None
+            return Decimal(t).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        except (InvalidOperation, ValueError):
+            return None
+
+    assert set(got) == set(merged)
+    for ent, m in merged.items():
+        parts = [status[ent]["status"]]
+        for table, name, tag in ((abnormal, "isAbnormally", "经营异常"), (presence, "isTop500", "500强企业"),
+                                 (growth, "isGazelle", "瞪羚企业"), (growth, "isUnicorn", "独角兽企业"),
+                                 (growth, "isHighTech", "高新企业"), (presence, "isStock", "上市企业")):
+            parts.append(tag if flag(table, ent, name, 0) == 1 else None)
+        parts.append(funding[ent]["stag"] if ent in funding else None)
+        parts.append("A级纳税人" if flag(presence, ent, "isTaxARate", 0) == 1 else None)
+        parts.append(org[ent]["agentType"])
+        cap, cur = num(m["regCaption"]), m["regCapCurCN"]
+        if cap is not None and cur is not None and cur.strip() and abs(cap) < Decimal(10) ** 18:
+            parts.append(f"注册资本{cap}" + ("万元" if cur == "人民币" else "万" + cur))
+        lo, hi = num(m["employeesMin"], True), num(m["employeesMax"], True)
+        if hi is not None and hi != 0 and abs(hi) < 2**31:
+            lo_text = "" if lo is None or abs(lo) >= 2**31 else str(lo)
+            parts.append(f"公司人数{lo_text}-{hi}人")
+        parts += list((certs.get(ent) or {"certType": None})["certType"] or [])
+        parts += [industry[ent]["industryCategory"], products[ent]["products"]]
+        kept = [p for p in parts if p is not None and p.strip()]
+        assert got[ent]["systemTags"] == (",".join(kept) if kept else None), ent
