@@ -85,7 +85,8 @@ def lookup(stored: DataFrame, probes: DataFrame, keys: Sequence[str], pick: Sequ
     """
     order = F.struct(*pick)
     best = stored.groupBy(*keys).agg(F.min(order).alias("_best"))
-    return probes.join(best, list(keys), "left").select(*keys, "_best.*")
+    cols = [f"_best.{c.name}" for c in stored.select(*pick).schema.fields if not c.name.startswith("_")]
+    return probes.join(best, list(keys), "left").select(*keys, *cols)
 
 
 def union_snapshots(dfs: Iterable[DataFrame]) -> DataFrame:

@@ -530,7 +530,7 @@ pieces AS (
   SELECT entId, i - 1 AS pos, {_STRIP.format(x='p[i]')} AS piece
   FROM (SELECT entId, regexp_split_to_array(opScope, '[,，;；、。:：（）^#]') AS p FROM m WHERE opScope IS NOT NULL) s,
        generate_series(1, len(p)) g(i)),
-best AS (SELECT p.entId, arg_min(l.node.path, p.pos) AS industryCategory FROM pieces p JOIN lookup l ON l.name = p.piece
+best AS (SELECT p.entId, arg_min_null(l.node.path, p.pos) AS industryCategory FROM pieces p JOIN lookup l ON l.name = p.piece
          WHERE p.piece IS NOT NULL AND p.piece <> '' GROUP BY p.entId),
 cls AS (SELECT m.*, best.industryCategory, split_part(best.industryCategory, ',', 1) AS level1
         FROM m LEFT JOIN best ON m.entId = best.entId)"""
@@ -743,7 +743,7 @@ ORACLE_SQL.update({
 
 
 RAW_TABLE_COUNTS_SQL = clean_layer_sql() + """
-, firsts AS (SELECT entId, arg_min(nkeys + 1, (created IS NULL, created, mongoId IS NULL, mongoId)) AS ent_field_count
+, firsts AS (SELECT entId, arg_min(nkeys + 1, (created IS NULL, created, mongoId IS NULL, mongoId, to_json(entries))) AS ent_field_count
              FROM rec WHERE tbl = 'ent' GROUP BY entId)
 SELECT r.entId, r.tbl, count(*) AS n, any_value(f.ent_field_count) AS ent_field_count
 FROM rec r LEFT JOIN firsts f ON r.entId = f.entId GROUP BY r.entId, r.tbl
@@ -771,9 +771,9 @@ WITH known AS (SELECT entId FROM ({_merged()})),
 c0 AS {_contacts_side("dt = DATE '2020-11-21'")},
 d0 AS {_contacts_side("dt IN (DATE '2020-11-22', DATE '2020-11-23')")},
 cur AS (SELECT _id['$oid'] AS mongoId, arg_max(c0, (coalesce(updatedAt, createdAt) IS NULL, coalesce(updatedAt, createdAt),
-                dt IS NULL, dt, content IS NULL, content)) AS r FROM c0 GROUP BY 1),
+                dt IS NULL, dt, content IS NULL, content, type IS NULL, type, to_json(source))) AS r FROM c0 GROUP BY 1),
 del AS (SELECT _id['$oid'] AS mongoId, arg_max(d0, (coalesce(updatedAt, createdAt) IS NULL, coalesce(updatedAt, createdAt),
-                dt IS NULL, dt, content IS NULL, content)) AS r FROM d0 GROUP BY 1),
+                dt IS NULL, dt, content IS NULL, content, type IS NULL, type, to_json(source))) AS r FROM d0 GROUP BY 1),
 d AS (SELECT * FROM del WHERE r.entId IN (SELECT entId FROM known))
 SELECT coalesce(c.mongoId, d.mongoId) AS mongoId,
   CASE WHEN c.mongoId IS NOT NULL THEN c.r.entId ELSE d.r.entId END AS entId,

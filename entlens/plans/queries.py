@@ -405,7 +405,7 @@ def lookup_records(spark: SparkSession, root: str) -> DataFrame:
     pairs = both.select("entId", "content").distinct()
     probes = pairs.unionByName(pairs.select("entId", F.reverse("content").alias("content"))).distinct()
     stored = contacts.select("entId", "content", oid("_id").alias("mongoId"), "type")
-    return lookup(stored, probes, ["entId", "content"], [F.col("mongoId"), F.col("type")])
+    return lookup(stored, probes, ["entId", "content"], [F.col("mongoId"), F.col("type").isNull().alias("_no_type"), F.col("type")])
 
 
 def parent_child_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -457,7 +457,8 @@ def raw_table_counts(spark: SparkSession, root: str) -> DataFrame:
     recs = clean_fields(filter_valid_key(raw_records(spark, root)))
     f = F.col("fields")
     oid_ = F.get_json_object(f.getItem("_id"), "$['$oid']")
-    order = order_key(f.getItem("createdAt"), oid_)
+    rest = F.to_json(F.sort_array(F.map_entries(F.map_filter("fields", lambda k, v: ~k.isin("_id", "entId")))))
+    order = order_key(f.getItem("createdAt"), oid_, rest)
     counts = recs.groupBy("entId", "tbl").agg(F.count(F.lit(1)).alias("n"))
     first = recs.filter(F.col("tbl") == "ent").groupBy("entId").agg(F.min_by(F.size("fields") + 1, order).alias("ent_field_count"))
     return counts.join(first, "entId", "left").select("entId", "tbl", "n", F.col("ent_field_count").cast("int"))
