@@ -26,7 +26,8 @@ def _reject_constant(name: str):
     raise ValueError(f"non-standard JSON constant {name}")
 
 
-_DECODER = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
+def _decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
 
 
 def _dump(v) -> str:
@@ -57,7 +58,7 @@ def _text(v):
     return _dump(v)
 
 
-def parse_record(s: str | None) -> dict | None:
+def parse_record(s: str | None, decoder: json.JSONDecoder | None = None) -> dict | None:
     """Top-level keys of one JSON object to text values, or None if ``s`` is
     not exactly one complete JSON object.
 
@@ -67,7 +68,7 @@ def parse_record(s: str | None) -> dict | None:
     if s is None:
         return None
     try:
-        obj = _DECODER.decode(s)
+        obj = (decoder or _decoder()).decode(s)
     except (ValueError, RecursionError):
         return None
     if not isinstance(obj, dict):
@@ -76,7 +77,8 @@ def parse_record(s: str | None) -> dict | None:
 
 
 def _parse_batch(payloads: pd.Series) -> pd.Series:
-    return pd.Series([parse_record(s) for s in payloads], dtype=object)
+    decoder = _decoder()
+    return pd.Series([parse_record(s, decoder) for s in payloads], dtype=object)
 
 
 # Marked nondeterministic only so the optimizer never copies the call into
