@@ -50,17 +50,24 @@ def master_keys(records: DataFrame, master: str = MASTER) -> DataFrame:
     return records.filter(F.col("tbl") == master).select("entId").distinct()
 
 
-def require_master(records: DataFrame, master: str = MASTER) -> DataFrame:
-    """J2: records of companies that have a master record."""
-    return records.join(master_keys(records, master), "entId", "left_semi")
+def require_master(records: DataFrame, master: str = MASTER, masters: DataFrame | None = None) -> DataFrame:
+    """J2: records of companies that have a master record.
+
+    ``masters`` (distinct ``entId`` of the master records) can be given when
+    it comes from a cheaper source than ``records`` itself, such as the
+    master collection alone; otherwise it is derived from ``records``.
+    """
+    keys = master_keys(records, master) if masters is None else masters
+    return records.join(keys, "entId", "left_semi")
 
 
-def orphans(records: DataFrame, master: str = MASTER) -> DataFrame:
+def orphans(records: DataFrame, master: str = MASTER, masters: DataFrame | None = None) -> DataFrame:
     """J2 inverse: records of companies without any master record."""
-    return records.join(master_keys(records, master), "entId", "left_anti")
+    keys = master_keys(records, master) if masters is None else masters
+    return records.join(keys, "entId", "left_anti")
 
 
-def require_children(records: DataFrame, master: str = MASTER) -> DataFrame:
+def require_children(records: DataFrame, master: str = MASTER, masters: DataFrame | None = None) -> DataFrame:
     """J3: master companies with at least one record in another collection,
     with the number of such collections."""
     child = (
@@ -68,7 +75,8 @@ def require_children(records: DataFrame, master: str = MASTER) -> DataFrame:
         .groupBy("entId")
         .agg(F.count_distinct("tbl").alias("child_tables"))
     )
-    return master_keys(records, master).join(child, "entId", "inner")
+    keys = master_keys(records, master) if masters is None else masters
+    return keys.join(child, "entId", "inner")
 
 
 def attach_features(master: DataFrame, features: Iterable[DataFrame], key: str = "entId") -> DataFrame:

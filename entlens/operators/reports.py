@@ -19,16 +19,20 @@ def coverage(records: DataFrame, master: str = MASTER) -> DataFrame:
 
     Long ``(entId, tbl, n, last_time)`` rows keep the shuffle narrow; a
     wide per-collection layout is a ``pivot`` of this on demand.
+
+    The records are read once: the master test is a window over the
+    aggregated rows (one per company and collection, so a company with many
+    records is already combined map-side), not a semi-join that would make
+    the optimizer aggregate the raw records a second time.
     """
     f = F.col("fields")
     agg = records.groupBy("entId", "tbl").agg(
         F.count(F.lit(1)).alias("n"),
         F.max(f.getItem("updatedAt")).alias("_u"),
         F.max(f.getItem("createdAt")).alias("_c"),
-        F.max(F.when(F.col("tbl") == master, 1).otherwise(0)).alias("_m"),
     )
-    masters = agg.filter(F.col("_m") == 1).select("entId")
-    return agg.join(masters, "entId", "left_semi").select(
+    has_master = F.max((F.col("tbl") == master).cast("int")).over(Window.partitionBy("entId"))
+    return agg.withColumn("_m", has_master).filter(F.col("_m") == 1).select(
         "entId", "tbl", "n", text_to_timestamp(F.coalesce(F.col("_u"), F.col("_c"))).alias("last_time")
     )
 

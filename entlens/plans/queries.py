@@ -38,7 +38,9 @@ from entlens.operators.consolidate import (
     dedup_records,
     distinct_rows,
     explode_bundle,
+    MASTER,
     lookup,
+    master_keys,
     orphans,
     require_children,
     require_master,
@@ -376,9 +378,16 @@ def merge_master_versions(spark: SparkSession, root: str) -> DataFrame:
     return P.merged_view(_merged(spark, root))
 
 
+def _master_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Companies with a master record.  Master records come from the typed
+    master table only (export lines carry the other collections), so this
+    reads that table and decodes no export line."""
+    return master_keys(clean_layer(spark, root, [MASTER]))
+
+
 def company_bundles(spark: SparkSession, root: str) -> DataFrame:
     """Per company with a master record: collection -> its clean records."""
-    return bundle(require_master(clean_layer(spark, root)))
+    return bundle(require_master(clean_layer(spark, root), masters=_master_ids(spark, root)))
 
 
 def unbundle_companies(spark: SparkSession, root: str) -> DataFrame:
@@ -389,12 +398,12 @@ def unbundle_companies(spark: SparkSession, root: str) -> DataFrame:
 def orphan_records(spark: SparkSession, root: str) -> DataFrame:
     """Companies with child records but no master record, counted per
     collection."""
-    return orphans(clean_layer(spark, root)).groupBy("entId", "tbl").agg(F.count(F.lit(1)).alias("n"))
+    return orphans(clean_layer(spark, root), masters=_master_ids(spark, root)).groupBy("entId", "tbl").agg(F.count(F.lit(1)).alias("n"))
 
 
 def companies_with_children(spark: SparkSession, root: str) -> DataFrame:
     """Master companies with records in other collections."""
-    return require_children(clean_layer(spark, root))
+    return require_children(clean_layer(spark, root), masters=_master_ids(spark, root))
 
 
 def lookup_records(spark: SparkSession, root: str) -> DataFrame:
@@ -455,12 +464,13 @@ def raw_table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw record counts per company and collection, with the filled fields
     of the company's first master record."""
     recs = clean_fields(filter_valid_key(raw_records(spark, root)))
+    master_recs = clean_fields(filter_valid_key(raw_records(spark, root, [MASTER])))
     f = F.col("fields")
     oid_ = F.get_json_object(f.getItem("_id"), "$['$oid']")
     rest = F.to_json(F.sort_array(F.map_entries(F.map_filter("fields", lambda k, v: ~k.isin("_id", "entId")))))
     order = order_key(f.getItem("createdAt"), oid_, rest)
     counts = recs.groupBy("entId", "tbl").agg(F.count(F.lit(1)).alias("n"))
-    first = recs.filter(F.col("tbl") == "ent").groupBy("entId").agg(F.min_by(F.size("fields") + 1, order).alias("ent_field_count"))
+    first = master_recs.groupBy("entId").agg(F.min_by(F.size("fields") + 1, order).alias("ent_field_count"))
     return counts.join(first, "entId", "left").select("entId", "tbl", "n", F.col("ent_field_count").cast("int"))
 
 
@@ -857,7 +867,10 @@ def maintain_features(spark: SparkSession, root: str) -> DataFrame:
     in a delta are inserted.  The result equals a recount over all folders."""
     tables = [t for t, _, _ in A.SIMPLE_COUNTS]
     old = clean_layer(spark, root, tables, [FULL_DT])
-    added = clean_layer(spark, root, tables).filter(F.col("dt") != F.lit(FULL_DT).cast("date"))
+    # The added records feed both the count moves and the new companies;
+    # written once so the exports are decoded a single time for them.
+    checkpoint_root(spark)
+    added = clean_layer(spark, root, tables).filter(F.col("dt") != F.lit(FULL_DT).cast("date")).checkpoint(eager=True)
     stored = A.simple_counts(old)
     count_of = {t: c for t, c, _ in A.SIMPLE_COUNTS}
     moved = U.maintain_counts(stored, None, added, count_of)
