@@ -13,17 +13,44 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entlens.llm.words import mix
+
 #: Owner of a packed key whose owners have already been told.
 _SETTLED = np.iinfo(np.int64).min
 
-_PACKED = "part int, done boolean, keys binary, owners binary, places binary"
+_PACKED = "part int, keys binary, owners binary, places binary"
+_SCHEMA = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("owners", pa.binary()), ("places", pa.binary())])
+
+
+def _dealt(parts: np.ndarray, partitions: int, keys: np.ndarray, owners: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """One packed row per part; by owner inside, since equal owners side by side compress well."""
+    order = np.lexsort((owners, parts))
+    cuts = np.searchsorted(parts[order], np.arange(partitions + 1))
+    rows = []
+    for part in np.flatnonzero(np.diff(cuts)):
+        own = order[cuts[part] : cuts[part + 1]]
+        rows.append({"part": int(part), "keys": keys[own].tobytes() if len(keys) else b"", "owners": owners[own].tobytes(), "places": places[own].tobytes()})
+    return pa.RecordBatch.from_pylist(rows, schema=_SCHEMA)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], told: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, owners and places of the packed rows without keys (told) or of those with keys."""
+    columns: tuple[list, list, list] = ([], [], [])
+    for batch in batches:
+        for row in batch.to_pylist():
+            if told != bool(row["keys"]):
+                for column, name in zip(columns, ("keys", "owners", "places"), strict=True):
+                    column.append(np.frombuffer(row[name], np.int64))
+    return tuple(np.concatenate([np.zeros(0, np.int64), *c]) for c in columns)
 
 
-def _packed(part: int, done: bool, keys: np.ndarray, owners: np.ndarray, places: np.ndarray) -> dict:
-    return {"part": part, "done": done, "keys": keys.tobytes(), "owners": owners.tobytes(), "places": places.tobytes()}
+def _parts(values: np.ndarray, partitions: int) -> np.ndarray:
+    """Parts of equal share for evenly spread 64-bit values."""
+    return (((values.view(np.uint64) >> np.uint64(32)) * np.uint64(partitions)) >> np.uint64(32)).astype(np.int32)
 
 
 def _repeated(keys: np.ndarray) -> np.ndarray:
@@ -33,22 +60,13 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
     return same[1:] | same[:-1]
 
 
-def _rows(owners: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row per owner with the places of its repeated keys."""
-    order = np.argsort(owners, kind="stable")
-    owners, places = owners[order], places[order]
-    first = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]]) if len(owners) else np.zeros(0, dtype=np.int64)
-    offsets = pa.array(np.r_[first, len(owners)].astype(np.int32))
-    return pa.RecordBatch.from_arrays([pa.array(owners[first]), pa.ListArray.from_arrays(offsets, pa.array(places))], ["id", "places"])
-
-
 def repeated_keys(rows: DataFrame, partitions: int) -> DataFrame:
     """Rows (id, places): the places whose keys occur at least twice in all rows.
 
     ``rows`` has ``id long``, ``keys array<long>`` and ``places array<long>`` of
-    the same length; a place is whatever tells the caller which key it was.
-    Equal keys inside one row count as repeated too.  An id can come back in
-    several rows, each with some of its places.  Null arrays count as empty.
+    the same length, with keys that are hashes; a place is whatever tells the
+    caller which key it was.  Equal keys inside one row count as repeated too.
+    Each id with a repeated key comes back once.  Null arrays count as empty.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,41 +78,39 @@ def repeated_keys(rows: DataFrame, partitions: int) -> DataFrame:
             order = np.argsort(keys)
             keys, owners, places = keys[order], owners[order], places[order]
             many = _repeated(keys)
-            once = many & np.r_[True, keys[1:] != keys[:-1]] if len(keys) else many
-            out = []
-            if many.any():
-                out.append(_packed(int(abs(int(owners[many][0])) % partitions), True, keys[:0], owners[many], places[many]))
+            once = many.copy()
+            once[1:] &= keys[1:] != keys[:-1]
+            yield by_owner(owners[many], places[many])
             owners = np.where(once, _SETTLED, owners)
             left = ~many | once
-            keys, owners, places = keys[left], owners[left], places[left]
-            # Sorted keys fall into the parts of the key space one after the other.
-            parts = (((keys.view(np.uint64) ^ np.uint64(1 << 63)) >> np.uint64(32)) * np.uint64(partitions)) >> np.uint64(32)
-            cuts = np.searchsorted(parts, np.arange(partitions + 1, dtype=np.uint64))
-            for part in np.flatnonzero(np.diff(cuts)):
-                a, b = cuts[part], cuts[part + 1]
-                # By owner, equal owners lie together and compress well.
-                within = a + np.argsort(owners[a:b], kind="stable")
-                out.append(_packed(int(part), False, keys[within], owners[within], places[within]))
-            if out:
-                yield pa.RecordBatch.from_pylist(out, schema=pa.schema([("part", pa.int32()), ("done", pa.bool_()), ("keys", pa.binary()), ("owners", pa.binary()), ("places", pa.binary())]))
+            yield _dealt(_parts(keys[left], partitions), partitions, keys[left], owners[left], places[left])
+
+    def by_owner(owners: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+        return _dealt(_parts(mix(owners.astype(np.uint64)), partitions), partitions, owners[:0], owners, places)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, owners, places = [], [], []
+        open_rows = []
         for batch in batches:
-            for row in batch.to_pylist():
-                o, p = np.frombuffer(row["owners"], np.int64), np.frombuffer(row["places"], np.int64)
-                if row["done"]:
-                    yield _rows(o, p)
-                else:
-                    keys.append(np.frombuffer(row["keys"], np.int64))
-                    owners.append(o)
-                    places.append(p)
-        if keys:
-            keys, owners, places = np.concatenate(keys), np.concatenate(owners), np.concatenate(places)
-            order = np.argsort(keys)
-            told = order[_repeated(keys[order])]
-            told = told[owners[told] != _SETTLED]
-            yield _rows(owners[told], places[told])
+            told = pc.equal(pc.binary_length(batch.column(1)), 0)
+            yield batch.filter(told)
+            open_rows.append(batch.filter(pc.invert(told)))
+        keys, owners, places = _unpacked(open_rows, told=False)
+        order = np.argsort(keys)
+        found = order[_repeated(keys[order])]
+        found = found[owners[found] != _SETTLED]
+        yield by_owner(owners[found], places[found])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, owners, places = _unpacked(batches, told=True)
+        order = np.argsort(owners, kind="stable")
+        owners, places = owners[order], places[order]
+        first = np.ones(len(owners), dtype=bool)
+        first[1:] = owners[1:] != owners[:-1]
+        start = np.flatnonzero(first)
+        lists = pa.ListArray.from_arrays(pa.array(np.r_[start, len(owners)].astype(np.int32)), pa.array(places))
+        for at in range(0, len(start), 10_000):
+            yield pa.RecordBatch.from_arrays([pa.array(owners[start[at : at + 10_000]]), lists.slice(at, 10_000)], ["id", "places"])
 
     packed = rows.select("id", "keys", "places").mapInArrow(pack, _PACKED)
-    return packed.repartitionById(partitions, F.col("part")).mapInArrow(match, "id long, places array<long>")
+    matched = packed.repartitionById(partitions, F.col("part")).mapInArrow(match, _PACKED)
+    return matched.repartitionById(partitions, F.col("part")).mapInArrow(gather, "id long, places array<long>")

@@ -138,7 +138,7 @@ def _candidates(texts: DataFrame, chosen: DataFrame, size: int, partitions: int)
                 yield pa.RecordBatch.from_arrays([part.column(0), sets, *bands], ["id", "shingles", "keys", "spare", "keys_below", "spare_below"]).filter(pa.array(enough))
 
     hashed = texts.join(chosen.select("id", F.lit(True).alias("chosen")), "id", "left").select("id", "text", "chosen").mapInArrow(blocks, "id long, keys array<long>, places array<long>")
-    shared = repeated_keys(hashed, partitions).groupBy("id").agg(F.flatten(F.collect_list("places")).alias("shared"))
+    shared = repeated_keys(hashed, partitions).withColumnRenamed("places", "shared")
     return texts.join(shared, "id", "left").select("id", "text", "shared").mapInArrow(kept, "id long, shingles array<long>, keys array<long>, spare long, keys_below array<long>, spare_below long")
 
 

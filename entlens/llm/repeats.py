@@ -98,12 +98,9 @@ def repeated_windows(texts: DataFrame, window: int, partitions: int) -> DataFram
                 at, owner = at[keep], owner[keep]
                 yield _lists(part.column(0).to_numpy(zero_copy_only=False), np.bincount(owner, minlength=len(words)), reader.window_hashes(words, at, window), at - words.first[owner])
 
-    def by_id(found: DataFrame) -> DataFrame:
-        return found.groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places"))
-
-    hits = by_id(repeated_keys(texts.mapInArrow(anchors, _HASHED), partitions))
+    hits = repeated_keys(texts.mapInArrow(anchors, _HASHED), partitions)
     near = texts.join(hits, "id", "left").select("id", "text", "places")
-    return by_id(repeated_keys(near.mapInArrow(extended, _HASHED), partitions))
+    return repeated_keys(near.mapInArrow(extended, _HASHED), partitions)
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text", partitions: int | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in groups of about so many bytes, which bounds the size of the arrays below.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _WORD_STEP = 0xD1342543DE82EF95
