@@ -110,8 +110,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     are.  Windows are judged on the input: all copies go, also inside one text.
 
     Returns (``id_col``, n_words, n_removed, kept_text, kept_sha256) for every
-    row; kept words are joined by one space.  A text from which nothing is
-    removed is rejoined as well.  Null and empty texts have no words and keep
+    row.  A text that loses words keeps the others joined by one space, any
+    other stays as it is; the digest is that of the joined words in both cases.  Null and empty texts have no words and keep
     an empty text.  Ids must be unique and not null.  Other columns are ignored.
     Windows are compared by 64-bit hashes.
     """
@@ -129,10 +129,11 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
                 if places.is_valid:
                     gone = _covered(n, places.values.to_numpy(zero_copy_only=False), window)
                     left = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
-                rows.append((n, n - len(left), b" ".join(left)))
-            n_words, n_removed, data = zip(*rows, strict=True) if rows else ((), (), ())
+                joined = b" ".join(left)
+                rows.append((n, n - len(left), joined.decode() if len(left) < n else text.as_py() or "", hashlib.sha256(joined).hexdigest()))
+            n_words, n_removed, kept_text, digest = zip(*rows, strict=True) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(data, pa.binary()).cast(pa.string()), pa.array([hashlib.sha256(x).hexdigest() for x in data], pa.string())],
+                [batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept_text, pa.string()), pa.array(digest, pa.string())],
                 ["id", "n_words", "n_removed", "kept_text", "kept_sha256"],
             )
 
