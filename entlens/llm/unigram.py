@@ -47,26 +47,27 @@ def build_trie(pieces: list[tuple[int, str, float]], byte_ids: np.ndarray) -> Pi
         for b in text.encode():
             node = node.setdefault(b, {})
         node[-1] = number
-    size = 1 << 20
-    base, check, piece = np.zeros(size, np.int64), np.full(size, -1, np.int64), np.full(size, -1, np.int64)
-    check[0] = 0
-    todo, free = deque([(0, root)]), 1
+    base, check, piece = [0], [0], [-1]
+    todo, start = deque([(0, root)]), 0
     while todo:
         at, node = todo.popleft()
         piece[at] = node.get(-1, -1)
-        children = sorted(b for b in node if b >= 0)
+        children = [b for b in node if b >= 0]
         if not children:
             continue
-        while check[free] >= 0:
-            free += 1
-        start = max(1, free - children[0])
-        while any(check[start + b] >= 0 for b in children):
+        start = max(1, start - 64)  # what lies further back stays unused, so that the search is short
+        while True:
+            if start + 256 > len(check):
+                base, check, piece = base + [0] * 65_536, check + [-1] * 65_536, piece + [-1] * 65_536
+            if all(check[start + b] < 0 for b in children):
+                break
             start += 1
         base[at] = start
         for b in children:
             check[start + b] = at
             todo.append((start + b, node[b]))
-    used = int(np.flatnonzero(check >= 0)[-1]) + 257
+    base, check, piece = np.array(base), np.array(check), np.array(piece)
+    used = int(base.max()) + 256
     score = np.zeros(max(number for number, _, _ in pieces) + 1)
     for number, _, s in pieces:
         score[number] = s
