@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -109,17 +109,42 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, id_col
     return out.select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
+#: Western words, with one mark at most after them.  Marks and letters are always separate pieces.
+WESTERN = r"([a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([,.;:!?]?)"
+
+
 def token_ids(tokenizer_data: bytes) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids, as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that drop white space, so that the parts of a text between
-    spaces have the same ids alone as within the text.
+    For tokenizers that drop white space and case, so that the parts of a text
+    between spaces have the same ids alone as within the text.  Western words
+    go to the model without the steps before it, once for all spellings.
     """
-    memo = PieceMemo(load_tokenizer(tokenizer_data), lambda e: np.array(e.ids, dtype="<u4").tobytes())
+    tokenizer = load_tokenizer(tokenizer_data)
+    western, model = regex.compile(WESTERN).fullmatch, tokenizer.model.tokenize
+    memo = PieceMemo(tokenizer, lambda e: array("I", e.ids).tobytes())
+    letters = {i: tokenizer.pre_tokenizer.pre_tokenize_str(chr(i))[0][0] for i in range(128, 256) if chr(i).isalpha()}
+    known: dict[str, bytes] = {}
+
+    def word_ids(word: str) -> bytes:
+        if word not in known:
+            known[word] = array("I", [t.id for t in model(word.translate(letters))]).tobytes()
+        return known[word]
 
     def encode(texts: list[str]) -> list[bytes]:
         parts = [t.split(" ") for t in texts]
-        ids = memo.learn(set().union(*parts))
+        if len(known) > REMEMBERED or len(memo.known) > REMEMBERED:
+            known.clear()
+            memo.known.clear()
+        marks = memo.learn({",", ".", ";", ":", "!", "?"})
+        simple, rest = {}, set()
+        for piece in set().union(*parts) - memo.known.keys():
+            if len(piece) <= LONGEST_PIECE and (m := western(piece)):
+                simple[piece] = word_ids(m[1].lower()) + (marks[m[2]] if m[2] else b"")
+            else:
+                rest.add(piece)
+        ids = memo.learn(rest)
+        ids.update(simple)
         return [b"".join(map(ids.__getitem__, p)) for p in parts]
 
     return encode
