@@ -64,17 +64,21 @@ def epoch_seconds(c: Column | str) -> Column:
     c = col_(c).cast("string")
     plain = c.rlike(r"^\s*[+-]?[0-9]+(\.[0-9]*)?\s*$")
     whole = F.regexp_extract(c, r"^\s*([+-]?[0-9]+)", 1)
-    via_double = c.try_cast("double")
+    via_double = F.when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), c.try_cast("double"))
     finite = via_double.isNotNull() & ~F.isnan(via_double) & (F.abs(via_double) < F.lit(1e17))
     return F.when(plain, whole.try_cast("bigint")).when(finite, via_double.cast("bigint"))
 
 
 def epoch_text(c: Column | str, offset_seconds: int = ZONE_OFFSET_SECONDS) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` wall-clock text of epoch seconds at a fixed offset."""
+    """``yyyy-MM-dd HH:mm:ss`` wall-clock text of epoch seconds at a fixed offset.
+
+    Null outside the years 1 to 9999, which the text cannot show; epochs in
+    milliseconds or microseconds fall there.
+    """
     s = epoch_seconds(c) + F.lit(offset_seconds)
     day = F.date_from_unix_date(F.floor(s / 86400).cast("int"))
     sod = F.pmod(s, F.lit(86400))
-    return F.when(s.isNotNull(), F.format_string(
+    return F.when(s.between(-62135596800, 253402300799), F.format_string(
         "%s %02d:%02d:%02d",
         F.date_format(day, "yyyy-MM-dd"),
         (sod / 3600).cast("int"),

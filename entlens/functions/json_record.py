@@ -58,6 +58,13 @@ def _text(v):
     return _dump(v)
 
 
+def _valid(s: str | None) -> str | None:
+    """The text with a replacement character for each half of a broken surrogate pair."""
+    if s is None or s.isascii():
+        return s
+    return s.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def parse_record(s: str | None, decoder: json.JSONDecoder | None = None) -> dict | None:
     """Top-level keys of one JSON object to text values, or None if ``s`` is
     not exactly one complete JSON object.
@@ -73,7 +80,7 @@ def parse_record(s: str | None, decoder: json.JSONDecoder | None = None) -> dict
         return None
     if not isinstance(obj, dict):
         return None
-    return {k: _text(v) for k, v in obj.items()}
+    return {_valid(k): _valid(_text(v)) for k, v in obj.items()}
 
 
 def _parse_batch(payloads: pd.Series) -> pd.Series:

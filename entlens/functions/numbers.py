@@ -18,8 +18,7 @@ def to_decimal2(c: Column | str) -> Column:
     do not fit ``decimal(20,2)``, give null.
     """
     t = strip_ws(col_(c).cast("string"))
-    wide = F.when(t.rlike(_NUMBER_TEXT), t.try_cast("decimal(38,10)"))
-    return F.when(wide.isNotNull(), F.round(wide, 2).try_cast("decimal(20,2)"))
+    return F.when(t.rlike(_NUMBER_TEXT), t.try_cast("decimal(20,2)"))
 
 
 def to_int32(c: Column | str) -> Column:

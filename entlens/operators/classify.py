@@ -1,4 +1,4 @@
-"""Classification of master rows (E2-E9): industry from a taxonomy, state,
+"""Classification of master rows: industry from a taxonomy, state,
 organisation type, products and business-scope terms."""
 
 from __future__ import annotations
@@ -20,15 +20,15 @@ from entlens.operators.rules import OTHER_ORG_TYPE, STATUS_PREFIXES, load_rules
 # a shuffle join.
 MAX_BROADCAST_ROWS = 200_000
 
-# Separators between business-scope terms (E4).
+# Separators between business-scope terms.
 SCOPE_SEPARATORS = ",，;；、。:：（）^#"
 
-# Placeholder keyword of an unconfigured web site (E5), and characters
+# Placeholder keyword of an unconfigured web site, and characters
 # removed from site keywords.
 KEYWORD_PLACEHOLDER = "请填写站点关键词"
 KEYWORD_STRIP_CHARS = "-★"
 
-# Licence labels removed from business scopes (E9).
+# Licence labels removed from business scopes.
 SCOPE_LABELS = ("许可项目：", "一般项目：")
 
 
@@ -44,12 +44,12 @@ def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
 
 
 # ---------------------------------------------------------------------------
-# E2: taxonomy paths
+# Taxonomy paths
 # ---------------------------------------------------------------------------
 
 
 def taxonomy_paths(tax: DataFrame, max_depth: int = 4) -> DataFrame:
-    """E2: each node's root-to-node path of names joined by ``,``.
+    """Each node's root-to-node path of names joined by ``,``.
 
     Follows ``pid`` up to ``max_depth`` levels with self-joins on the (small)
     tree.  A chain that does not end in a level-1 node without parent gives
@@ -89,12 +89,12 @@ def name_lookup(paths: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# E3 / E4: taxonomy matching
+# Taxonomy matching
 # ---------------------------------------------------------------------------
 
 
 def match_taxonomy(df: DataFrame, col: str, lookup: DataFrame) -> DataFrame:
-    """E3: exact match of the stripped text of ``col`` to a node name; adds
+    """Exact match of the stripped text of ``col`` to a node name; adds
     ``node_id`` and ``path`` (null when no node has that name)."""
     lk = maybe_broadcast(lookup)
     keyed = df.withColumn("_text", strip_ws(col))
@@ -108,7 +108,7 @@ def scope_pieces(c: Column) -> Column:
 
 
 def classify_industry(df: DataFrame, lookup: DataFrame, category: str = "category", scope: str = "opScope") -> DataFrame:
-    """E4: ``industryCategory`` from the category text, else from the first
+    """``industryCategory`` from the category text, else from the first
     business-scope piece that names a node; ``level1`` is its first level.
 
     The candidate texts are exploded with their position (category first),
@@ -137,7 +137,7 @@ def classify_industry(df: DataFrame, lookup: DataFrame, category: str = "categor
 
 
 # ---------------------------------------------------------------------------
-# E5 - E7, E9: master-row rules
+# Master-row rules
 # ---------------------------------------------------------------------------
 
 
@@ -156,7 +156,7 @@ def site_keywords(sites: DataFrame) -> DataFrame:
 
 
 def fill_products(df: DataFrame, sites: DataFrame, col: str = "products") -> DataFrame:
-    """E5: empty products filled from the latest usable site keywords: the
+    """Empty products filled from the latest usable site keywords: the
     placeholder skipped, ``-`` and ``★`` removed, first two terms kept."""
     kw = site_keywords(sites)
     out = df.join(kw, "entId", "left")
@@ -164,7 +164,7 @@ def fill_products(df: DataFrame, sites: DataFrame, col: str = "products") -> Dat
 
 
 def normalize_status(c: Column | str, prefixes: Sequence[str] = STATUS_PREFIXES) -> Column:
-    """E6: the first two characters when the status starts with one of the
+    """The first two characters when the status starts with one of the
     state prefixes, else null (no trimming)."""
     c = F.col(c) if isinstance(c, str) else c
     head = F.substring(c, 1, 2)
@@ -172,7 +172,7 @@ def normalize_status(c: Column | str, prefixes: Sequence[str] = STATUS_PREFIXES)
 
 
 def org_type_expr(ent_type: Column, rules: "dict[str, list[str]]", fallback: "dict[str, list[str]]") -> Column:
-    """E7 as one ``when`` chain: first rule label (by order) with a term in
+    """One ``when`` chain: first rule label (by order) with a term in
     the text, then the keyword fallbacks, then the catch-all."""
     expr = None
     for table in (rules, fallback):
@@ -186,7 +186,7 @@ def org_type_expr(ent_type: Column, rules: "dict[str, list[str]]", fallback: "di
 
 
 def classify_org_type(df: DataFrame, rule_terms: DataFrame, out: str = "agentType", ent_type: str = "entTypeCN") -> DataFrame:
-    """E7: keep a present ``agentType``; otherwise classify ``entTypeCN`` by
+    """Keep a present ``agentType``; otherwise classify ``entTypeCN`` by
     ordered substring rules and keyword fallbacks; absent text stays null."""
     rules = load_rules(rule_terms, "org_type")
     fallback = load_rules(rule_terms, "org_type_keyword")
@@ -197,7 +197,7 @@ def classify_org_type(df: DataFrame, rule_terms: DataFrame, out: str = "agentTyp
 
 
 def scope_terms(c: Column | str) -> Column:
-    """E9: bracketed clauses and licence labels removed, split at the scope
+    """Bracketed clauses and licence labels removed, split at the scope
     separators and ``.``, pieces stripped, empties dropped, joined by ``,``."""
     c = F.col(c) if isinstance(c, str) else c
     s = F.regexp_replace(c, r"[（(][^）)]*[）)]", "")
@@ -208,7 +208,7 @@ def scope_terms(c: Column | str) -> Column:
 
 
 # ---------------------------------------------------------------------------
-# E8: nearest category by character cosine
+# Nearest category by character cosine
 # ---------------------------------------------------------------------------
 
 NEAREST_SCHEMA = T.StructType(
@@ -217,7 +217,7 @@ NEAREST_SCHEMA = T.StructType(
 
 
 def nearest_category(df: DataFrame, tax: DataFrame, col: str = "opScope", alphabet: str | None = None) -> DataFrame:
-    """E8: the node whose name has the highest character cosine with the text
+    """The node whose name has the highest character cosine with the text
     (above 0; ties to the smallest ``ord``).
 
     The node vectors form one small matrix (checked against

@@ -28,13 +28,13 @@ BAD_JSON = "bad_json"
 INVALID_KEY = "invalid_key"
 MISSING_FIELD = "missing_required_field"
 
-# Collection whose rows need the branch flag to be usable (P7).
+# Collection whose rows need the branch flag to be usable.
 INVEST_TABLE = "ent_invest_company"
 INVEST_REQUIRED_FIELD = "isBrunch"
 
 
 # ---------------------------------------------------------------------------
-# S1 / P1: tagged lines
+# Tagged lines
 # ---------------------------------------------------------------------------
 
 
@@ -66,7 +66,7 @@ def split_tagged(df: DataFrame, line_col: str = "line") -> DataFrame:
 
 def parse_tagged(df: DataFrame, tables: Iterable[str] | None = None, keep_rejects: bool = False,
                  rebalance: bool = True) -> DataFrame:
-    """P1: tagged lines to ``(tbl, dt, fields)``.
+    """Tagged lines to ``(tbl, dt, fields)``.
 
     Lines without ``|`` or ``{``, with an empty tag, or whose payload is not
     exactly one JSON object are rejected.  With ``keep_rejects`` the rejected
@@ -139,17 +139,17 @@ def typed_to_records(df: DataFrame, tbl: str, exclude: Iterable[str] = ("dt",))
 
 
 # ---------------------------------------------------------------------------
-# P2 - P5: field cleaning on the map
+# Field cleaning on the map
 # ---------------------------------------------------------------------------
 
 
 def drop_blank_fields(df: DataFrame, col: str = "fields") -> DataFrame:
-    """P2: remove entries that are null, empty or only (Unicode) white space."""
+    """Remove entries that are null, empty or only (Unicode) white space."""
     return df.withColumn(col, F.map_filter(col, lambda k, v: v.isNotNull() & ~v.rlike(BLANK_PATTERN)))
 
 
 def normalize_epochs(df: DataFrame, col: str = "fields") -> DataFrame:
-    """P3: ``createdAt``, ``updatedAt``, ``checkedAt`` epoch seconds to
+    """``createdAt``, ``updatedAt``, ``checkedAt`` epoch seconds to
     ``yyyy-MM-dd HH:mm:ss`` text at UTC+8; a value that is not a number drops
     that key only."""
     keys = list(EPOCH_KEYS)
@@ -158,10 +158,10 @@ def normalize_epochs(df: DataFrame, col: str = "fields") -> DataFrame:
 
 
 def normalize_dates(df: DataFrame, col: str = "fields", keep_invalid: bool = False) -> DataFrame:
-    """P4 / P5: date-like keys reduced to ``yyyy-MM-dd``.
+    """Date-like keys reduced to ``yyyy-MM-dd``.
 
-    Strict (P4): a date key survives only when its first 10 characters form a
-    real date on or after 1800-01-01.  Lenient (P5, ``keep_invalid``): badly
+    Strict: a date key survives only when its first 10 characters form a
+    real date on or after 1800-01-01.  Lenient (``keep_invalid``): badly
     shaped or blank values stay as they are, and only real dates on or before
     1800-01-01 are removed.
     """
@@ -180,12 +180,12 @@ def normalize_dates(df: DataFrame, col: str = "fields", keep_invalid: bool = Fal
 
 
 def clean_fields(df: DataFrame, col: str = "fields") -> DataFrame:
-    """P2, P3 and P4 in their job order."""
+    """Drop blanks, then clean epochs and dates."""
     return normalize_dates(normalize_epochs(drop_blank_fields(df, col), col), col)
 
 
 # ---------------------------------------------------------------------------
-# P6 - P8: keys and ids
+# Keys and ids
 # ---------------------------------------------------------------------------
 
 
@@ -205,7 +205,7 @@ def key_reason(df: DataFrame) -> Column:
 
 
 def filter_valid_key(df: DataFrame) -> DataFrame:
-    """P6 + P7: keep records with a usable ``entId`` (not null, blank or the
+    """Keep records with a usable ``entId`` (not null, blank or the
     junk key ``empty``) and investment rows that carry ``isBrunch``; adds
     ``entId`` as a column.  Runs before any shuffle, so the junk key, which
     can hold a large share of all lines, never reaches a partition."""
@@ -213,18 +213,18 @@ def filter_valid_key(df: DataFrame) -> DataFrame:
 
 
 def require_field(df: DataFrame, table: str, field: str) -> DataFrame:
-    """P7 in general form: rows of ``table`` must carry ``field``."""
+    """General form: rows of ``table`` must carry ``field``."""
     return df.filter((F.col("tbl") != F.lit(table)) | F.map_contains_key("fields", field))
 
 
 def mongo_id(fields: Column | str = "fields") -> Column:
-    """P8: ``_id.$oid`` from the record's ``_id`` JSON text."""
+    """``_id.$oid`` from the record's ``_id`` JSON text."""
     f = F.col(fields) if isinstance(fields, str) else fields
     return F.get_json_object(f.getItem("_id"), "$['$oid']")
 
 
 def unwrap_object_id(df: DataFrame, col: str = "_id", out: str = "mongoId") -> DataFrame:
-    """P8 on a typed table: the ``$oid`` text of ``_id`` as ``mongoId``."""
+    """On a typed table: the ``$oid`` text of ``_id`` as ``mongoId``."""
     return df.withColumn(out, oid(col)).drop(col)
 
 
@@ -241,12 +241,12 @@ def to_clean_records(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# P9 - P13: master-row typing and profile filters
+# Master-row typing and profile filters
 # ---------------------------------------------------------------------------
 
 
 def coerce_numbers(df: DataFrame) -> DataFrame:
-    """P9: capital to ``decimal(20,2)`` half-up, head-count bounds to int."""
+    """Capital to ``decimal(20,2)`` half-up, head-count bounds to int."""
     return (
         df.withColumn("regCaption", to_decimal2("regCaption"))
         .withColumn("employeesMin", to_int32("employeesMin"))
@@ -254,12 +254,12 @@ def coerce_numbers(df: DataFrame) -> DataFrame:
     )
 
 
-# Registration states that end a company's activity (P10).
+# Registration states that end a company's activity.
 INACTIVE_STATUS_PREFIXES = ("注销", "吊销")
 
 
 def filter_active(df: DataFrame, scope: str = "opScope", status: str = "corpStatusString") -> DataFrame:
-    """P10: companies with a business scope whose status is unknown or does
+    """Companies with a business scope whose status is unknown or does
     not start with a deregistered / revoked prefix."""
     st = F.col(status)
     inactive = F.lit(False)
@@ -269,12 +269,12 @@ def filter_active(df: DataFrame, scope: str = "opScope", status: str = "corpStat
 
 
 def filter_region(df: DataFrame, prefix: str, col: str = "regProv") -> DataFrame:
-    """P11: companies whose province text starts with ``prefix``."""
+    """Companies whose province text starts with ``prefix``."""
     return df.filter(F.col(col).startswith(prefix))
 
 
 def prune_bundle(df: DataFrame, col: str = "bundle") -> DataFrame:
-    """P13: P2 applied to every record inside a company bundle."""
+    """Applied to every record inside a company bundle."""
     return df.withColumn(
         col,
         F.transform_values(

@@ -1,4 +1,4 @@
-"""Joins, set operations and version merging (J1-J7, E1)."""
+"""Joins, set operations and version merging."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from entlens.session import checkpoint_root
 from entlens.functions.text import is_present, is_valid_key, oid, order_key
 
 MASTER = "ent"
@@ -22,7 +23,7 @@ def canonical_entries(fields: Column | str = "fields") -> Column:
 
 
 def dedup_records(records: DataFrame, keys: Sequence[str] = ("tbl", "entId", "mongoId"), dt: str = "dt") -> DataFrame:
-    """J6: one row per record identical in ``keys`` and every field.
+    """One row per record identical in ``keys`` and every field.
 
     The kept row carries the earliest export folder it appeared in and the
     number of copies.  Partial aggregation drops map-side repeats before the
@@ -36,9 +37,10 @@ def dedup_records(records: DataFrame, keys: Sequence[str] = ("tbl", "entId", "mo
 
 
 def distinct_rows(df: DataFrame, ignore: Iterable[str] = ("dt",)) -> DataFrame:
-    """Exact repeats of a typed table once, ignoring the export folder."""
-    cols = [c for c in df.columns if c not in set(ignore)]
-    return df.dropDuplicates(cols)
+    """Exact repeats of a typed table once, with the latest export folder."""
+    left_out = [c for c in df.columns if c in set(ignore)]
+    cols = [c for c in df.columns if c not in left_out]
+    return df.groupBy(*cols).agg(*(F.max(c).alias(c) for c in left_out)).select(df.columns) if left_out else df.distinct()
 
 
 def valid_rows(df: DataFrame, key: str = "entId") -> DataFrame:
@@ -51,7 +53,7 @@ def master_keys(records: DataFrame, master: str = MASTER) -> DataFrame:
 
 
 def require_master(records: DataFrame, master: str = MASTER, masters: DataFrame | None = None) -> DataFrame:
-    """J2: records of companies that have a master record.
+    """Records of companies that have a master record.
 
     ``masters`` (distinct ``entId`` of the master records) can be given when
     it comes from a cheaper source than ``records`` itself, such as the
@@ -62,13 +64,13 @@ def require_master(records: DataFrame, master: str = MASTER, masters: DataFrame
 
 
 def orphans(records: DataFrame, master: str = MASTER, masters: DataFrame | None = None) -> DataFrame:
-    """J2 inverse: records of companies without any master record."""
+    """Records of companies without any master record."""
     keys = master_keys(records, master) if masters is None else masters
     return records.join(keys, "entId", "left_anti")
 
 
 def require_children(records: DataFrame, master: str = MASTER, masters: DataFrame | None = None) -> DataFrame:
-    """J3: master companies with at least one record in another collection,
+    """Master companies with at least one record in another collection,
     with the number of such collections."""
     child = (
         records.filter(F.col("tbl") != master)
@@ -80,12 +82,12 @@ def require_children(records: DataFrame, master: str = MASTER, masters: DataFram
 
 
 def attach_features(master: DataFrame, features: Iterable[DataFrame], key: str = "entId") -> DataFrame:
-    """J4: left-join per-company aggregates onto the master rows."""
+    """Left-join per-company aggregates onto the master rows."""
     return reduce(lambda acc, f: acc.join(f, key, "left"), features, master)
 
 
 def lookup(stored: DataFrame, probes: DataFrame, keys: Sequence[str], pick: Sequence[Column]) -> DataFrame:
-    """J5: for each probe, one stored row that matches all key fields.
+    """For each probe, one stored row that matches all key fields.
 
     The choice among several matches is the smallest ``pick`` ordering.  A
     left join keeps probes without a match.  Catalyst broadcasts the probe
@@ -98,7 +100,7 @@ def lookup(stored: DataFrame, probes: DataFrame, keys: Sequence[str], pick: Sequ
 
 
 def union_snapshots(dfs: Iterable[DataFrame]) -> DataFrame:
-    """J7: union-all of dated loads, columns matched by name."""
+    """Union-all of dated loads, columns matched by name."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
 
 
@@ -113,7 +115,7 @@ def merge_versions(
     key: str = "entId",
     order: Column | None = None,
 ) -> DataFrame:
-    """E1: per company and field, the value of the latest version where the
+    """Per company and field, the value of the latest version where the
     field is present (not null, not blank).
 
     Each field is one ``max_by`` over ``(order, value)``, so the whole merge is
@@ -130,7 +132,7 @@ def merge_versions(
 
 
 def explode_bundle(bundles: DataFrame, col: str = "bundle") -> DataFrame:
-    """S11: one row per record of each collection in a bundle."""
+    """One row per record of each collection in a bundle."""
     return (
         bundles.select("entId", F.explode(col).alias("tbl", "_recs"))
         .select("tbl", "entId", F.explode("_recs").alias("_rec"))
@@ -154,7 +156,7 @@ def unsortable_map(e: Column) -> Column:
 
 
 def bundle(records: DataFrame) -> DataFrame:
-    """J1: one row per company, collection name to the array of its records.
+    """One row per company, collection name to the array of its records.
 
     Each record is its ``fields`` with ``mongoId`` under ``_id``; arrays are
     ordered by id, then by the record's JSON text.  Built in two steps,
@@ -181,9 +183,13 @@ def positions(df: DataFrame, key: str, order: Sequence[Column], out: str = "_pos
     group and partition it touches) gives every piece its offset, which is
     joined back.  ``order`` must make rows distinct for positions to be
     repeatable.
+
+    The ranged rows are written once to the checkpoint folder: ranges are cut
+    from a sample, and cut anew they would leave pieces that do not match.
     """
+    checkpoint_root(df.sparkSession)
     n = parts or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, F.col(key), *order).withColumn("_piece", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, F.col(key), *order).withColumn("_piece", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy(key, "_piece").orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(w) - 1)
     sizes = local.groupBy(key, "_piece").agg(F.count(F.lit(1)).alias("_n"))

@@ -1,4 +1,4 @@
-"""Search-document projections (X1-X23).
+"""Search-document projections.
 
 Each function shapes one collection into the documents of its search index:
 a fixed selection and renaming of fields plus ``mongoId`` and ``entId``.
@@ -50,7 +50,7 @@ SEARCH_INDEXES = tuple(sorted(set(RENAMED_DOCS) | {
 
 
 def renamed_docs(records: DataFrame, table: str) -> DataFrame:
-    """X2, X3, X6, X7, X10, X12-X19, X21, X22: one document per clean record
+    """One document per clean record
     of ``table``."""
     pairs = RENAMED_DOCS[table]
     return records.filter(F.col("tbl") == table).select("mongoId", "entId", *[fld(s).alias(d) for s, d in pairs])
@@ -68,7 +68,7 @@ def renamed_child_docs(records: DataFrame) -> DataFrame:
 
 
 def app_docs(records: DataFrame) -> DataFrame:
-    """X4: apps with renamed fields, typed rating and 32-bit downloads."""
+    """Apps with renamed fields, typed rating and 32-bit downloads."""
     return records.filter(F.col("tbl") == "ent_apps").select(
         "mongoId",
         "entId",
@@ -86,7 +86,7 @@ BID_FIELDS = ("entName", "regProv", "regCity", "regDistrict", "pName", "pubTime"
 
 
 def bid_docs(records: DataFrame, categories: Sequence[str] = BID_CATEGORIES, other: str = OTHER_BID_CATEGORY) -> DataFrame:
-    """X5: tenders, with the category reduced to the allowed kinds or
+    """Tenders, with the category reduced to the allowed kinds or
     ``other``; a missing category stays null."""
     cat = fld("category")
     return records.filter(F.col("tbl") == "ent_bids").select(
@@ -102,14 +102,14 @@ def bid_categories(rule_terms: DataFrame) -> list[str]:
 
 
 def court_notice_docs(records: DataFrame) -> DataFrame:
-    """X11: court notices with ASCII spaces and the literal four characters
+    """Court notices with ASCII spaces and the literal four characters
     ``\\r\\n`` removed from the description."""
     desc = F.replace(F.replace(fld("caseDesc"), F.lit(" "), F.lit("")), F.lit("\\r\\n"), F.lit(""))
     return records.filter(F.col("tbl") == "ent_court_notice").select("mongoId", "entId", desc.alias("caseDesc"))
 
 
 def recruit_docs(recruit: DataFrame) -> DataFrame:
-    """X20: job postings with renamed fields and a compacted description
+    """Job postings with renamed fields and a compacted description
     (newline-comma pairs, then newlines, then spaces removed)."""
     desc = F.col("jobDesc")
     for s in ("\n,", "\n", " "):
@@ -131,7 +131,7 @@ def recruit_docs(recruit: DataFrame) -> DataFrame:
     )
 
 
-# Page features of a web site (X23): flag column and label, in output order.
+# Page features of a web site: flag column and label, in output order.
 PAGE_FEATURES = (
     ("mUser", "注册登录"),
     ("mEnglish", "英文版本"),
@@ -146,7 +146,7 @@ PAGE_FEATURES = (
 
 
 def website_docs(sites: DataFrame) -> DataFrame:
-    """X23: web sites with the labels of the page features present."""
+    """Web sites with the labels of the page features present."""
     layout = F.concat_ws(",", *[F.when(F.col(c) == 1, F.lit(label)) for c, label in PAGE_FEATURES])
     return sites.select(
         oid("_id").alias("mongoId"),
@@ -162,7 +162,7 @@ def website_docs(sites: DataFrame) -> DataFrame:
     )
 
 
-# Contact channels (X9): type -> (source column, channel word).  Types 4 and
+# Contact channels: type -> (source column, channel word).  Types 4 and
 # 5 are the two messaging apps, in the order the exports use.
 CHANNELS = (
     (1, "mobileSrc", "手机"),
@@ -173,12 +173,12 @@ CHANNELS = (
     (6, "faxSrc", "传真"),
 )
 
-# Source class whose plain name carries no class prefix (X8).
+# Source class whose plain name carries no class prefix.
 PLAIN_SOURCE_CLASS = "年报"
 
 
 def source_labels(source: Column, classes: "dict[str, list[str]]") -> Column:
-    """X8: each sighting's class label by the first dictionary (in order)
+    """Each sighting's class label by the first dictionary (in order)
     with a term containing the name; unknown names dropped; order and
     repeats kept; joined by ``#``; null when none."""
 
@@ -207,7 +207,7 @@ def contact_source_labels(contacts: DataFrame, rule_terms: DataFrame) -> DataFra
 
 
 def contact_channel_docs(contacts: DataFrame, rule_terms: DataFrame) -> DataFrame:
-    """X9: channel-specific source column and a numbered channel label.
+    """Channel-specific source column and a numbered channel label.
 
     The number is the row's 0-based position among all the company's
     contacts by ``(mongoId, content, type)`` (then the sighting list, so
@@ -237,7 +237,7 @@ def contact_channel_docs(contacts: DataFrame, rule_terms: DataFrame) -> DataFram
 
 
 def master_docs(profile: DataFrame, location: str = "location") -> DataFrame:
-    """X1: every non-empty profile field; ``salaryAvg`` rounded half-up to 2
+    """Every non-empty profile field; ``salaryAvg`` rounded half-up to 2
     places; ``location`` as ``[lon, lat]``.  Null fields are left out when
     the documents are written as JSON."""
     out = profile

@@ -1,4 +1,4 @@
-"""Per-company profile features (A1-A37).
+"""Per-company profile features.
 
 Each function takes child records and returns one row per company that has
 at least one of them.  All are single ``groupBy('entId')`` aggregates built
@@ -61,7 +61,7 @@ def zero() -> Column:
 
 
 # ---------------------------------------------------------------------------
-# Presence and plain counts (A1, A3, A5, A6, A8, A10-A13, A15, A18, A19, A25, A26)
+# Presence and plain counts
 # ---------------------------------------------------------------------------
 
 # Presence flags: table -> (flag name, value when present); absent gives the
@@ -89,7 +89,7 @@ SIMPLE_COUNTS = (
 
 
 def presence_flags(records: DataFrame) -> DataFrame:
-    """A1, A3, A5, A10, A11, A13, A19, A26: whether a company has any record
+    """Whether a company has any record
     of each listed collection."""
     tables = [t for t, _, _ in PRESENCE_FLAGS]
     aggs = []
@@ -100,7 +100,7 @@ def presence_flags(records: DataFrame) -> DataFrame:
 
 
 def simple_counts(records: DataFrame) -> DataFrame:
-    """A6, A8, A12, A15, A18, A25: record counts per collection, null (not 0)
+    """Record counts per collection, null (not 0)
     when the company has none there, and the matching ``noX`` flags."""
     tables = [t for t, _, _ in SIMPLE_COUNTS]
     counts = []
@@ -119,7 +119,7 @@ def simple_counts(records: DataFrame) -> DataFrame:
 
 
 def abnormal_features(records: DataFrame) -> DataFrame:
-    """A2: listings count; a listing is open when it has ``abntime`` and no
+    """Listings count; a listing is open when it has ``abntime`` and no
     ``remDate``."""
     open_ = has("abntime") & ~has("remDate")
     return (
@@ -130,7 +130,7 @@ def abnormal_features(records: DataFrame) -> DataFrame:
 
 
 def app_features(records: DataFrame, score_field: str = "appFraction") -> DataFrame:
-    """A4: app count, rating sum over all apps divided by the app count (bad
+    """App count, rating sum over all apps divided by the app count (bad
     or missing ratings count 0), and total downloads as a 64-bit sum."""
     n = F.count(F.lit(1))
     return (
@@ -146,12 +146,12 @@ def app_features(records: DataFrame, score_field: str = "appFraction") -> DataFr
 
 
 def app_rated_average(records: DataFrame, score_field: str = "appScore") -> DataFrame:
-    """A35: mean rating over the apps whose rating parses."""
+    """Mean rating over the apps whose rating parses."""
     return _of(records, "ent_apps").groupBy("entId").agg(F.avg(to_double(fld(score_field))).alias("appScoreAvg"))
 
 
 def funding_round(records: DataFrame, after: str = "1970-01-01") -> DataFrame:
-    """A14: number of funding events and the round of the latest dated one;
+    """Number of funding events and the round of the latest dated one;
     ties go to the smaller record id."""
     d = clean_date(fld("pubDate"))
     dated = d.isNotNull() & (d > F.lit(after).cast("date"))
@@ -163,12 +163,12 @@ def funding_round(records: DataFrame, after: str = "1970-01-01") -> DataFrame:
     )
 
 
-# Growth listing categories (A16).
+# Growth listing categories.
 GROWTH_CATEGORIES = (("isGazelle", "1"), ("isUnicorn", "2"), ("isHighTech", "3"))
 
 
 def growth_flags(records: DataFrame) -> DataFrame:
-    """A16: three independent flags from the listing categories."""
+    """Three independent flags from the listing categories."""
     cat = strip_ws(fld("category"))
     return (
         _of(records, "ent_growingup")
@@ -178,7 +178,7 @@ def growth_flags(records: DataFrame) -> DataFrame:
 
 
 def invest_features(records: DataFrame) -> DataFrame:
-    """A17: among rows naming a branch, how many are branch offices
+    """Among rows naming a branch, how many are branch offices
     (``isBrunch`` 1) and whether one is an investment (``isBrunch`` 0)."""
     named = has("brunch")
     return (
@@ -192,7 +192,7 @@ def invest_features(records: DataFrame) -> DataFrame:
 
 
 def media_features(records: DataFrame) -> DataFrame:
-    """A20: social media presence and per-type account counts."""
+    """Social media presence and per-type account counts."""
     t = strip_ws(fld("type"))
     wechat = count_where(t == "1")
     weibo = count_where(t == "2")
@@ -210,7 +210,7 @@ def media_features(records: DataFrame) -> DataFrame:
 
 
 def news_features(records: DataFrame, as_of: AsOf = AS_OF) -> DataFrame:
-    """A21: news presence and news of the last 30 days."""
+    """News presence and news of the last 30 days."""
     return (
         _of(records, "ent_news")
         .groupBy("entId")
@@ -219,7 +219,7 @@ def news_features(records: DataFrame, as_of: AsOf = AS_OF) -> DataFrame:
 
 
 def patent_features(records: DataFrame, as_of: AsOf = AS_OF) -> DataFrame:
-    """A22: patents, and those applied for / published in the last year."""
+    """Patents, and those applied for / published in the last year."""
     return (
         _of(records, "ent_patent")
         .groupBy("entId")
@@ -233,7 +233,7 @@ def patent_features(records: DataFrame, as_of: AsOf = AS_OF) -> DataFrame:
 
 
 def punishment_features(records: DataFrame) -> DataFrame:
-    """A23: penalties and whether any states illegal conduct."""
+    """Penalties and whether any states illegal conduct."""
     return (
         _of(records, "ent_punishment")
         .groupBy("entId")
@@ -246,7 +246,7 @@ def punishment_features(records: DataFrame) -> DataFrame:
 
 
 def trademark_features(records: DataFrame, as_of: AsOf = AS_OF) -> DataFrame:
-    """A27: trademarks valid / expired at ``as_of``; undated ones in neither."""
+    """Trademarks valid / expired at ``as_of``; undated ones in neither."""
     end = clean_date(fld("propertyEndDate"))
     ref = F.lit(str(as_of)).cast("date")
     return (
@@ -257,19 +257,19 @@ def trademark_features(records: DataFrame, as_of: AsOf = AS_OF) -> DataFrame:
 
 
 def licence_valid_flag(records: DataFrame, as_of: AsOf = AS_OF) -> DataFrame:
-    """A31: licensed only if some licence is valid after ``as_of``."""
+    """Licensed only if some licence is valid after ``as_of``."""
     end = clean_date(fld("valTo"))
     return _of(records, "ent_licence").groupBy("entId").agg(flag_none(end > F.lit(str(as_of)).cast("date")).alias("noLicence"))
 
 
 def promotion_features(records: DataFrame) -> DataFrame:
-    """A33: promotion presence and counts."""
+    """Promotion presence and counts."""
     n = F.count(F.lit(1))
     return _of(records, "ent_promotion").groupBy("entId").agg(zero().alias("noPrmt"), n.alias("prmtKeyCount"), n.alias("prmtLinksCount"))
 
 
 def ecommerce_distinct_shops(records: DataFrame) -> DataFrame:
-    """A34: online shops counted as distinct shop names."""
+    """Online shops counted as distinct shop names."""
     return _of(records, "ent_ecommerce").groupBy("entId").agg(F.count_distinct(nullif_blank(fld("shopName"))).alias("ecShopCount"))
 
 
@@ -277,12 +277,12 @@ def ecommerce_distinct_shops(records: DataFrame) -> DataFrame:
 # Typed-table features
 # ---------------------------------------------------------------------------
 
-# Contact channel types (A9).
+# Contact channel types.
 MOBILE, PHONE, EMAIL, FAX = 1, 2, 3, 6
 
 
 def contact_features(contacts: DataFrame) -> DataFrame:
-    """A9: channel flags and the number of non-fax contacts (null type counts)."""
+    """Channel flags and the number of non-fax contacts (null type counts)."""
     t = F.col("type")
     return contacts.groupBy("entId").agg(
         flag_none(t == MOBILE).alias("noMobile"),
@@ -293,14 +293,14 @@ def contact_features(contacts: DataFrame) -> DataFrame:
 
 
 def cert_features(certs: DataFrame, as_of: AsOf = AS_OF) -> DataFrame:
-    """A7: certificate count, distinct types, categories published in the
+    """Certificate count, distinct types, categories published in the
     last 90 / 180 days, and certificates of the last 365 days."""
     d = clean_date("pubDate")
     cat = nullif_blank("certCategory")
     return certs.groupBy("entId").agg(
         zero().alias("noCert"),
         F.count(F.lit(1)).alias("certCount"),
-        F.when(F.count(nullif_blank("certType")) > 0, F.sort_array(F.collect_set(nullif_blank("certType")))).alias("certType"),
+        F.sort_array(F.collect_set(nullif_blank("certType"))).alias("certType"),
         F.sort_array(F.collect_set(F.when(within_days(as_of, d, 90), cat))).alias("certTypeLTM"),
         F.sort_array(F.collect_set(F.when(within_days(as_of, d, 180), cat))).alias("certTypeLSM"),
         count_where(within_days(as_of, d, 365)).alias("certThisYearCount"),
@@ -312,7 +312,7 @@ def _head_count(c: Column) -> Column:
 
 
 def recruit_features(recruit: DataFrame, as_of: AsOf = AS_OF) -> DataFrame:
-    """A24: hiring activity overall and over the last 90 days, titles of the
+    """Hiring activity overall and over the last 90 days, titles of the
     last 30 days, and days since the latest posting."""
     d = clean_date("rdate")
     lo, hi = F.col("salaryFrom"), F.col("salaryTo")
@@ -331,7 +331,7 @@ def recruit_features(recruit: DataFrame, as_of: AsOf = AS_OF) -> DataFrame:
 
 
 def recruit_distinct_features(recruit: DataFrame, as_of: AsOf = AS_OF) -> DataFrame:
-    """A32: postings as distinct titles, salary only from rows with both
+    """Postings as distinct titles, salary only from rows with both
     bounds (integer halving), and the latest posting date."""
     d = clean_date("rdate")
     lo, hi = F.col("salaryFrom"), F.col("salaryTo")
@@ -357,7 +357,7 @@ def _age_years(as_of: AsOf, dates: Column) -> Column:
 
 
 def website_features(sites: DataFrame, master_domain: DataFrame | None = None, as_of: AsOf = AS_OF) -> DataFrame:
-    """A28: current domain (last site that has one, else the master's),
+    """Current domain (last site that has one, else the master's),
     online-service and HTTPS flags, ICP filings and domain age in years.
 
     ``master_domain`` is ``(entId, domain)`` of the merged master rows.
@@ -390,7 +390,7 @@ def website_features(sites: DataFrame, master_domain: DataFrame | None = None, a
 
 
 def website_first_site_features(sites: DataFrame, as_of: AsOf = AS_OF) -> DataFrame:
-    """A36: ICP count and domain age of the first site only, age from its IP
+    """ICP count and domain age of the first site only, age from its IP
     registration list."""
     ips = F.coalesce(F.col("ipList"), F.array())
     first = F.min_by(
@@ -412,7 +412,7 @@ def website_first_site_features(sites: DataFrame, as_of: AsOf = AS_OF) -> DataFr
 
 
 def unfiltered_contact_invest_counts(contacts: DataFrame, records: DataFrame) -> DataFrame:
-    """A37: contacts of any type, and any investment record clears
+    """Contacts of any type, and any investment record clears
     ``noInvest``.  One union and one aggregate instead of a join."""
     c = contacts.select("entId", F.lit(1).alias("_c"), F.lit(0).alias("_i"))
     i = _of(records, "ent_invest_company").select("entId", F.lit(0).alias("_c"), F.lit(1).alias("_i"))
@@ -429,7 +429,7 @@ def unfiltered_contact_invest_counts(contacts: DataFrame, records: DataFrame) ->
 
 
 # ---------------------------------------------------------------------------
-# Profile schema and defaults (A29)
+# Profile schema and defaults
 # ---------------------------------------------------------------------------
 
 # Flags set to 0 when no child rows exist.
@@ -441,6 +441,7 @@ NO_FLAGS = (
     "noTel", "noEmail", "noCourtNotice", "noJudicialPaper", "noEquityPledge", "noGoods", "noInvest",
     "noLicence", "noWeMedia", "noWechat", "noWeibo", "noNews", "noPatent", "noPunishment", "noIllegal",
     "noSr", "noTrademark", "noDomain", "noOnlineService", "noHttps", "noICP", "noPrmt",
+    "noFiscalAgent",
 )
 
 # Counts, sums and averages of the profile; null when no child rows exist.
@@ -464,7 +465,7 @@ TEXT_FEATURES = ("stag",)
 
 
 def apply_defaults(profile: DataFrame) -> DataFrame:
-    """A29: every flag, count and array column present; ``is`` flags default
+    """Every flag, count and array column present; ``is`` flags default
     to 0 and ``no`` flags to 1, counts stay null without child rows."""
     cols = set(profile.columns)
     out = profile

@@ -1,4 +1,4 @@
-"""Coverage, count and skew reports (C1-C8)."""
+"""Coverage, count and skew reports."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ MASTER = "ent"
 
 
 def coverage(records: DataFrame, master: str = MASTER) -> DataFrame:
-    """C1 in long form: per company with a master record and per collection
+    """Long form: per company with a master record and per collection
     it has records in, the record count and the last change time
     (greatest ``updatedAt``, else greatest ``createdAt``).
 
@@ -38,13 +38,13 @@ def coverage(records: DataFrame, master: str = MASTER) -> DataFrame:
 
 
 def coverage_wide(long: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """C1 pivoted: one row per company, ``<table>`` count and ``<table>_time``
+    """Pivoted: one row per company, ``<table>`` count and ``<table>_time``
     columns for the listed collections (the list keeps the pivot one pass)."""
     return long.groupBy("entId").pivot("tbl", list(tables)).agg(F.first("n").alias("n"), F.first("last_time").alias("time"))
 
 
 def table_counts(records: DataFrame, master: str = MASTER, order: Column | None = None) -> DataFrame:
-    """C2: raw record counts per company and collection, and the number of
+    """Raw record counts per company and collection, and the number of
     filled fields of the company's first raw master record (record id,
     company id and the table tag counted as fields)."""
     counts = records.groupBy("entId", "tbl").agg(F.count(F.lit(1)).alias("n"))
@@ -60,12 +60,12 @@ def table_counts(records: DataFrame, master: str = MASTER, order: Column | None
 
 
 def table_presence(records: DataFrame) -> DataFrame:
-    """C3: number of collections each company appears in."""
+    """Number of collections each company appears in."""
     return records.groupBy("entId").agg(F.count_distinct("tbl").alias("tables"))
 
 
 def stage_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """C4: row count of each named stage, as one union of global counts."""
+    """Row count of each named stage, as one union of global counts."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows") for name, df in stages]
     out = parts[0]
     for p in parts[1:]:
@@ -74,7 +74,7 @@ def stage_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
 
 
 def key_histogram(df: DataFrame, key: str = "block") -> DataFrame:
-    """C5: rows per key and the number of distinct keys on every row."""
+    """Rows per key and the number of distinct keys on every row."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("companies"))
     # One row per key: the histogram is as small as the key set, so the
     # global window over it is cheap.
@@ -82,7 +82,7 @@ def key_histogram(df: DataFrame, key: str = "block") -> DataFrame:
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = 0.1, k: int = 10, seed: int = 42) -> DataFrame:
-    """C6: the ``k`` heaviest keys estimated from a Bernoulli sample.
+    """The ``k`` heaviest keys estimated from a Bernoulli sample.
 
     Each row is kept independently with probability ``fraction`` by a seeded
     sampler, so the same input and seed give the same rows; the sample is
@@ -95,12 +95,12 @@ def hot_keys(df: DataFrame, key: str, fraction: float = 0.1, k: int = 10, seed:
 
 
 def field_usage(records: DataFrame) -> DataFrame:
-    """C7: per collection and field name, the number of records with it."""
+    """Per collection and field name, the number of records with it."""
     return records.select("tbl", F.explode(F.map_keys("fields")).alias("field")).groupBy("tbl", "field").agg(
         F.count(F.lit(1)).alias("records")
     )
 
 
 def preview(df: DataFrame, key: str = "entId", n: int = 20) -> DataFrame:
-    """C8: the first ``n`` rows by key (a top-n sort, not a full sort)."""
+    """The first ``n`` rows by key (a top-n sort, not a full sort)."""
     return df.orderBy(F.col(key).asc()).limit(n)

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 # Largest rule table that is turned into plan literals.
 MAX_RULE_ROWS = 50_000
 
-# Registration-status prefixes (E6), in order.
+# Registration-status prefixes, in order.
 STATUS_PREFIXES = ("存续", "在业", "吊销", "注销", "迁入", "迁出", "停业", "清算")
 
-# Allowed tender categories (X5); others become OTHER_BID_CATEGORY.
+# Allowed tender categories; others become OTHER_BID_CATEGORY.
 BID_CATEGORIES = ("工程建设", "政府采购", "土地", "药品采购", "国有产权", "矿业")
 OTHER_BID_CATEGORY = "其他"
 
-# Organisation type when no rule matches (E7).
+# Organisation type when no rule matches.
 OTHER_ORG_TYPE = "其他类型"
 
 

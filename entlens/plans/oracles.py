@@ -128,7 +128,7 @@ FROM {_distinct('ent_contacts')} c GROUP BY entId
 
 CERT_FEATURES_SQL = f"""
 SELECT entId, 0 AS noCert, count(*) AS certCount,
-  list_sort(list_distinct(list(certType) FILTER (WHERE {_present('certType')}))) AS certType,
+  coalesce(list_sort(list_distinct(list(certType) FILTER (WHERE {_present('certType')}))), []) AS certType,
   coalesce(list_sort(list_distinct(list(certCategory) FILTER (WHERE {_present('certCategory')} AND {_within('pubDate', 90)}))), []) AS certTypeLTM,
   coalesce(list_sort(list_distinct(list(certCategory) FILTER (WHERE {_present('certCategory')} AND {_within('pubDate', 180)}))), []) AS certTypeLSM,
   count(*) FILTER (WHERE {_within('pubDate', 365)}) AS certThisYearCount

@@ -53,7 +53,7 @@ def typed_rows(spark: SparkSession, root: str, name: str, dts: Iterable[str] | N
 
 
 def merged_master(spark: SparkSession, root: str, dts: Iterable[str] | None = None, fields=MASTER_FIELDS) -> DataFrame:
-    """E1 over the master rows: one row per company, each field from the
+    """One row per company, each field from the
     latest version where it is present; times as timestamps."""
     # Exact repeats cannot change a per-field maximum, so no distinct
     # (and no extra shuffle) is needed before the merge.
@@ -87,7 +87,7 @@ def with_products(spark: SparkSession, root: str, merged: DataFrame) -> DataFram
 
 
 def feature_frames(spark: SparkSession, root: str, records: DataFrame | None = None, as_of: str = AS_OF) -> list[DataFrame]:
-    """Every live per-company feature frame (A1-A28) of the profile."""
+    """Every live per-company feature frame of the profile."""
     recs = records if records is not None else materialize_clean_layer(spark, root, CLEAN_FEATURE_TABLES)
     contacts = typed_rows(spark, root, "ent_contacts")
     recruit = typed_rows(spark, root, "ent_recruit")
@@ -104,6 +104,7 @@ def feature_frames(spark: SparkSession, root: str, records: DataFrame | None = N
         A.media_features(recs),
         A.news_features(recs, as_of),
         A.patent_features(recs, as_of),
+        A.promotion_features(recs),
         A.punishment_features(recs),
         A.trademark_features(recs, as_of),
         A.contact_features(contacts),
@@ -128,7 +129,7 @@ def flag_features(spark: SparkSession, root: str, records: DataFrame | None = No
 
 
 def system_tags(p: DataFrame) -> Column:
-    """A30: ordered comma list of search tags; null when no part is present."""
+    """Ordered comma list of search tags; null when no part is present."""
     cap = p["regCaptionValue"] if "regCaptionValue" in p.columns else to_decimal2(F.col("regCaption"))
     cur = F.col("regCapCurCN")
     capital = F.when(

@@ -53,6 +53,7 @@ from entlens.operators.rules import load_rules
 from entlens.plans import profile as P
 from entlens.plans.clean_layer import clean_layer, materialize_clean_layer, raw_records
 from entlens.session import checkpoint_root, scratch_path
+from entlens.sources.io import latest_docs
 from entlens.sources import io as S
 from entlens.sources.tables import read_table
 
@@ -123,7 +124,7 @@ def _search_docs(spark: SparkSession, root: str) -> DataFrame:
 def full_search_export(spark: SparkSession, root: str) -> DataFrame:
     """Search documents of every index as ``(index, id, entId, doc)``, keyed
     by record id (the company id for the master)."""
-    return _search_docs(spark, root).dropDuplicates(["index", "id"])
+    return latest_docs(_search_docs(spark, root))
 
 
 def coverage_count_job(spark: SparkSession, root: str) -> DataFrame:
