@@ -132,7 +132,8 @@ def labelled_candidates(text: str) -> tuple[np.ndarray, np.ndarray]:
 def fit_secret_network(docs: DataFrame, rows: int = 4000, recall: float = 0.98, precision: float = 0.98, id_col: str = "doc_id", text_col: str = "text") -> CharNetwork:
     """Train the network on the candidates of at most ``rows`` texts, those whose id has the smallest hash.
 
-    Half of the candidates train it.  On the others the threshold is the
+    Half of the candidates train it, with and without the characters before
+    them.  On the others, without those characters, the threshold is the
     highest that finds the share ``recall`` of the secrets; if less than
     ``precision`` of what it then finds is secret, it is raised until that
     holds.  Without secrets, or without other candidates, it finds nothing.
@@ -152,8 +153,11 @@ def fit_secret_network(docs: DataFrame, rows: int = 4000, recall: float = 0.98,
     half = np.arange(len(x)) % 2 == 0
     if len({*y[half]}) < 2 or len({*y[~half]}) < 2:
         return CharNetwork(np.zeros((1, CLASSES, 1)), np.zeros(1), np.zeros(1), 0.0)
-    net = train_network(x[half], y[half])
-    scores, secret = net.scores(x[~half]), y[~half]
+    # What the network will judge has no telling word before it, or a pattern would have found it.
+    alone = x.copy()
+    alone[:, :BEFORE] = 0
+    net = train_network(np.concatenate([x[half], alone[half]]), np.tile(y[half], 2))
+    scores, secret = net.scores(alone[~half]), y[~half]
     order = np.argsort(-scores)
     right = np.cumsum(secret[order]) / np.arange(1, len(order) + 1)
     enough = int(np.searchsorted(np.cumsum(secret[order]), np.ceil(recall * secret.sum())))
