@@ -62,8 +62,8 @@ CLASSES = int(CODES.max()) + 1
 
 
 def encode(text: str, spans: list[tuple[int, int]]) -> np.ndarray:
-    """Character classes around each candidate; 0 where the text ends."""
-    out = np.zeros((len(spans), WIDTH), dtype=np.int64)
+    """Character classes around each candidate; beyond the text they are those of spaces."""
+    out = np.full((len(spans), WIDTH), CODES[ord(" ")])
     for row, (start, _) in zip(out, spans, strict=True):
         first = max(0, start - BEFORE)
         points = np.frombuffer(text[first : start - BEFORE + WIDTH].encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
@@ -132,11 +132,11 @@ def labelled_candidates(text: str) -> tuple[np.ndarray, np.ndarray]:
 def fit_secret_network(docs: DataFrame, rows: int = 4000, recall: float = 0.98, precision: float = 0.98, id_col: str = "doc_id", text_col: str = "text") -> CharNetwork:
     """Train the network on the candidates of at most ``rows`` texts, those whose id has the smallest hash.
 
-    Half of the candidates train it, with and without the characters before
-    them.  On the others, without those characters, the threshold is the
-    highest that finds the share ``recall`` of the secrets; if less than
-    ``precision`` of what it then finds is secret, it is raised until that
-    holds.  Without secrets, or without other candidates, it finds nothing.
+    Half of the candidates train it, as they stand and with the surroundings
+    of candidates that are no secrets.  On the others, so placed, the threshold
+    must find the share ``recall`` of the secrets, midway to the next candidate
+    that is none; if less than ``precision`` of the findings were secret, it is
+    raised until that holds.  Without secrets, or without other candidates, it finds nothing.
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,17 +153,20 @@ def fit_secret_network(docs: DataFrame, rows: int = 4000, recall: float = 0.98,
     half = np.arange(len(x)) % 2 == 0
     if len({*y[half]}) < 2 or len({*y[~half]}) < 2:
         return CharNetwork(np.zeros((1, CLASSES, 1)), np.zeros(1), np.zeros(1), 0.0)
-    # What the network will judge has no telling word before it, or a pattern would have found it.
-    alone = x.copy()
-    alone[:, :BEFORE] = 0
-    net = train_network(np.concatenate([x[half], alone[half]]), np.tile(y[half], 2))
-    scores, secret = net.scores(alone[~half]), y[~half]
+    # What the network will judge has ordinary text before it, or a pattern would have found it.
+    plain = x.copy()
+    plain[:, :BEFORE] = x[np.random.default_rng(3).choice(np.flatnonzero(~y), len(x)), :BEFORE]
+    net = train_network(np.concatenate([x[half], plain[half]]), np.tile(y[half], 2))
+    scores, secret = net.scores(plain[~half]), y[~half]
     order = np.argsort(-scores)
     right = np.cumsum(secret[order]) / np.arange(1, len(order) + 1)
     enough = int(np.searchsorted(np.cumsum(secret[order]), np.ceil(recall * secret.sum())))
     while enough > 0 and right[enough] < precision:
         enough -= 1
-    net.threshold = float(max(scores[order[enough]], 0.5)) if right[enough] >= precision else np.inf
+    if right[enough] >= precision:
+        least = scores[order[enough]]
+        others = scores[~secret & (scores < least)]
+        net.threshold = float(max((least + others.max(initial=0.0)) / 2, 0.5))
     return net
 
 

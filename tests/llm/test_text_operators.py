@@ -190,7 +190,7 @@ def test_secrets(spark):
     key = lambda n, chars="abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789": "".join(rnd.choice(chars) for _ in range(n))
     word = lambda: key(rnd.randint(4, 9), "abcdefghijklmnopqrstuvwxyz")
     # All credentials here are random characters made up for the test.
-    rows = [(i, f"some words token = {key(30)} and more") if i % 2 else (i, f"write to {word()}.{word()}{i}@example.com or see www.{word()}{i % 9}.com/{word()}") for i in range(400)]
+    rows = [(i, f"{word()} {word()} token = {key(rnd.randint(24, 38))} {word()} {word()}") if i % 2 else (i, f"{word()} to {word()}.{word()}{i}@example.com or {word()} www.{word()}{i % 9}.com/{word()} {word()}") for i in range(400)]
     docs = frame(spark, [*rows, (900, f"é bare {key(36)} end"), (901, "token=abc password: 'x1234567890y' AKIA" + "A" * 14 + " 0123456789abcdef0"), *ODD])
     net = secrets.fit_secret_network(docs)
     got = {r.doc_id: r for r in secrets.find_secrets(docs, net).collect()}
