@@ -136,7 +136,9 @@ def fit_secret_network(docs: DataFrame, rows: int = 4000, recall: float = 0.98,
     of candidates that are no secrets.  On the others, so placed, the threshold
     must find the share ``recall`` of the secrets, midway to the next candidate
     that is none; if less than ``precision`` of the findings were secret, it is
-    raised until that holds.  Without secrets, or without other candidates, it finds nothing.
+    raised until that holds.  Without secrets, or without other candidates,
+    it finds nothing.  A secret in these texts that no pattern finds is taught as
+    harmless, so texts full of such secrets are no good to fit on.
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
