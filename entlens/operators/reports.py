@@ -81,14 +81,23 @@ def key_histogram(df: DataFrame, key: str = "block") -> DataFrame:
     return counts.withColumn("blocks", F.count(F.lit(1)).over(Window.partitionBy()))
 
 
-def hot_keys(df: DataFrame, key: str, fraction: float = 0.1, k: int = 10, seed: int = 42) -> DataFrame:
-    """The ``k`` heaviest keys estimated from a Bernoulli sample.
+def sample_rows(table: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
+    """A Bernoulli sample of a table as read from its Parquet files.
 
-    Each row is kept independently with probability ``fraction`` by a seeded
-    sampler, so the same input and seed give the same rows; the sample is
-    counted with a partial aggregate and only the top ``k`` reach the driver.
+    A hash of the seed, the file name and the row's place in the file decides,
+    so the same rows are chosen however the scan is split into tasks.
     """
-    counts = df.sample(withReplacement=False, fraction=fraction, seed=seed).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    steps = 1 << 30
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return table.filter(F.pmod(place, F.lit(steps)) < F.lit(fraction * steps))
+
+
+def hot_keys(sample: DataFrame, key: str, fraction: float, k: int = 10) -> DataFrame:
+    """The ``k`` heaviest keys, estimated from a sample that holds ``fraction`` of the rows.
+
+    The sample is counted with a partial aggregate; only the top ``k`` are ranked.
+    """
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     top = counts.orderBy(F.desc("_n"), F.asc(key)).limit(k)
     w = Window.orderBy(F.desc("_n"), F.asc(key))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), F.col(key).alias(key), (F.col("_n") / F.lit(fraction)).alias("est"))

@@ -364,9 +364,10 @@ def record_field_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def hot_key_sample(spark: SparkSession, root: str, fraction: float = 0.1, k: int = 10, seed: int = 42) -> DataFrame:
     """The heaviest company keys of the export lines, estimated from a
-    seeded Bernoulli sample."""
-    keys = _parsed(spark, root).select(F.col("fields").getItem("entId").alias("entId")).filter(F.col("entId").isNotNull())
-    return C.hot_keys(keys, "entId", fraction, k, seed)
+    seeded sample that is taken before any line is decoded."""
+    lines = C.sample_rows(_lines(spark, root), fraction, seed)
+    keys = parse_tagged(lines).select(F.col("fields").getItem("entId").alias("entId")).filter(F.col("entId").isNotNull())
+    return C.hot_keys(keys, "entId", fraction, k)
 
 
 # ---------------------------------------------------------------------------

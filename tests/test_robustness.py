@@ -9,8 +9,10 @@ from entlens.functions.dates import epoch_text
 from entlens.functions.json_record import parse_json_record
 from entlens.functions.numbers import to_decimal2
 from entlens.operators.consolidate import positions
+from entlens.operators.reports import sample_rows
+from entlens.operators.similarity import split_blocks, tile_groups
 from entlens.plans import profile as P
-from entlens.sources.io import latest_docs
+from entlens.sources.io import latest_docs, read_collection, read_tagged, tag_lines, write_tagged
 from entlens.streaming.profile_upserts import latest_state
 
 
@@ -60,3 +62,38 @@ def test_state_is_absent_only_without_a_path(spark, tmp_path):
     (tmp_path / "broken" / "part-0.parquet").write_text("no parquet")
     with pytest.raises(Exception):
         latest_state(spark, str(tmp_path / "broken"))
+
+
+def test_collection_load_returns_lines_that_do_not_fit(spark, tmp_path):
+    (tmp_path / "rows.json").write_text('{"a":1,"b":"x"}\n\n{"a":"no number","b":"y"}\n{"a":2\n{"b":"z"}\n')
+    rows, rejects = read_collection(spark, str(tmp_path / "rows.json"), "a int, b string")
+    assert sorted(map(tuple, rows.collect()), key=str) == [(1, "x"), (None, "z")]
+    assert sorted(r[0] for r in rejects.collect()) == ['{"a":"no number","b":"y"}', '{"a":2']
+    assert (rows.count(), rejects.count()) == (2, 2)
+
+
+def test_sample_does_not_depend_on_the_split_of_the_scan(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(20_000).selectExpr("id", "'same' as text").repartition(3).write.option("parquet.block.size", 20_000).parquet(path)
+    before, picked = spark.conf.get("spark.sql.files.maxPartitionBytes"), []
+    try:
+        for size in ("128m", "10k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            picked.append(sorted(r[0] for r in sample_rows(spark.read.parquet(path), 0.1).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert picked[0] == picked[1] and 1_700 < len(picked[0]) < 2_300
+
+
+def test_tiles_of_sub_blocks_fill_evenly(spark):
+    companies = spark.range(8_000).selectExpr("concat('c', id) as entId", "'industry' as block")
+    parts = split_blocks(companies, target=2_000).select("entId", F.col("sub_block").alias("block"))
+    sizes = tile_groups(parts, tile_size=500).groupBy("block", "_tile").agg(F.count_distinct("entId").alias("n")).collect()
+    assert len(sizes) >= 16 and max(r.n for r in sizes) < 600
+
+
+def test_tagged_lines_are_read_by_collection_and_date(spark, tmp_path):
+    rows = spark.createDataFrame([("1", "2020-01-01"), ("2", "2020-01-02")], "entId string, dt string").withColumn("dt", F.col("dt").cast("date"))
+    write_tagged(tag_lines(rows, "ent_a").union(tag_lines(rows, "ent_b")), str(tmp_path / "lines"))
+    got = read_tagged(spark, str(tmp_path / "lines"), ["ent_b"], ["2020-01-02"]).collect()
+    assert [(r.line, str(r.dt)) for r in got] == [('ent_b|{"entId":"2"}', "2020-01-02")]
