@@ -13,6 +13,13 @@ def _with_smallest(edges: DataFrame) -> DataFrame:
     return edges.join(edges.groupBy("a").agg(F.min("b").alias("low")), "a")
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether each first end has one edge, to an id that is no first end: then every component is a star."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("into"))
+    ends = ends.union(edges.select(F.col("b").alias("id"), F.lit(0).alias("out"), F.lit(1).alias("into")))
+    return not ends.groupBy("id").agg(F.sum("out").alias("out"), F.max("into").alias("into")).agg(F.count_if(F.expr("out > 1 or out = 1 and into = 1"))).first()[0]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows (id, component): for each end of a link, the smallest id that it reaches.
 
@@ -24,14 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     edges = links.select("a", "b").filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
-    while True:
+    while not _settled(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _with_smallest(both).filter("b > a").select(F.col("b").alias("a"), F.least("low", "a").alias("b")).distinct()
         smaller = _with_smallest(larger)
         edges = smaller.select("a", F.col("low").alias("b")).union(smaller.filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct().checkpoint()
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
-        if now == before:
-            break
-        before = now
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
