@@ -26,8 +26,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 
-#: Characters before a candidate, of it, and in all, that the network reads.
-BEFORE, WIDTH = 16, 56
+#: The network reads windows of WIDTH characters, STEP apart, from AROUND characters before a candidate to as many after it.
+AROUND, WIDTH, STEP = 16, 56, 20
 
 Span = tuple[int, int, int]
 
@@ -61,15 +61,14 @@ CODES = _codes()
 CLASSES = int(CODES.max()) + 1
 
 
-def encode(text: str, spans: list[tuple[int, int]]) -> np.ndarray:
-    """Character classes around each candidate; beyond the text they are those of spaces."""
-    out = np.full((len(spans), WIDTH), CODES[ord(" ")])
-    for row, (start, _) in zip(out, spans, strict=True):
-        first = max(0, start - BEFORE)
-        points = np.frombuffer(text[first : start - BEFORE + WIDTH].encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-        at = first - (start - BEFORE)
-        row[at : at + len(points)] = np.where(points < 128, CODES[np.minimum(points, 127)], 1)
-    return out
+def encode(text: str, span: tuple[int, int]) -> np.ndarray:
+    """Character classes in the windows over a candidate and its surroundings; beyond the text they are those of spaces."""
+    first, size = span[0] - AROUND, span[1] - span[0] + 2 * AROUND
+    row = np.full(WIDTH + max(0, -(-(size - WIDTH) // STEP)) * STEP, CODES[ord(" ")], dtype=np.uint8)
+    points = np.frombuffer(text[max(0, first) : first + len(row)].encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    at = max(0, -first)
+    row[at : at + len(points)] = np.where(points < 128, CODES[np.minimum(points, 127)], 1)
+    return np.lib.stride_tricks.sliding_window_view(row, WIDTH)[::STEP]
 
 
 @dataclass
@@ -124,9 +123,10 @@ def train_network(x: np.ndarray, secret: np.ndarray, filters: int = 24, span: in
 
 
 def labelled_candidates(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Encoded candidates of a text, and which of them a pattern finds."""
+    """First windows of a text's candidates, and which of them a pattern finds."""
     spans, certain = candidates(text), pattern_spans(text)
-    return encode(text, spans), np.array([any(a < e and s < b for s, _, e in certain) for a, b in spans], dtype=bool)
+    first = np.array([encode(text, span)[0] for span in spans], dtype=np.uint8).reshape(-1, WIDTH)
+    return first, np.array([any(a < e and s < b for s, _, e in certain) for a, b in spans], dtype=bool)
 
 
 def fit_secret_network(docs: DataFrame, rows: int = 4000, recall: float = 0.98, precision: float = 0.98, id_col: str = "doc_id", text_col: str = "text") -> CharNetwork:
@@ -145,7 +145,7 @@ def fit_secret_network(docs: DataFrame, rows: int = 4000, recall: float = 0.98,
         for batch in batches:
             for text in batch.column(0):
                 x, y = labelled_candidates(text.as_py() or "")
-                yield pa.RecordBatch.from_arrays([pa.array([r.astype(np.uint8).tobytes() for r in x], pa.binary()), pa.array(y)], ["codes", "secret"])
+                yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in x], pa.binary()), pa.array(y)], ["codes", "secret"])
 
     picked = docs.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(rows)
     texts = docs.join(F.broadcast(picked), id_col, "left_semi").select(F.col(text_col).cast("string").alias("text"))
@@ -157,7 +157,7 @@ def fit_secret_network(docs: DataFrame, rows: int = 4000, recall: float = 0.98,
         return CharNetwork(np.zeros((1, CLASSES, 1)), np.zeros(1), np.zeros(1), 0.0)
     # What the network will judge has ordinary text before it, or a pattern would have found it.
     plain = x.copy()
-    plain[:, :BEFORE] = x[np.random.default_rng(3).choice(np.flatnonzero(~y), len(x)), :BEFORE]
+    plain[:, :AROUND] = x[np.random.default_rng(3).choice(np.flatnonzero(~y), len(x)), :AROUND]
     net = train_network(np.concatenate([x[half], plain[half]]), np.tile(y[half], 2))
     scores, secret = net.scores(plain[~half]), y[~half]
     order = np.argsort(-scores)
@@ -173,12 +173,13 @@ def fit_secret_network(docs: DataFrame, rows: int = 4000, recall: float = 0.98,
 
 
 def secret_spans(texts: list[str], net: CharNetwork) -> list[list[Span]]:
-    """All findings of each text in order; the network adds candidates that no pattern touches."""
+    """All findings of each text in order; the network adds candidates that no pattern touches, by their highest window."""
     found = [pattern_spans(t) for t in texts]
     open_ = [(i, a, b) for i, t in enumerate(texts) for a, b in candidates(t) if not any(a < e and s < b for s, _, e in found[i])]
     if open_ and net.threshold < np.inf:
-        x = np.concatenate([encode(texts[i], [(a, b)]) for i, a, b in open_])
-        for (i, a, b), score in zip(open_, net.scores(x), strict=True):
+        windows = [encode(texts[i], (a, b)) for i, a, b in open_]
+        starts = np.cumsum([0, *map(len, windows[:-1])])
+        for (i, a, b), score in zip(open_, np.maximum.reduceat(net.scores(np.concatenate(windows)), starts), strict=True):
             if score >= net.threshold:
                 found[i].append((a, 3, b))
     return [sorted(f) for f in found]
