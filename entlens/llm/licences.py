@@ -23,12 +23,29 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 
 #: Opening words of the usual notices, in lower case and without marks.
 NOTICES = {
+    "agpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "apache": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license you may obtain a copy of the license at",
+    "boost": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license the software to use reproduce display distribute execute and transmit the software",
+    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
+    "cc-by-nc": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+    "cc-by-nc-nd": "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license",
+    "cc-by-nc-sa": "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license",
+    "cc-by-nd": "this work is licensed under a creative commons attribution noderivatives 4 0 international license",
+    "cc-by-sa": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+    "epl": "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0 which is available at",
     "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "lgpl": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version",
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software",
+    "mpl": "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this file you can obtain one at",
+    "unlicense": "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a compiled binary for any purpose commercial or non commercial and by any means",
+    "zlib": "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions",
 }
 
+#: Other versions of notices, by label.
+VERSIONS = [(label, text.replace("4 0 international", "3 0 unported")) for label, text in NOTICES.items() if label.startswith("cc-")]
+
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -46,9 +63,17 @@ def _places(words: Column, line: Column, phrase: str) -> Column:
 
 
 def _notice_runs(docs: DataFrame) -> DataFrame:
-    """The runs of all notices, (run, notice, at); a fixed table of a few hundred rows."""
-    notices = docs.sparkSession.createDataFrame(list(NOTICES.items()), "notice string, text string")
-    return _runs(notices.select("notice", F.split("text", " ").alias("words")), "notice")
+    """The runs of all notices, (run, notice, label, notice_at, own, notice_runs); a fixed table of under a thousand rows.
+
+    ``own`` tells that no notice of another label has the run.
+    """
+    runs = [(n, label, at, text.split()[at : at + GRAM], len(text.split()) - GRAM + 1) for n, (label, text) in enumerate([*NOTICES.items(), *VERSIONS]) for at in range(len(text.split()) - GRAM + 1)]
+    labels: dict[tuple[str, ...], set[str]] = {}
+    for _, label, _, words, _ in runs:
+        labels.setdefault(tuple(words), set()).add(label)
+    rows = [(*r, len(labels[tuple(r[3])]) == 1) for r in runs]
+    table = docs.sparkSession.createDataFrame(rows, "notice int, label string, notice_at int, words array<string>, notice_runs int, own boolean")
+    return table.withColumn("run", F.xxhash64("words")).drop("words")
 
 
 def _runs(rows: DataFrame, key: str) -> DataFrame:
@@ -58,20 +83,22 @@ def _runs(rows: DataFrame, key: str) -> DataFrame:
 
 
 def quoted_notices(texts: DataFrame, share: float = 0.6, least_runs: int = 3) -> DataFrame:
-    """Rows (id, notice, first, last, score) of quotations in ``texts`` (id, words).
+    """Rows (id, notice, first, last, score) of quotations in ``texts`` (id, words); ``notice`` is the label.
 
     ``score`` is the share of the span's runs that stand in the notice in the
-    same order; at least ``share`` of them and ``least_runs`` must.
+    same order; at least ``share`` of them and ``least_runs`` must.  One must be
+    a run that no other licence's notice has, as some differ in one word.
     """
-    notices = _notice_runs(texts).select("run", "notice", F.col("at").alias("notice_at"))
-    hits = _runs(texts, "id").join(F.broadcast(notices), "run").withColumn("diagonal", F.col("at") - F.col("notice_at"))
-    votes = hits.groupBy("id", "notice", "diagonal").agg(F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
+    hits = _runs(texts, "id").join(F.broadcast(_notice_runs(texts)), "run").withColumn("diagonal", F.col("at") - F.col("notice_at"))
+    notice = ["id", "notice", "label", "notice_runs"]
+    votes = hits.groupBy(*notice, "diagonal").agg(F.collect_set("notice_at").alias("found"), F.max("own").alias("own"), F.min("at").alias("first"), F.max("at").alias("last"))
     along = Window.partitionBy("id", "notice").orderBy("diagonal")
     new = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT, F.lit(True))
     merged = votes.withColumn("new", new).withColumn("span", F.sum(F.col("new").cast("int")).over(along))
-    spans = merged.groupBy("id", "notice", "span").agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
+    spans = merged.groupBy(*notice, "span").agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("votes"), F.max("own").alias("own"), F.min("first").alias("first"), F.max("last").alias("last"))
     score = F.least(F.lit(1.0), F.col("votes") / (F.col("last") - F.col("first") + 1))
-    return spans.withColumn("score", score).filter((F.col("score") >= share) & (F.col("votes") >= least_runs)).select("id", "notice", "first", (F.col("last") + GRAM - 1).alias("last"), "score")
+    whole = F.col("own") & (F.col("votes") >= least_runs)
+    return spans.withColumn("score", score).filter(whole & (F.col("score") >= share)).select("id", F.col("label").alias("notice"), "first", (F.col("last") + GRAM - 1).alias("last"), "score")
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -172,6 +172,12 @@ def test_licences(spark):
     assert got[2].labels == "mit" and 0.6 <= got[2].score < 1
 
 
+def test_every_notice_has_its_own_label(spark):
+    names = sorted(NOTICES)
+    got = {r.doc_id: r for r in find_licences(frame(spark, [(i, f"x {NOTICES[n]} y") for i, n in enumerate(names)])).collect()}
+    assert {"bsd", "isc", "mpl", "lgpl"} < set(names) and [got[i].labels for i in range(len(names))] == names
+
+
 def test_quality(spark):
     rnd = random.Random(6)
     # Made-up good texts, and bad ones full of symbols.
