@@ -1,15 +1,16 @@
 """Find passwords, keys and tokens in texts.
 
 Patterns name the certain cases.  A small convolutional network reads every
-other candidate, a long run of letters and digits, together with the characters
-around it, and finds secrets that no pattern describes.  It is trained here on
-findings labelled by the patterns.
+other candidate, a long run of letters, digits and marks, together with the
+characters around it, and finds secrets that no pattern describes.  It is
+trained here on findings labelled by the patterns.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 
+KEY_CHARS = string.ascii_letters + string.digits + "+/_.=-"
+
 #: The network reads windows of WIDTH characters, STEP apart, from AROUND characters before a candidate to as many after it.
 AROUND, WIDTH, STEP = 16, 56, 20
 
@@ -50,9 +53,9 @@ def candidates(text: str) -> list[tuple[int, int]]:
 
 
 def _codes() -> np.ndarray:
-    """Classes of characters: none, other, space, lower, upper, digit, hexadecimal letters, and marks one by one."""
-    codes = np.ones(128, dtype=np.int64)
-    for code, chars in enumerate((" \t\r\n", "ghijklmnopqrstuvwxyz", "GHIJKLMNOPQRSTUVWXYZ", "0123456789", "abcdef", "ABCDEF", *"+/_.=-:@\"'"), 2):
+    """Classes of characters: other, space, digit, and letters and marks one by one, by which words differ from keys."""
+    codes = np.zeros(128, dtype=np.uint8)
+    for code, chars in enumerate((" \t\r\n", string.digits, *string.ascii_letters, *"+/_.=-:@\"'"), 1):
         codes[[ord(c) for c in chars]] = code
     return codes
 
@@ -61,13 +64,25 @@ CODES = _codes()
 CLASSES = int(CODES.max()) + 1
 
 
-def encode(text: str, span: tuple[int, int]) -> np.ndarray:
-    """Character classes in the windows over a candidate and its surroundings; beyond the text they are those of spaces."""
-    first, size = span[0] - AROUND, span[1] - span[0] + 2 * AROUND
-    row = np.full(WIDTH + max(0, -(-(size - WIDTH) // STEP)) * STEP, CODES[ord(" ")], dtype=np.uint8)
-    points = np.frombuffer(text[max(0, first) : first + len(row)].encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    at = max(0, -first)
-    row[at : at + len(points)] = np.where(points < 128, CODES[np.minimum(points, 127)], 1)
+def passages(text: str) -> list[tuple[int, int, str]]:
+    """Candidates as (start, end, passage): each with its surroundings, as long as its windows reach.
+
+    Spaces stand for what is beyond the text, and for other candidates, which are judged on their own.
+    """
+    spans = candidates(text)
+    bare = CANDIDATE.sub(lambda m: " " * len(m[0]), text) if len(spans) > 1 else text
+    out = []
+    for a, b in spans:
+        size = WIDTH + max(0, -(-(b - a + 2 * AROUND - WIDTH) // STEP)) * STEP
+        before = bare[max(0, a - AROUND) : a].rjust(AROUND)
+        out.append((a, b, (before + text[a:b] + bare[b : a - AROUND + size]).ljust(size)))
+    return out
+
+
+def encode(passage: str) -> np.ndarray:
+    """Character classes in the windows of a passage."""
+    points = np.frombuffer(passage.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    row = np.where(points < 128, CODES[np.minimum(points, 127)], 0).astype(np.uint8)
     return np.lib.stride_tricks.sliding_window_view(row, WIDTH)[::STEP]
 
 
@@ -81,17 +96,21 @@ class CharNetwork:
     offset: float
     threshold: float = np.inf
 
-    def _places(self, x: np.ndarray) -> np.ndarray:
+    def places(self, x: np.ndarray) -> np.ndarray:
         span = len(self.filters)
-        return sum(self.filters[k][x[:, k : x.shape[1] - span + 1 + k]] for k in range(span)) + self.bias
+        out = self.filters[0][x[:, : x.shape[1] - span + 1]]
+        for k in range(1, span):
+            out += self.filters[k][x[:, k : x.shape[1] - span + 1 + k]]
+        return out + self.bias
 
     def scores(self, x: np.ndarray) -> np.ndarray:
-        parts = [np.maximum(self._places(x[i : i + 2000]), 0).max(axis=1) for i in range(0, len(x), 2000)]
+        # Small parts stay in the processor's cache.
+        parts = [np.maximum(self.places(x[i : i + 64]), 0).max(axis=1) for i in range(0, len(x), 64)]
         hidden = np.concatenate([np.zeros((0, len(self.weights))), *parts])
         return 1 / (1 + np.exp(-np.clip(hidden @ self.weights + self.offset, -30, 30)))
 
 
-def train_network(x: np.ndarray, secret: np.ndarray, filters: int = 24, span: int = 6, rounds: int = 40, seed: int = 5) -> CharNetwork:
+def train_network(x: np.ndarray, secret: np.ndarray, filters: int = 48, span: int = 6, rounds: int = 12, seed: int = 5) -> CharNetwork:
     """Train by gradient descent with Adam on encoded candidates and their labels."""
     rng = np.random.default_rng(seed)
     net = CharNetwork(rng.normal(0, 0.3, (span, CLASSES, filters)), np.zeros(filters), rng.normal(0, 0.3, filters), 0.0)
@@ -104,7 +123,7 @@ def train_network(x: np.ndarray, secret: np.ndarray, filters: int = 24, span: in
         for batch in np.array_split(order, max(1, len(x) // 64)):
             step += 1
             net.offset = float(values[3][0])
-            places = net._places(x[batch])
+            places = net.places(x[batch])
             best = places.argmax(axis=1)
             top = np.take_along_axis(places, best[:, None], axis=1)[:, 0]
             hidden = np.maximum(top, 0)
@@ -119,67 +138,123 @@ def train_network(x: np.ndarray, secret: np.ndarray, filters: int = 24, span: in
                 b += 0.001 * (g * g - b)
                 v -= 0.01 * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.999**step)) + 1e-8)
     net.offset = float(values[3][0])
+    net.filters, net.bias = net.filters.astype(np.float32), net.bias.astype(np.float32)
     return net
 
 
-def labelled_candidates(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """First windows of a text's candidates, and which of them a pattern finds."""
-    spans, certain = candidates(text), pattern_spans(text)
-    first = np.array([encode(text, span)[0] for span in spans], dtype=np.uint8).reshape(-1, WIDTH)
-    return first, np.array([any(a < e and s < b for s, _, e in certain) for a, b in spans], dtype=bool)
+def training_cases(text: str) -> Iterator[tuple[bool, str]]:
+    """(True, key) for each finding of a pattern, and (False, window) for each window of the candidates that none touches."""
+    certain = pattern_spans(text)
+    for start, kind, end in certain:
+        found = text[start:end]
+        yield True, (ASSIGN.fullmatch(found)[2] if kind == 0 else found)[: WIDTH - AROUND]
+    for a, b, passage in passages(text):
+        if not any(a < e and s < b for s, _, e in certain):
+            for at in range(0, len(passage) - WIDTH + 1, STEP):
+                yield False, passage[at : at + WIDTH]
 
 
-def fit_secret_network(docs: DataFrame, rows: int = 4000, recall: float = 0.98, precision: float = 0.98, id_col: str = "doc_id", text_col: str = "text") -> CharNetwork:
-    """Train the network on the candidates of at most ``rows`` texts, those whose id has the smallest hash.
+def _smallest(cases: dict[bytes, str], rows: int) -> dict[bytes, str]:
+    return {k: cases[k] for k in sorted(cases)[:rows]}
 
-    Half of the candidates train it, as they stand and with the surroundings
-    of candidates that are no secrets.  On the others, so placed, the threshold
-    must find the share ``recall`` of the secrets, midway to the next candidate
-    that is none; if less than ``precision`` of the findings were secret, it is
-    raised until that holds.  Without secrets, or without other candidates,
-    it finds nothing.  A secret in these texts that no pattern finds is taught as
-    harmless, so texts full of such secrets are no good to fit on.
-    """
+
+def sample_cases(docs: DataFrame, rows: int, text_col: str = "text") -> tuple[list[str], list[str]]:
+    """Keys and harmless windows from all texts: of each at most ``rows`` different ones, those with the smallest digest."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: tuple[dict[bytes, str], dict[bytes, str]] = ({}, {})
         for batch in batches:
             for text in batch.column(0):
-                x, y = labelled_candidates(text.as_py() or "")
-                yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in x], pa.binary()), pa.array(y)], ["codes", "secret"])
-
-    picked = docs.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(rows)
-    texts = docs.join(F.broadcast(picked), id_col, "left_semi").select(F.col(text_col).cast("string").alias("text"))
-    cases = texts.mapInArrow(found, "codes binary, secret boolean").distinct().orderBy("codes", "secret").toPandas()
-    x = np.array([np.frombuffer(c, np.uint8) for c in cases["codes"]], dtype=np.int64).reshape(-1, WIDTH)
-    y = cases["secret"].to_numpy(dtype=bool)
-    half = np.arange(len(x)) % 2 == 0
-    if len({*y[half]}) < 2 or len({*y[~half]}) < 2:
+                for secret, case in training_cases(text.as_py() or ""):
+                    kept[secret][hashlib.blake2b(case.encode("utf-8", "surrogatepass"), digest_size=12).digest()] = case
+                    if len(kept[secret]) > 4 * rows:
+                        kept[secret].update(small := _smallest(kept[secret], rows))
+                        for key in kept[secret].keys() - small.keys():
+                            del kept[secret][key]
+        for secret in (False, True):
+            small = _smallest(kept[secret], rows)
+            yield pa.RecordBatch.from_arrays([pa.array([secret] * len(small), pa.bool_()), pa.array(list(small), pa.binary()), pa.array(list(small.values()), pa.string())], ["secret", "digest", "value"])
+
+    cases = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(found, "secret boolean, digest binary, value string")
+    cases = cases.persist()
+    keys, windows = ([r.value for r in cases.filter(F.col("secret") == kind).distinct().orderBy("digest").limit(rows).collect()] for kind in (True, False))
+    cases.unpersist()
+    return keys, windows
+
+
+#: Characters of keys that the network has to know even if no pattern finds one of them.
+ALPHABETS = (string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters, string.ascii_letters + string.digits)
+
+
+def _path(windows: list[str], rng: np.random.Generator) -> str:
+    """Short pieces of harmless runs, joined by marks."""
+    return "".join(w[AROUND:][: rng.integers(2, 10)].strip(KEY_CHARS[-6:] + " ") + rng.choice(list("///._-=")) for w in windows)
+
+
+def place(runs: list[str], windows: list[str], rng: np.random.Generator) -> np.ndarray:
+    """Encoded windows with a run each, in place of a harmless one or at the end of a path.
+
+    What the network will judge stands so, or a pattern would have found it.
+    """
+    out = []
+    for run in runs:
+        here, *parts = (windows[k] for k in rng.integers(len(windows), size=5))
+        lead, after = here[:AROUND], here[AROUND:].lstrip(KEY_CHARS)
+        if rng.random() < 0.4:
+            lead = _path(parts, rng)[-AROUND:].rjust(AROUND)
+        out.append(encode(f"{lead}{run[: WIDTH - AROUND]}{after}".ljust(WIDTH)[:WIDTH])[0])
+    return np.array(out)
+
+
+def drawn_keys(count: int, rng: np.random.Generator) -> list[str]:
+    """Random keys of 12 characters or more from each of ALPHABETS."""
+    return ["".join(rng.choice(list(ALPHABETS[i % len(ALPHABETS)]), rng.integers(12, WIDTH - AROUND))) for i in range(count)]
+
+
+def _cycled(items: list[str], count: int) -> list[str]:
+    """All items, and again from the first until there are ``count``."""
+    return [items[i % len(items)] for i in range(max(len(items), count))]
+
+
+def fit_secret_network(docs: DataFrame, rows: int = 8000, recall: float = 0.98, text_col: str = "text") -> CharNetwork:
+    """Train the network on at most ``rows`` keys that patterns find in the texts, and as many harmless windows.
+
+    One half of them trains it, together with random keys.  On the other the
+    threshold finds the share ``recall`` of the keys, midway to the next
+    harmless window.  Without keys, or without other candidates, it finds
+    nothing.  A secret that no pattern finds is taught as harmless, so texts
+    full of such secrets are no good to fit on.
+    """
+    picked = docs.orderBy(F.xxhash64(text_col)).limit(4000)
+    return fit_cases(*sample_cases(picked, rows, text_col), recall)
+
+
+def fit_cases(keys: list[str], windows: list[str], recall: float = 0.98) -> CharNetwork:
+    """The network for given keys and harmless windows."""
+    if not keys or not windows:
         return CharNetwork(np.zeros((1, CLASSES, 1)), np.zeros(1), np.zeros(1), 0.0)
-    # What the network will judge has ordinary text before it, or a pattern would have found it.
-    plain = x.copy()
-    plain[:, :AROUND] = x[np.random.default_rng(3).choice(np.flatnonzero(~y), len(x)), :AROUND]
-    net = train_network(np.concatenate([x[half], plain[half]]), np.tile(y[half], 2))
-    scores, secret = net.scores(plain[~half]), y[~half]
-    order = np.argsort(-scores)
-    right = np.cumsum(secret[order]) / np.arange(1, len(order) + 1)
-    enough = int(np.searchsorted(np.cumsum(secret[order]), np.ceil(recall * secret.sum())))
-    while enough > 0 and right[enough] < precision:
-        enough -= 1
-    if right[enough] >= precision:
-        least = scores[order[enough]]
-        others = scores[~secret & (scores < least)]
-        net.threshold = float(max((least + others.max(initial=0.0)) / 2, 0.5))
+    rng = np.random.default_rng(3)
+    # A single case serves both halves.
+    (keys, judged_keys), (windows, judged) = ((x[::2], x[1::2] or x) for x in (keys, windows))
+    windows = _cycled(windows, 2000)
+    taught = [place(_cycled(keys, len(windows)) + drawn_keys(len(windows), rng), windows, rng)]
+    taught += [np.concatenate([encode(w) for w in windows]), place([w[AROUND : len(w) - len(w[AROUND:].lstrip(KEY_CHARS))] for w in windows], windows, rng)]
+    taught += [place([_path([windows[k] for k in rng.integers(len(windows), size=8)], rng) for _ in windows], windows, rng)]
+    net = train_network(np.concatenate(taught), np.arange(sum(map(len, taught))) < len(taught[0]))
+    secret, others = net.scores(place(_cycled(judged_keys, 1000), judged, rng)), net.scores(np.concatenate([encode(w) for w in judged]))
+    least = np.sort(secret)[int((1 - recall) * len(secret))]
+    net.threshold = float((least + others[others < least].max(initial=0.0)) / 2)
     return net
 
 
 def secret_spans(texts: list[str], net: CharNetwork) -> list[list[Span]]:
     """All findings of each text in order; the network adds candidates that no pattern touches, by their highest window."""
     found = [pattern_spans(t) for t in texts]
-    open_ = [(i, a, b) for i, t in enumerate(texts) for a, b in candidates(t) if not any(a < e and s < b for s, _, e in found[i])]
+    open_ = [(i, a, b, p) for i, t in enumerate(texts) for a, b, p in passages(t) if not any(a < e and s < b for s, _, e in found[i])]
     if open_ and net.threshold < np.inf:
-        windows = [encode(texts[i], (a, b)) for i, a, b in open_]
+        windows = [encode(p) for *_, p in open_]
         starts = np.cumsum([0, *map(len, windows[:-1])])
-        for (i, a, b), score in zip(open_, np.maximum.reduceat(net.scores(np.concatenate(windows)), starts), strict=True):
+        for (i, a, b, _), score in zip(open_, np.maximum.reduceat(net.scores(np.concatenate(windows)), starts), strict=True):
             if score >= net.threshold:
                 found[i].append((a, 3, b))
     return [sorted(f) for f in found]

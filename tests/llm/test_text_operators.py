@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -197,7 +198,7 @@ def test_secrets(spark):
     word = lambda: key(rnd.randint(4, 9), "abcdefghijklmnopqrstuvwxyz")
     # All credentials here are random characters made up for the test.
     rows = [(i, f"{word()} {word()} token = {key(rnd.randint(24, 38))} {word()} {word()}") if i % 2 else (i, f"{word()} to {word()}.{word()}{i}@example.com or {word()} www.{word()}{i % 9}.com/{word()} {word()}") for i in range(400)]
-    deep = f"//www.{word()}.com/{word()}/{word()}/{word()}/{word()}/{word()}/{word()}7/"
+    deep = "//www.example.com/library/reading/articles/history/the-old-harbour7/"
     docs = frame(spark, [*rows, (900, f"é bare {key(36)} end"), (902, f"{deep}{key(24)} end"), (903, f"{deep} end"), (901, "token=abc password: 'x1234567890y' AKIA" + "A" * 14 + " 0123456789abcdef0"), *ODD])
     # Fitted without the texts judged below: a key that no pattern finds would be taught as harmless.
     net = secrets.fit_secret_network(frame(spark, rows))
@@ -208,6 +209,15 @@ def test_secrets(spark):
     assert sum(got[i].spans != "" for i in range(0, 400, 2)) <= 4 and got[9001].spans == "" and got[9001].masked_text == ""
 
 
+def test_secrets_are_found_among_lookalikes(spark):
+    rnd = random.Random(9)
+    # The credentials, and the harmless numbers that look like them, are random characters made up for the test.
+    key = lambda: "".join(rnd.choice(string.ascii_letters + string.digits) for _ in range(32))
+    rows = [(i, f"token = {key()} end" if i % 2 else f"order {key()} sent") for i in range(600)]
+    net = secrets.fit_secret_network(frame(spark, rows))
+    assert sum(map(bool, secrets.secret_spans([f"order {key()} sent" for _ in range(100)], net))) >= 90
+
+
 def test_chats(spark):
     # Made-up turns; conversation 2 continues 1, and 3 repeats 2.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (4, 0, "user", "hi there"), (5, 0, None, None), (None, 0, "user", "lost")]
