@@ -225,8 +225,7 @@ def fit_secret_network(docs: DataFrame, rows: int = 8000, recall: float = 0.98,
     nothing.  A secret that no pattern finds is taught as harmless, so texts
     full of such secrets are no good to fit on.
     """
-    picked = docs.orderBy(F.xxhash64(text_col)).limit(4000)
-    return fit_cases(*sample_cases(picked, rows, text_col), recall)
+    return fit_cases(*sample_cases(docs, rows, text_col), recall)
 
 
 def fit_cases(keys: list[str], windows: list[str], recall: float = 0.98) -> CharNetwork:

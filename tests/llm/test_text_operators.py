@@ -209,6 +209,15 @@ def test_secrets(spark):
     assert sum(got[i].spans != "" for i in range(0, 400, 2)) <= 4 and got[9001].spans == "" and got[9001].masked_text == ""
 
 
+def test_rare_secrets_are_learned(spark):
+    rnd = random.Random(8)
+    # The credentials are random characters made up for the test.
+    key = lambda: "".join(rnd.choice(string.ascii_letters + string.digits) for _ in range(32))
+    rows = [(i, f"see www.example{i}.com/about for more") for i in range(600)] + [(600, f"token = {key()}")]
+    net = secrets.fit_secret_network(frame(spark, rows), rows=20)
+    assert secrets.secret_spans([f"so {key()} end"], net) == [[(3, 3, 35)]]
+
+
 def test_secrets_are_found_among_lookalikes(spark):
     rnd = random.Random(9)
     # The credentials, and the harmless numbers that look like them, are random characters made up for the test.
