@@ -48,8 +48,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Runs of 12 or more key characters with a letter and a digit."""
-    return [m.span() for m in CANDIDATE.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
+    """Runs of 12 or more key characters."""
+    return [m.span() for m in CANDIDATE.finditer(text)]
 
 
 def _codes() -> np.ndarray:

@@ -199,12 +199,13 @@ def test_secrets(spark):
     # All credentials here are random characters made up for the test.
     rows = [(i, f"{word()} {word()} token = {key(rnd.randint(24, 38))} {word()} {word()}") if i % 2 else (i, f"{word()} to {word()}.{word()}{i}@example.com or {word()} www.{word()}{i % 9}.com/{word()} {word()}") for i in range(400)]
     deep = "//www.example.com/library/reading/articles/history/the-old-harbour7/"
-    docs = frame(spark, [*rows, (900, f"é bare {key(36)} end"), (902, f"{deep}{key(24)} end"), (903, f"{deep} end"), (901, "token=abc password: 'x1234567890y' AKIA" + "A" * 14 + " 0123456789abcdef0"), *ODD])
+    docs = frame(spark, [*rows, (900, f"é bare {key(36)} end"), (904, f"so {key(28, string.ascii_letters)} end"), (902, f"{deep}{key(24)} end"), (903, f"{deep} end"), (901, "token=abc password: 'x1234567890y' AKIA" + "A" * 14 + " 0123456789abcdef0"), *ODD])
     # Fitted without the texts judged below: a key that no pattern finds would be taught as harmless.
     net = secrets.fit_secret_network(frame(spark, rows))
     got = {r.doc_id: r for r in secrets.find_secrets(docs, net).collect()}
     assert got[900].spans == "learned:7:43" and got[900].masked_text == "é bare [secret] end"
     assert len(deep) > 40 and got[902].spans == f"learned:0:{len(deep) + 24}" and got[903].spans == ""
+    assert got[904].spans == "learned:3:31"
     assert (got[901].n_assign, got[901].n_access, got[901].n_hex) == (1, 1, 1)
     assert sum(got[i].spans != "" for i in range(0, 400, 2)) <= 4 and got[9001].spans == "" and got[9001].masked_text == ""
 
