@@ -4,7 +4,8 @@ Every run of GRAM words of a text is joined by its hash to the places where it
 stands in the notices below.  Where a notice is quoted, the hits share one
 diagonal: the place in the text minus the place in the notice.  Votes are
 counted by diagonal, neighbouring diagonals are merged to bridge words put in
-or left out, and a span counts if enough of its runs agree with the notice.
+or left out, and a span counts if enough of its runs agree with the notice and
+it holds enough of the notice.
 """
 
 from __future__ import annotations
@@ -82,12 +83,13 @@ def _runs(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key, F.posexplode(runs).alias("at", "run"))
 
 
-def quoted_notices(texts: DataFrame, share: float = 0.6, least_runs: int = 3) -> DataFrame:
+def quoted_notices(texts: DataFrame, share: float = 0.6, least_share: float = 0.5) -> DataFrame:
     """Rows (id, notice, first, last, score) of quotations in ``texts`` (id, words); ``notice`` is the label.
 
     ``score`` is the share of the span's runs that stand in the notice in the
-    same order; at least ``share`` of them and ``least_runs`` must.  One must be
-    a run that no other licence's notice has, as some differ in one word.
+    same order; at least ``share`` of them must.  The span must also hold the
+    share ``least_share`` of the notice's runs, or a common phrase would pass,
+    and one that no other licence's notice has, as some differ in one word.
     """
     hits = _runs(texts, "id").join(F.broadcast(_notice_runs(texts)), "run").withColumn("diagonal", F.col("at") - F.col("notice_at"))
     notice = ["id", "notice", "label", "notice_runs"]
@@ -97,7 +99,7 @@ def quoted_notices(texts: DataFrame, share: float = 0.6, least_runs: int = 3) ->
     merged = votes.withColumn("new", new).withColumn("span", F.sum(F.col("new").cast("int")).over(along))
     spans = merged.groupBy(*notice, "span").agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("votes"), F.max("own").alias("own"), F.min("first").alias("first"), F.max("last").alias("last"))
     score = F.least(F.lit(1.0), F.col("votes") / (F.col("last") - F.col("first") + 1))
-    whole = F.col("own") & (F.col("votes") >= least_runs)
+    whole = F.col("own") & (F.col("votes") >= least_share * F.col("notice_runs"))
     return spans.withColumn("score", score).filter(whole & (F.col("score") >= share)).select("id", F.col("label").alias("notice"), "first", (F.col("last") + GRAM - 1).alias("last"), "score")
 
 

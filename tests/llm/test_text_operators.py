@@ -179,6 +179,11 @@ def test_every_notice_has_its_own_label(spark):
     assert {"bsd", "isc", "mpl", "lgpl"} < set(names) and [got[i].labels for i in range(len(names))] == names
 
 
+def test_phrases_of_notices_are_no_quotations(spark):
+    rows = [(1, "At the desk you may obtain a copy of the map"), (2, "It is given free of charge to any person who asks")]
+    assert [(r.labels, r.score) for r in find_licences(frame(spark, rows)).collect()] == [("", 0.0)] * 2
+
+
 def test_quality(spark):
     rnd = random.Random(6)
     # Made-up good texts, and bad ones full of symbols.
