@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entlens.llm.chats import format_chats
+from entlens.llm.importance import draw_like_target
 from entlens.llm.licences import find_licences
 from entlens.llm.near_texts import near_text_groups
+from entlens.llm.neighbours import nearest_vectors
 from entlens.llm.packing import pack_texts
 from entlens.llm.quality import fit_quality_forest, rate_quality
 from entlens.llm.repeats import remove_repeats
@@ -81,3 +83,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, keys and tokens in every document."""
     docs = table(spark, folder, "documents")
     return find_secrets(docs, fit_secret_network(docs)).drop("masked_text")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of a tenth of the documents by likeness to the benchmark texts, with the weights of all."""
+    return draw_like_target(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.filter("vec_id % 50 = 0"))
