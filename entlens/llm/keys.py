@@ -27,13 +27,16 @@ _SCHEMA = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("owners", pa.
 
 
 def _dealt(parts: np.ndarray, partitions: int, keys: np.ndarray, owners: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One packed row per part; by owner inside, since equal owners side by side compress well."""
+    """One packed row per part; by owner inside, since equal owners side by side compress well.
+
+    ``places`` is empty where the keys themselves are the places.
+    """
     order = np.lexsort((owners, parts))
     cuts = np.searchsorted(parts[order], np.arange(partitions + 1))
     rows = []
     for part in np.flatnonzero(np.diff(cuts)):
         own = order[cuts[part] : cuts[part + 1]]
-        rows.append({"part": int(part), "keys": keys[own].tobytes() if len(keys) else b"", "owners": owners[own].tobytes(), "places": places[own].tobytes()})
+        rows.append({"part": int(part), "keys": keys[own].tobytes() if len(keys) else b"", "owners": owners[own].tobytes(), "places": places[own].tobytes() if len(places) else b""})
     return pa.RecordBatch.from_pylist(rows, schema=_SCHEMA)
 
 
@@ -44,7 +47,7 @@ def _unpacked(batches: Iterator[pa.RecordBatch], told: bool) -> tuple[np.ndarray
         for row in batch.to_pylist():
             if told != bool(row["keys"]):
                 for column, name in zip(columns, ("keys", "owners", "places"), strict=True):
-                    column.append(np.frombuffer(row[name], np.int64))
+                    column.append(np.frombuffer(row[name] or row["keys"], np.int64))
     return tuple(np.concatenate([np.zeros(0, np.int64), *c]) for c in columns)
 
 
@@ -63,9 +66,10 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
 def repeated_keys(rows: DataFrame, partitions: int) -> DataFrame:
     """Rows (id, places): the places whose keys occur at least twice in all rows.
 
-    ``rows`` has ``id long``, ``keys array<long>`` and ``places array<long>`` of
-    the same length, with keys that are hashes; a place is whatever tells the
-    caller which key it was.  Equal keys inside one row count as repeated too.
+    ``rows`` has ``id long``, ``keys array<long>`` and, where wanted, ``places
+    array<long>`` of the same length, with keys that are hashes; a place is
+    whatever tells the caller which key it was, and the key itself where there
+    are no places.  Equal keys inside one row count as repeated too.
     Each id with a repeated key comes back once.  Null arrays count as empty.
     """
 
@@ -73,7 +77,7 @@ def repeated_keys(rows: DataFrame, partitions: int) -> DataFrame:
         for batch in batches:
             ids, lists = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
             keys = lists.flatten().to_numpy(zero_copy_only=False)
-            places = batch.column(2).flatten().to_numpy(zero_copy_only=False)
+            places = batch.column(2).flatten().to_numpy(zero_copy_only=False) if placed else keys
             owners = np.repeat(ids, lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             order = np.argsort(keys)
             keys, owners, places = keys[order], owners[order], places[order]
@@ -83,7 +87,7 @@ def repeated_keys(rows: DataFrame, partitions: int) -> DataFrame:
             yield by_owner(owners[many], places[many])
             owners = np.where(once, _SETTLED, owners)
             left = ~many | once
-            yield _dealt(_parts(keys[left], partitions), partitions, keys[left], owners[left], places[left])
+            yield _dealt(_parts(keys[left], partitions), partitions, keys[left], owners[left], places[left] if placed else places[:0])
 
     def by_owner(owners: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
         return _dealt(_parts(mix(owners.astype(np.uint64)), partitions), partitions, owners[:0], owners, places)
@@ -111,6 +115,7 @@ def repeated_keys(rows: DataFrame, partitions: int) -> DataFrame:
         for at in range(0, len(start), 10_000):
             yield pa.RecordBatch.from_arrays([pa.array(owners[start[at : at + 10_000]]), lists.slice(at, 10_000)], ["id", "places"])
 
-    packed = rows.select("id", "keys", "places").mapInArrow(pack, _PACKED)
+    placed = "places" in rows.columns
+    packed = rows.select("id", "keys", *(["places"] if placed else [])).mapInArrow(pack, _PACKED)
     matched = packed.repartitionById(partitions, F.col("part")).mapInArrow(match, _PACKED)
     return matched.repartitionById(partitions, F.col("part")).mapInArrow(gather, "id long, places array<long>")

@@ -110,8 +110,7 @@ def _candidates(texts: DataFrame, chosen: DataFrame, size: int, partitions: int)
             for words in reader.groups(batch.column(1)):
                 hashes, owner = _text_sets(reader, words, size)
                 keys, owners, _ = zip(*_sketches(hashes, owner, np.bincount(owner, minlength=len(words))), strict=True)
-                lists = _by_text(keys, owners, len(words))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(words)), lists, lists], ["id", "keys", "places"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(words)), _by_text(keys, owners, len(words))], ["id", "keys"])
                 at += len(words)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +136,7 @@ def _candidates(texts: DataFrame, chosen: DataFrame, size: int, partitions: int)
                 enough = (np.maximum(bands[1], bands[3]) >= 0)
                 yield pa.RecordBatch.from_arrays([part.column(0), sets, *bands], ["id", "shingles", "keys", "spare", "keys_below", "spare_below"]).filter(pa.array(enough))
 
-    hashed = texts.join(chosen.select("id", F.lit(True).alias("chosen")), "id", "left").select("id", "text", "chosen").mapInArrow(blocks, "id long, keys array<long>, places array<long>")
+    hashed = texts.join(chosen.select("id", F.lit(True).alias("chosen")), "id", "left").select("id", "text", "chosen").mapInArrow(blocks, "id long, keys array<long>")
     shared = repeated_keys(hashed, partitions).withColumnRenamed("places", "shared")
     return texts.join(shared, "id", "left").select("id", "text", "shared").mapInArrow(kept, "id long, shingles array<long>, keys array<long>, spare long, keys_below array<long>, spare_below long")
 
@@ -167,10 +166,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
                 x, y = x.values.to_numpy(), y.values.to_numpy()
-                both = len(np.intersect1d(x, y, assume_unique=True)) if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)) else 0
+                both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    # Sets of too different size are not alike; only the other pairs are given their sets.
+    sizes = sets.select("id", F.size("shingles").alias("n"))
+    for x in "ab":
+        pairs = pairs.join(sizes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}")), x)
+    pairs = pairs.filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b")
     a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     return pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(alike, "a long, b long")
 
@@ -225,8 +229,9 @@ def near_text_groups(docs: DataFrame, size: int = 5, id_col: str = "doc_id", tex
     spark = docs.sparkSession
     checkpoint_root(spark)
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).repartition(partitions, "id")
-    prints = _set_prints(texts, size)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = rows.repartition(partitions, "id")
+    prints = _set_prints(rows, size)
     same = ["n", "print_a", "print_b"]
     member = prints.join(prints.filter("n > 0").groupBy(*same).agg(F.min("id").alias("class")), same, "left").select("id", "n", F.coalesce("class", "id").alias("class")).checkpoint()
     found = _candidates(texts, member.filter("id = class and n > 0"), size, partitions).checkpoint()
