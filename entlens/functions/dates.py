@@ -69,16 +69,22 @@ def epoch_seconds(c: Column | str) -> Column:
     return F.when(plain, whole.try_cast("bigint")).when(finite, via_double.cast("bigint"))
 
 
+def dated_seconds(c: Column | str, offset_seconds: int = 0) -> Column:
+    """Whole epoch seconds whose wall-clock time at an offset lies in the years 1 to 9999; others are null."""
+    s = epoch_seconds(c)
+    return F.when(s.between(-62135596800 - offset_seconds, 253402300799 - offset_seconds), s)
+
+
 def epoch_text(c: Column | str, offset_seconds: int = ZONE_OFFSET_SECONDS) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` wall-clock text of epoch seconds at a fixed offset.
 
-    Null outside the years 1 to 9999, which the text cannot show; epochs in
+    Null outside the years that :func:`dated_seconds` allows; epochs in
     milliseconds or microseconds fall there.
     """
-    s = epoch_seconds(c) + F.lit(offset_seconds)
+    s = dated_seconds(c, offset_seconds) + F.lit(offset_seconds)
     day = F.date_from_unix_date(F.floor(s / 86400).cast("int"))
     sod = F.pmod(s, F.lit(86400))
-    return F.when(s.between(-62135596800, 253402300799), F.format_string(
+    return F.when(s.isNotNull(), F.format_string(
         "%s %02d:%02d:%02d",
         F.date_format(day, "yyyy-MM-dd"),
         (sod / 3600).cast("int"),
@@ -102,8 +108,8 @@ def text_to_timestamp(c: Column | str, offset_seconds: int = ZONE_OFFSET_SECONDS
 
 
 def epoch_timestamp(c: Column | str) -> Column:
-    """Timestamp of the epoch second, fraction cut off."""
-    return F.timestamp_seconds(epoch_seconds(c))
+    """Timestamp of the epoch second, fraction cut off; null outside the years 1 to 9999."""
+    return F.timestamp_seconds(dated_seconds(c))
 
 
 def days_before(as_of: str | _dt.date, d: Column) -> Column:

@@ -198,3 +198,37 @@ def positions(df: DataFrame, key: str, order: Sequence[Column], out: str = "_pos
     return local.join(offsets, [key, "_piece"], "inner").withColumn(out, F.col("_off") + F.col("_local")).drop(
         "_piece", "_local", "_off"
     )
+
+
+def bundle_parts(records: DataFrame, size: int = 200) -> DataFrame:
+    """Company bundles in numbered parts of at most ``size`` records.
+
+    A company's records are ordered by collection, record id (nulls first) and
+    content, and cut at every ``size``-th position.  Positions are counted
+    across tasks, so no row and no task ever holds a whole large company.
+    """
+    rows = records.select("entId", "tbl", "mongoId", canonical_entries("fields").alias("_entries"))
+    order = [F.col("tbl").asc(), F.col("mongoId").asc_nulls_first(), F.col("_entries").asc()]
+    placed = positions(rows, "entId", order).withColumn("part", F.floor(F.col("_pos") / size))
+    record = F.struct("_pos", "tbl", "mongoId", "_entries")
+    parts = placed.groupBy("entId", "part").agg(F.count(F.lit(1)).alias("records"), F.array_sort(F.collect_list(record)).alias("_rows"))
+    as_map = lambda r: F.map_concat(F.create_map(F.lit("_id"), r["mongoId"]), F.map_from_entries(r["_entries"]))
+    of_table = lambda t: F.struct(t, F.transform(F.filter("_rows", lambda r: r["tbl"] == t), as_map))
+    tables = F.array_distinct(F.transform("_rows", lambda r: r["tbl"]))
+    return parts.select("entId", "part", "records", F.map_from_entries(F.transform(tables, of_table)).alias("bundle"))
+
+
+def merge_lists(rows: DataFrame, lists: Sequence[str], order: Sequence[Column], key: str = "entId") -> DataFrame:
+    """Per company, the elements of its rows' lists in ``order``, each once, at its first place.
+
+    Repeats are dropped before a company's elements are brought together, so
+    only what the result holds is collected.
+    """
+    out = rows.select(key).distinct()
+    placed = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)])
+    for name in lists:
+        each = rows.select(key, placed.alias("_row"), F.posexplode(name).alias("_at", "_e")).filter("_e is not null")
+        first = each.groupBy(key, "_e").agg(F.min(F.struct("_row", "_at")).alias("_first"))
+        merged = first.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_first", "_e"))).alias("_l")).select(key, F.transform("_l", lambda x: x["_e"]).alias(name))
+        out = out.join(merged, key, "left").withColumn(name, F.coalesce(name, F.array().cast(rows.schema[name].dataType)))
+    return out

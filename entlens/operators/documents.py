@@ -206,8 +206,8 @@ def contact_source_labels(contacts: DataFrame, rule_terms: DataFrame) -> DataFra
     return contacts.select(oid("_id").alias("mongoId"), "entId", source_labels(F.col("source"), classes).alias("labels"))
 
 
-def contact_channel_docs(contacts: DataFrame, rule_terms: DataFrame) -> DataFrame:
-    """Channel-specific source column and a numbered channel label.
+def contact_channel_docs(contacts: DataFrame, rule_terms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Channel-specific source column and a numbered channel label, plus the contact columns in ``keep``.
 
     The number is the row's 0-based position among all the company's
     contacts by ``(mongoId, content, type)`` (then the sighting list, so
@@ -233,6 +233,7 @@ def contact_channel_docs(contacts: DataFrame, rule_terms: DataFrame) -> DataFram
         t.cast("string").alias("type"),
         F.when(word.isNotNull(), F.concat(word, F.col("_pos").cast("string"))).alias("entName"),
         *[F.when(t == code, labels).alias(col) for code, col, _ in CHANNELS],
+        *keep,
     )
 
 

@@ -104,27 +104,32 @@ def _search_docs(spark: SparkSession, root: str) -> DataFrame:
     recs = materialize_clean_layer(spark, root, tables)
     contacts = P.typed_rows(spark, root, "ent_contacts")
     rules = _rules(spark, root)
-    parts = [X.renamed_child_docs(recs).select("index", F.col("mongoId").alias("id"), "entId", "doc")]
+    sites, jobs = P.typed_rows(spark, root, "ent_website"), P.typed_rows(spark, root, "ent_recruit")
+    latest = U.latest_records(recs)
 
     def as_doc(df: DataFrame, index: str) -> DataFrame:
-        body = [c for c in df.columns if c not in ("mongoId",)]
-        return df.select(F.lit(index).alias("index"), F.col("mongoId").alias("id"), "entId", F.to_json(F.struct(*body)).alias("doc"))
-
-    parts.append(as_doc(X.app_docs(recs), "ent_apps"))
-    parts.append(as_doc(X.bid_docs(recs, X.bid_categories(rules)), "ent_bids"))
-    parts.append(as_doc(X.court_notice_docs(recs), "ent_court_notice"))
-    parts.append(as_doc(X.contact_channel_docs(contacts, rules), "ent_contacts"))
-    parts.append(as_doc(X.recruit_docs(P.typed_rows(spark, root, "ent_recruit")), "ent_recruit"))
-    parts.append(as_doc(X.website_docs(P.typed_rows(spark, root, "ent_website")), "ent_website"))
+        body = [c for c in df.columns if c not in ("mongoId", "_changed")]
+        changed = F.col("_changed") if "_changed" in df.columns else F.lit(None).cast("double")
+        return df.select(F.lit(index).alias("index"), F.col("mongoId").alias("id"), "entId", F.to_json(F.struct(*body)).alias("doc"), changed.alias("changed"))
+
+    # A contact's number counts all rows of its company, so older versions go last.
+    timed = contacts.withColumn("_changed", F.coalesce("updatedAt", "createdAt"))
+    parts = [X.renamed_child_docs(latest).select("index", F.col("mongoId").alias("id"), "entId", "doc", F.lit(None).cast("double").alias("changed"))]
+    parts.append(as_doc(X.app_docs(latest), "ent_apps"))
+    parts.append(as_doc(X.bid_docs(latest, X.bid_categories(rules)), "ent_bids"))
+    parts.append(as_doc(X.court_notice_docs(latest), "ent_court_notice"))
+    parts.append(as_doc(X.contact_channel_docs(timed, rules, keep=["_changed"]), "ent_contacts"))
+    parts.append(as_doc(X.recruit_docs(U.latest_rows(jobs)), "ent_recruit"))
+    parts.append(as_doc(X.website_docs(U.latest_rows(sites)), "ent_website"))
     master = X.master_docs(P.build_profiles(spark, root, recs))
     parts.append(as_doc(master, "ent"))
-    return union_snapshots(parts)
+    return latest_docs(union_snapshots(parts))
 
 
 def full_search_export(spark: SparkSession, root: str) -> DataFrame:
     """Search documents of every index as ``(index, id, entId, doc)``, keyed
     by record id (the company id for the master)."""
-    return latest_docs(_search_docs(spark, root))
+    return _search_docs(spark, root)
 
 
 def coverage_count_job(spark: SparkSession, root: str) -> DataFrame:

@@ -46,9 +46,9 @@ def test_capital_is_rounded_once(spark):
 
 
 def test_latest_docs_choose_by_time_and_keep_docs_without_id(spark):
-    rows = [("i", "1", "e", '{"updatedAt":"2020-01-02"}'), ("i", "1", "e", '{"updatedAt":"2020-01-03"}'), ("i", None, "e", "{}"), ("i", None, "f", "{}"), ("i", None, "f", "{}")]
-    got = latest_docs(spark.createDataFrame(rows, "index string, id string, entId string, doc string")).collect()
-    assert len(got) == 3 and [r.doc for r in got if r.id == "1"] == ['{"updatedAt":"2020-01-03"}']
+    rows = [("i", "1", "e", "z", 2.0), ("i", "1", "e", "a", 3.0), ("i", None, "e", "{}", None), ("i", None, "f", "{}", 1.0), ("i", None, "f", "{}", 2.0)]
+    got = latest_docs(spark.createDataFrame(rows, "index string, id string, entId string, doc string, changed double")).collect()
+    assert len(got) == 3 and [r.doc for r in got if r.id == "1"] == ["a"]
 
 
 def test_promotions_reach_the_profile(spark, sf0001):
