@@ -440,7 +440,7 @@ NO_FLAGS = (
     "noAbnomalyOpt", "noAnnualReport", "noApp", "noBidding", "noBrand", "noCert", "noCr", "noMobile",
     "noTel", "noEmail", "noCourtNotice", "noJudicialPaper", "noEquityPledge", "noGoods", "noInvest",
     "noLicence", "noWeMedia", "noWechat", "noWeibo", "noNews", "noPatent", "noPunishment", "noIllegal",
-    "noSr", "noTrademark", "noDomain", "noOnlineService", "noHttps", "noICP", "noPrmt",
+    "noSr", "noTrademark", "noDomain", "noOnlineService", "noHttps", "noICP",
     "noFiscalAgent",
 )
 

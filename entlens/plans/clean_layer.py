@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entlens.operators.clean import (
@@ -78,6 +78,29 @@ def clean_layer(
     return clean_layer_from(raw_records(spark, root, tables, dts))
 
 
+# Groups of companies in a layer stored for recomputation.
+COMPANY_GROUPS = 256
+
+
+def _company_group() -> Column:
+    return F.pmod(F.xxhash64("entId"), F.lit(COMPANY_GROUPS)).cast("int")
+
+
+def store_by_company(records: DataFrame, path: str) -> None:
+    """Write clean records into folders by group of companies, sorted by collection inside."""
+    # A second key spreads a group that holds a very large company over several files.
+    rows = records.select(*CLEAN_COLUMNS, _company_group().alias("group"))
+    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartitionByRange(parts, "group", "tbl", F.xxhash64("mongoId")).sortWithinPartitions("group", "tbl")
+    rows.write.mode("overwrite").partitionBy("group").parquet(path)
+
+
+def read_companies(spark: SparkSession, path: str, companies: DataFrame) -> DataFrame:
+    """Stored records of some companies (entId); only the folders of their groups are read."""
+    groups = [r[0] for r in companies.select(_company_group()).distinct().collect()]
+    return spark.read.parquet(path).filter(F.col("group").isin(groups)).join(companies.select("entId"), "entId", "left_semi").select(*CLEAN_COLUMNS)
+
+
 def build_clean_layer(spark: SparkSession, root: str, out: str, quarantine: str) -> dict[str, str]:
     """Batch job: write the clean layer by ``tbl`` and ``dt``, and the
     quarantined lines and records with their reason.

@@ -35,6 +35,9 @@ MERGED_COLUMNS = (
     "regCaption", "regCapCurCN", "employeesMin", "employeesMax", "estDate", "domain", "createdAt", "updatedAt",
 )
 
+# Typed forms of text fields, for computing with profiles; search documents leave them out.
+HELPER_COLUMNS = ("regCaptionValue", "employeesMinValue", "employeesMaxValue")
+
 EPOCH_COLUMNS = ("createdAt", "updatedAt", "checkedAt")
 
 # Child collections of the clean layer that feed profile features.
@@ -47,17 +50,22 @@ CLEAN_FEATURE_TABLES = (
 )
 
 
-def typed_rows(spark: SparkSession, root: str, name: str, dts: Iterable[str] | None = None) -> DataFrame:
+def of_companies(df: DataFrame, companies: DataFrame | None) -> DataFrame:
+    """The rows of the given companies (entId), or all rows."""
+    return df if companies is None else df.join(companies.select("entId"), "entId", "left_semi")
+
+
+def typed_rows(spark: SparkSession, root: str, name: str, dts: Iterable[str] | None = None, companies: DataFrame | None = None) -> DataFrame:
     """Distinct rows of a typed table with a usable company key."""
-    return distinct_rows(valid_rows(read_table(spark, root, name, dts)))
+    return distinct_rows(of_companies(valid_rows(read_table(spark, root, name, dts)), companies))
 
 
-def merged_master(spark: SparkSession, root: str, dts: Iterable[str] | None = None, fields=MASTER_FIELDS) -> DataFrame:
+def merged_master(spark: SparkSession, root: str, dts: Iterable[str] | None = None, fields=MASTER_FIELDS, companies: DataFrame | None = None) -> DataFrame:
     """One row per company, each field from the
     latest version where it is present; times as timestamps."""
     # Exact repeats cannot change a per-field maximum, so no distinct
     # (and no extra shuffle) is needed before the merge.
-    rows = valid_rows(read_table(spark, root, "ent", dts))
+    rows = of_companies(valid_rows(read_table(spark, root, "ent", dts)), companies)
     merged = merge_versions(rows, list(fields))
     for c in EPOCH_COLUMNS:
         if c in fields:
@@ -86,13 +94,10 @@ def with_products(spark: SparkSession, root: str, merged: DataFrame) -> DataFram
     return classify.fill_products(merged, sites)
 
 
-def feature_frames(spark: SparkSession, root: str, records: DataFrame | None = None, as_of: str = AS_OF) -> list[DataFrame]:
+def feature_frames(spark: SparkSession, root: str, records: DataFrame | None = None, as_of: str = AS_OF, companies: DataFrame | None = None) -> list[DataFrame]:
     """Every live per-company feature frame of the profile."""
     recs = records if records is not None else materialize_clean_layer(spark, root, CLEAN_FEATURE_TABLES)
-    contacts = typed_rows(spark, root, "ent_contacts")
-    recruit = typed_rows(spark, root, "ent_recruit")
-    sites = typed_rows(spark, root, "ent_website")
-    certs = typed_rows(spark, root, "ent_cert")
+    contacts, recruit, sites, certs = (typed_rows(spark, root, t, companies=companies) for t in ("ent_contacts", "ent_recruit", "ent_website", "ent_cert"))
     return [
         A.presence_flags(recs),
         A.simple_counts(recs),
@@ -114,6 +119,32 @@ def feature_frames(spark: SparkSession, root: str, records: DataFrame | None = N
     ]
 
 
+# Child collections that the search tags need, besides certificates and web sites.
+TAG_TABLES = ("ent_a_taxpayer", "ent_abnormal_opt", "ent_funding_event", "ent_growingup", "ent_listed", "ent_top500")
+
+
+def tag_frames(records: DataFrame, certs: DataFrame) -> list[DataFrame]:
+    """The feature frames that the search tags need."""
+    return [
+        A.presence_flags(records).select("entId", "isTaxARate", "isStock", "isTop500"),
+        A.abnormal_features(records).select("entId", "isAbnormally"),
+        A.funding_round(records).select("entId", "stag"),
+        A.growth_flags(records),
+        A.cert_features(certs).select("entId", "certType"),
+    ]
+
+
+def tags(spark: SparkSession, root: str, records: DataFrame | None = None, dts: Iterable[str] | None = None, companies: DataFrame | None = None) -> DataFrame:
+    """Search tags (entId, systemTags) of all or some companies, from all or some export folders.
+
+    ``records`` are the clean records of TAG_TABLES, already narrowed to the
+    same companies and folders.
+    """
+    records = materialize_clean_layer(spark, root, TAG_TABLES) if records is None else records
+    frames = tag_frames(records, typed_rows(spark, root, "ent_cert", dts, companies))
+    return build_profiles(spark, root, frames=frames, dts=dts, companies=companies).select("entId", "systemTags")
+
+
 def flag_features(spark: SparkSession, root: str, records: DataFrame | None = None) -> DataFrame:
     """The flags the similarity score compares, with their defaults."""
     recs = records if records is not None else clean_layer(
@@ -159,19 +190,30 @@ def system_tags(p: DataFrame) -> Column:
     return F.when(F.size(allparts) > 0, F.array_join(allparts, ","))
 
 
-def build_profiles(spark: SparkSession, root: str, records: DataFrame | None = None, as_of: str = AS_OF) -> DataFrame:
+def build_profiles(
+    spark: SparkSession,
+    root: str,
+    records: DataFrame | None = None,
+    as_of: str = AS_OF,
+    frames: list[DataFrame] | None = None,
+    dts: Iterable[str] | None = None,
+    companies: DataFrame | None = None,
+) -> DataFrame:
     """The full profile: merged master fields, industry, state, type,
     products, typed numbers, every live feature with defaults, and tags.
 
     Features are combined by one union and aggregate (no join chain), then
     joined once to the master; the master side keeps its ``entId``
     partitioning from the merge, so the join shuffles only the features.
+
+    ``companies`` narrows every input before anything is merged or counted,
+    ``dts`` the master and the web sites; ``frames`` replaces the features.
     """
-    merged = merged_master(spark, root)
+    merged = merged_master(spark, root, dts, companies=companies)
     prof = classified(spark, root, merged)
-    prof = classify.fill_products(prof, read_table(spark, root, "ent_website"))
+    prof = classify.fill_products(prof, of_companies(read_table(spark, root, "ent_website", dts), companies))
     prof = classify.classify_org_type(prof, read_table(spark, root, "rule_terms"))
-    feats = A.combine_features(feature_frames(spark, root, records, as_of))
+    feats = A.combine_features(frames or feature_frames(spark, root, records, as_of, companies))
     prof = prof.join(feats, "entId", "left")
     prof = A.apply_defaults(prof)
     site_domain = F.col("_site_domain") if "_site_domain" in prof.columns else F.lit(None).cast("string")

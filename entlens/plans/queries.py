@@ -51,7 +51,7 @@ from entlens.operators.consolidate import (
 )
 from entlens.operators.rules import load_rules
 from entlens.plans import profile as P
-from entlens.plans.clean_layer import clean_layer, materialize_clean_layer, raw_records
+from entlens.plans.clean_layer import clean_layer, materialize_clean_layer, raw_records, read_companies, store_by_company
 from entlens.session import checkpoint_root, scratch_path
 from entlens.sources.io import latest_docs
 from entlens.sources import io as S
@@ -121,7 +121,7 @@ def _search_docs(spark: SparkSession, root: str) -> DataFrame:
     parts.append(as_doc(X.contact_channel_docs(timed, rules, keep=["_changed"]), "ent_contacts"))
     parts.append(as_doc(X.recruit_docs(U.latest_rows(jobs)), "ent_recruit"))
     parts.append(as_doc(X.website_docs(U.latest_rows(sites)), "ent_website"))
-    master = X.master_docs(P.build_profiles(spark, root, recs))
+    master = X.master_docs(P.build_profiles(spark, root, recs).drop(*P.HELPER_COLUMNS))
     parts.append(as_doc(master, "ent"))
     return latest_docs(union_snapshots(parts))
 
@@ -693,7 +693,7 @@ def profile_defaults(spark: SparkSession, root: str) -> DataFrame:
 
 def system_tags(spark: SparkSession, root: str) -> DataFrame:
     """Ordered search tags of every company."""
-    return P.build_profiles(spark, root).select("entId", "systemTags")
+    return P.tags(spark, root)
 
 
 def profile_stats_view(spark: SparkSession, root: str) -> DataFrame:
@@ -709,7 +709,7 @@ def profile_stats_view(spark: SparkSession, root: str) -> DataFrame:
 
 def master_search_docs(spark: SparkSession, root: str) -> DataFrame:
     """One search document per company from its profile."""
-    return X.master_docs(P.build_profiles(spark, root))
+    return X.master_docs(P.build_profiles(spark, root).drop(*P.HELPER_COLUMNS))
 
 
 def app_search_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -785,6 +785,12 @@ def company_pair_scores(spark: SparkSession, root: str) -> DataFrame:
     return R.score_pairs(_similarity_companies(spark, root))
 
 
+def exact_pair_candidates(spark: SparkSession, root: str, threshold: float = R.DEFAULT_THRESHOLD) -> DataFrame:
+    """Pairs of an industry whose scopes are alike enough to pass the similarity threshold."""
+    checkpoint_root(spark)
+    return R.scope_pairs(_block_companies(spark, root).select("entId", "block", "opScope").checkpoint(), threshold)
+
+
 def blocked_similar_companies(spark: SparkSession, root: str, target: int = R.DEFAULT_BLOCK_TARGET,
                               threshold: float = R.DEFAULT_THRESHOLD, k: int = R.DEFAULT_TOP_K) -> DataFrame:
     """Neighbour lists scored only within salted sub-blocks."""
@@ -854,8 +860,7 @@ def accumulate_stats(spark: SparkSession, root: str) -> DataFrame:
 def update_tags(spark: SparkSession, root: str) -> DataFrame:
     """System tags written back onto the master companies."""
     master = _merged(spark, root).select("entId")
-    tags = P.build_profiles(spark, root).select("entId", "systemTags")
-    return U.update_tags(master, tags)
+    return U.update_tags(master, P.tags(spark, root))
 
 
 def update_where(spark: SparkSession, root: str) -> DataFrame:
@@ -889,12 +894,20 @@ def maintain_features(spark: SparkSession, root: str) -> DataFrame:
     return out.select("entId", *SIMPLE_COUNTERS, *SIMPLE_FLAGS)
 
 
+def touched_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Companies with a record in the delta folders, of which only the keys are kept."""
+    keys = filter_valid_key(raw_records(spark, root, dts=DELTA_DTS)).select(F.col("fields").getItem("entId").alias("entId"))
+    checkpoint_root(spark)
+    return keys.distinct().checkpoint()
+
+
 def recompute_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Profiles of the companies the deltas touch, rebuilt from all their
-    records; the rest keep their full-export profile."""
-    delta_keys = raw_records(spark, root, dts=DELTA_DTS).select(F.col("fields").getItem("entId").alias("entId")).distinct()
-    full = P.build_profiles(spark, root)
-    return full.join(delta_keys, "entId", "left_semi")
+    """Profiles of the companies that the deltas touch, rebuilt from all their
+    records, which are read from a layer stored by company."""
+    path = scratch_path(spark, "layer-by-company")
+    store_by_company(clean_layer(spark, root, P.CLEAN_FEATURE_TABLES), path)
+    companies = touched_companies(spark, root)
+    return P.build_profiles(spark, root, read_companies(spark, path, companies).checkpoint(), companies=companies)
 
 
 def daily_change_summary(spark: SparkSession, root: str) -> DataFrame:

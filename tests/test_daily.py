@@ -88,6 +88,37 @@ def test_facts_can_be_taken_back(spark, sf0001):
     assert show(left) == show(rest) != show(everything)
 
 
+def test_recomputed_profiles_equal_a_full_build(spark, sf0001):
+    some = Q.recompute_profiles(spark, sf0001)
+    got, touched = some.collect(), {r.entId for r in Q.touched_companies(spark, sf0001).collect()}
+    want = [r for r in Q.full_profile_build(spark, sf0001).select(some.columns).collect() if r.entId in touched]
+    show = lambda rows: sorted((norm(tuple(r)) for r in rows), key=repr)
+    assert 0 < len(got) and show(got) == show(want)
+
+
+def test_a_run_reads_the_folders_of_its_companies_only(spark, tmp_path):
+    from entlens.plans.clean_layer import read_companies, store_by_company
+
+    rows = records(spark, [("ent_a", OLD, f"c{i}", str(i), {"x": "1"}) for i in range(500)])
+    store_by_company(rows, str(tmp_path / "layer"))
+    got = read_companies(spark, str(tmp_path / "layer"), spark.createDataFrame([("c7",), ("c9",), ("none",)], "entId string"))
+    assert sorted(r.entId for r in got.select("entId", F.input_file_name().alias("f")).collect()) == ["c7", "c9"]
+    assert "PartitionFilters: []" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_changed_tags_turn_the_old_ones_into_the_new(spark, request, folder):
+    from entlens.plans import profile as P
+    from entlens.plans.clean_layer import clean_layer
+
+    root = request.getfixturevalue(folder)
+    old = P.tags(spark, root, clean_layer(spark, root, P.TAG_TABLES, [P.FULL_DT]), [P.FULL_DT])
+    old, new = ({r.entId: r.systemTags for r in df.collect()} for df in (old, Q.system_tags(spark, root)))
+    changes = D.tag_changes_job(spark, root).collect()
+    assert changes and all(r.oldTags == old.get(r.entId) and r.oldTags != r.newTags and r.isNew == (r.entId not in old) for r in changes)
+    assert old | {r.entId: r.newTags for r in changes} == new | {e: t for e, t in old.items() if e not in new}
+
+
 def test_parts_hold_the_whole_bundle(spark, odd):
     whole = {r.entId: r.bundle for r in Q.company_bundles(spark, odd).collect()}
     parts = defaultdict(list)
