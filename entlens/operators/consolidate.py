@@ -200,6 +200,24 @@ def positions(df: DataFrame, key: str, order: Sequence[Column], out: str = "_pos
     )
 
 
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, out: str) -> DataFrame:
+    """Each row with the ``value`` of the row before it in its group, without putting a whole group in one task.
+
+    Rows are cut into ranges as in :func:`positions`; the first row that a
+    group has in a range looks the value up among the last ones of earlier
+    ranges.
+    """
+    checkpoint_root(df.sparkSession)
+    n = df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_piece", F.spark_partition_id()).checkpoint()
+    piece = Window.partitionBy(*keys, "_piece").orderBy(*order)
+    local = ranged.withColumn("_at", F.row_number().over(piece)).withColumn(out, F.lag(value).over(piece))
+    last = local.groupBy(*keys, "_piece").agg(F.max_by(value, "_at").alias("_last"))
+    earlier = last.withColumn("_before", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_piece"))).drop("_last")
+    joined = local.join(earlier, [*keys, "_piece"])
+    return joined.withColumn(out, F.when(F.col("_at") == 1, F.col("_before")).otherwise(F.col(out))).drop("_piece", "_at", "_before")
+
+
 def bundle_parts(records: DataFrame, size: int = 200) -> DataFrame:
     """Company bundles in numbered parts of at most ``size`` records.
 
