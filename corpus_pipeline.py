@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage reads what the one before has written.  All but the last return the
-columns of ``documents``, with the texts as the stage leaves them.
+columns of ``documents``, with the texts as the stage leaves them; further
+columns stay as they are, whatever their names.  Ids must be unique, and rows
+without one are left out by the first stage.  A null text counts as empty.  An
+empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -18,10 +21,10 @@ from entlens.llm.secrets import find_secrets, fit_secret_network
 from entlens.session import scratch_path
 
 
-def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The documents with the texts (doc_id, new_text) in place of their own."""
-    renewed = docs.drop("text", "n_chars").join(texts.select("doc_id", "new_text"), "doc_id")
-    return renewed.select(*(F.col("new_text").alias(c) if c == "text" else F.length("new_text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns))
+def _with_text(docs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
+    """The documents with the texts in a column of another table in place of their own."""
+    renewed = docs.drop("text", "n_chars").join(texts.select("doc_id", F.col(column).alias("text")), "doc_id")
+    return renewed.select(*(F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,12 +41,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of 35 words or more that occur elsewhere."""
-    return _with_text(docs, remove_repeats(docs).withColumnRenamed("kept_text", "new_text"))
+    return _with_text(docs, remove_repeats(docs), "kept_text")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a mask in place of passwords, keys and tokens."""
-    return _with_text(docs, find_secrets(docs, fit_secret_network(docs)).withColumnRenamed("masked_text", "new_text"))
+    return _with_text(docs, find_secrets(docs, fit_secret_network(docs)), "masked_text")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
