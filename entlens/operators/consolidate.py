@@ -81,11 +81,6 @@ def require_children(records: DataFrame, master: str = MASTER, masters: DataFram
     return keys.join(child, "entId", "inner")
 
 
-def attach_features(master: DataFrame, features: Iterable[DataFrame], key: str = "entId") -> DataFrame:
-    """Left-join per-company aggregates onto the master rows."""
-    return reduce(lambda acc, f: acc.join(f, key, "left"), features, master)
-
-
 def lookup(stored: DataFrame, probes: DataFrame, keys: Sequence[str], pick: Sequence[Column]) -> DataFrame:
     """For each probe, one stored row that matches all key fields.
 

@@ -29,14 +29,3 @@ def read_table(spark: SparkSession, root: str, name: str, dts: Iterable[str] | N
     if dts is not None:
         df = df.filter(F.col("dt").isin([_dt.date.fromisoformat(str(d)) for d in dts]))
     return df
-
-
-class Tables:
-    """Lazy access to the tables of one export folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __call__(self, name: str, dts: Iterable[str] | None = None) -> DataFrame:
-        return read_table(self.spark, self.root, name, dts)
