@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from entlens.functions.cosine import cjk_alphabet, char_counts
 from entlens.functions.text import is_present, oid, order_key, strip_ws
+from entlens.operators.closest import closest_texts
 from entlens.operators.rules import OTHER_ORG_TYPE, STATUS_PREFIXES, load_rules
 
 # Largest lookup table that is broadcast to every task.  The taxonomy is a
@@ -220,14 +221,17 @@ def nearest_category(df: DataFrame, tax: DataFrame, col: str = "opScope", alphab
     """The node whose name has the highest character cosine with the text
     (above 0; ties to the smallest ``ord``).
 
-    The node vectors form one small matrix (checked against
-    ``MAX_BROADCAST_ROWS``) that ships with the task; each Arrow batch of
-    companies becomes a count matrix and one matrix product scores it
-    against every node, so no company-by-node rows are ever materialised.
+    The node vectors of a usual tree form one small matrix that ships with
+    the task; each Arrow batch of companies becomes a count matrix and one
+    matrix product scores it against every node, so no company-by-node rows
+    are ever materialised.  Above ``MAX_BROADCAST_ROWS`` nodes, companies and
+    nodes meet by their rare characters instead, with the same result.
     """
     n = tax.limit(MAX_BROADCAST_ROWS + 1).count()
     if n > MAX_BROADCAST_ROWS:
-        raise ValueError("taxonomy too large to score by matrix product")
+        found = closest_texts(df, tax, col, "name", F.struct("ord", "id", "name")).withColumnRenamed(col, "_text")
+        joined = df.join(found, F.col(col).eqNullSafe(F.col("_text")), "left")
+        return joined.select(*df.columns, F.col("target.id").alias("node_id"), F.col("target.name").alias("category"), F.col("similarity").alias("cosine"))
     nodes = sorted(tax.select("id", "name", "ord").collect(), key=lambda r: (r["ord"], r["id"]))
     alpha = alphabet or cjk_alphabet()
     node_counts = [char_counts(r["name"], alpha) for r in nodes]
