@@ -74,12 +74,27 @@ def build_trie(pieces: list[tuple[int, str, float]], byte_ids: np.ndarray) -> Pi
     return PieceTrie(base[:used].copy(), check[:used].copy(), piece[:used].copy(), score, byte_ids, float(score.min()) - 10)
 
 
+def log_scores(scores: np.ndarray) -> np.ndarray:
+    """Scores as logarithms of frequencies.
+
+    The scores of a pair-merging model are whole numbers that only tell the
+    order of merging, most frequent pieces first.  By Zipf's law the frequency
+    of a piece is inverse to its place.  Other scores are logarithms already.
+    """
+    if (scores % 1).any():
+        return scores
+    places = np.empty(len(scores))
+    places[np.argsort(-scores, kind="stable")] = np.arange(1, len(scores) + 1)
+    return -np.log(places * (1 / places).sum())
+
+
 def load_trie(model: bytes) -> PieceTrie:
-    """The pieces and scores of a SentencePiece file with byte fallback."""
+    """The pieces and log scores of a SentencePiece file with byte fallback."""
     sp = sentencepiece.SentencePieceProcessor(model_proto=model)
     plain = [i for i in range(sp.get_piece_size()) if not (sp.is_unknown(i) or sp.is_control(i) or sp.is_byte(i) or sp.is_unused(i))]
     byte_ids = np.array([sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
-    return build_trie([(i, sp.id_to_piece(i), sp.get_score(i)) for i in plain], byte_ids)
+    scores = log_scores(np.array([sp.get_score(i) for i in plain]))
+    return build_trie([(i, sp.id_to_piece(i), s) for i, s in zip(plain, scores.tolist(), strict=True)], byte_ids)
 
 
 def segment(trie: PieceTrie, words: list[str]) -> list[np.ndarray]:

@@ -9,7 +9,6 @@ is copied to those cells, and every cell is then joined alone.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,9 @@ from pyspark.sql import functions as F
 from entlens.llm.components import connected_components
 from entlens.session import checkpoint_root
 
+#: A cell is divided into about so many at a time.
+BRANCHES = 64
+
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Unit vectors from equally long lists."""
@@ -38,6 +40,40 @@ def _lowest(match: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[n
         rows, columns = new_rows, new_columns
 
 
+def _divided(dealt: DataFrame, reach: float, cell_size: int) -> DataFrame:
+    """Cells of more than ``cell_size`` rows divided among pivots from their midst; the others as they are.
+
+    A row is at home in the new cell of its nearest pivot, and visits those in
+    which a partner within ``reach`` can be at home.
+    """
+    cell = ["space", "cell"]
+    large = dealt.groupBy(*cell).agg(F.count("*").alias("n")).filter(F.col("n") > cell_size).withColumn("tiles", F.ceil(F.col("n") / cell_size).cast("int"))
+    sized = dealt.join(large, cell, "left")
+    rest = sized.filter("tiles is not null")
+    parts = F.least("tiles", F.lit(BRANCHES))
+    some = rest.filter("home").filter(F.pmod(F.xxhash64("id", "cell"), F.col("n")) < parts).select(*cell, "tiles", "id", "vector")
+    one = rest.filter("home").groupBy(*cell, "tiles").agg(F.min(F.struct("id", "vector")).alias("first")).select(*cell, "tiles", "first.*")
+    pivots = some.union(one).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    pivots = pivots.toDF("in_space", "in_cell", "tiles", "pivot_id", "pivot", "in_tile")
+    rows = rest.withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")).select(*dealt.columns, "tile")
+
+    def divided(members: pa.Table, pivots: pa.Table) -> pa.Table:
+        if not len(members) or not len(pivots):
+            return members.slice(0, 0).drop_columns("tile")
+        pivots = pivots.sort_by("pivot_id")
+        far = np.sqrt(np.maximum(2 - 2 * _matrix(members["vector"]) @ _matrix(pivots["pivot"]).T, 0))
+        nearest = far.argmin(axis=1)
+        who, where = np.nonzero(far - far.min(axis=1)[:, None] <= 2 * reach)
+        out = members.take(pa.array(who)).drop_columns("tile")
+        home = out["home"].to_numpy() & (nearest[who] == where)
+        path = members["cell"][0].as_py()
+        out = out.set_column(1, "cell", pa.array([f"{path}/{c}" for c in where.tolist()], pa.string()))
+        return out.set_column(2, "home", pa.array(home))
+
+    split = rows.groupBy(*cell, "tile").cogroup(pivots.groupBy("in_space", "in_cell", "in_tile")).applyInArrow(divided, dealt.schema)
+    return sized.filter("tiles is null").select(*dealt.columns).union(split)
+
+
 def near_vectors(vectors: DataFrame, cosine: float = 0.98, cell_size: int = 4000, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """Links between vectors of one label whose cosine is at least ``cosine``, and their groups.
 
@@ -47,9 +83,12 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, cell_size: int = 4000
     that hold null or non-finite values, and rows without a label, link with
     nothing; so do vectors of different length.  Ids must be unique.
 
-    Equal vectors are one member with a count.  Each label gets a pivot for
-    every ``cell_size`` members, and a cell is joined in tiles of at most that
-    many, so neither a large label nor a dense cell meets in one task.
+    Other columns are ignored.
+
+    Equal vectors are one member with a count.  Labels with more than
+    ``cell_size`` members are divided level by level, and a cell is joined in
+    tiles of about that many, so neither a large label nor a dense cell meets
+    in one task.  Pivots travel only to the members that they divide.
     """
     checkpoint_root(vectors.sparkSession)
     reach = math.sqrt(2 - 2 * cosine) + 1e-9
@@ -58,36 +97,15 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, cell_size: int = 4000
     usable = rows.filter(F.col("label").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
     members = usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).select("id", F.struct("label", F.size("vector").alias("size")).alias("space"), "vector", "copies").checkpoint()
 
-    # One pivot for every cell_size members, those whose id has the smallest hash.
-    sizes = members.groupBy("space").agg(F.ceil(F.count("*") / cell_size).alias("pivots"))
-    share = members.join(F.broadcast(sizes), "space").filter(F.pmod(F.xxhash64("id"), F.lit(cell_size)) == 0)
-    some = members.groupBy("space").agg(F.min_by("vector", F.xxhash64("id")).alias("vector"))
-    pivots: dict = {}
-    for row in share.select("space", "vector").union(some).distinct().toLocalIterator():
-        pivots.setdefault(tuple(row[0]), []).append(row[1])
-    pivots = {k: _unit(np.array(sorted(v))) for k, v in pivots.items()}
-
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spaces, out = batch.column(1).to_pylist(), []
-            groups: dict = {}
-            for i, s in enumerate(spaces):
-                groups.setdefault((s["label"], s["size"]), []).append(i)
-            for space, at in groups.items():
-                p = pivots[space]
-                x = _matrix(batch.column(2).take(pa.array(at)))
-                far = np.sqrt(np.maximum(2 - 2 * x @ p.T, 0))
-                home = far.argmin(axis=1)
-                near = far - far[np.arange(len(at)), home][:, None] <= 2 * reach
-                who, cell = np.nonzero(near)
-                out += [(at[w], int(c), bool(home[w] == c)) for w, c in zip(who.tolist(), cell.tolist(), strict=True)]
-            take = batch.take(pa.array([o[0] for o in out], pa.int64()))
-            yield pa.RecordBatch.from_arrays([*take.columns, pa.array([o[1] for o in out], pa.int32()), pa.array([o[2] for o in out], pa.bool_())], [*batch.schema.names, "cell", "home"])
-
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in members.schema)
-    dealt = members.mapInArrow(placed, f"{columns}, cell int, home boolean")
-    tiles = dealt.groupBy("space", "cell").agg(F.ceil(F.count("*") / cell_size).cast("int").alias("tiles"))
-    tiled = dealt.join(F.broadcast(tiles), ["space", "cell"]).withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
+    dealt = members.select("space", F.lit("").alias("cell"), F.lit(True).alias("home"), "id", "copies", "vector")
+    largest = members.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+    while largest > cell_size:
+        dealt = _divided(dealt, reach, cell_size).checkpoint()
+        largest /= BRANCHES
+
+    # A vector alone in its cell has no partner.
+    tiles = dealt.groupBy("space", "cell").agg(F.count("*").alias("n")).filter("n > 1").select("space", "cell", F.ceil(F.col("n") / cell_size).cast("int").alias("tiles"))
+    tiled = dealt.join(tiles, ["space", "cell"]).withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     homes = tiled.filter("home").withColumn("other", every).select("space", "cell", F.col("tile").alias("row"), F.col("other").alias("col"), F.lit(True).alias("home"), "id", "copies", "vector")
     visits = tiled.withColumn("other", every).select("space", "cell", F.col("other").alias("row"), F.col("tile").alias("col"), F.lit(False).alias("home"), "id", "copies", "vector")
@@ -111,6 +129,3 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, cell_size: int = 4000
     out = rows.select("id").join(known, "id", "left").select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
     return out.withColumn("kept", F.col("id") == F.col("component_id")).withColumnRenamed("id", id_col)
 
-
-def _unit(m: np.ndarray) -> np.ndarray:
-    return m / np.linalg.norm(m, axis=1)[:, None]

@@ -21,7 +21,7 @@ from entlens.llm.near_texts import near_text_groups
 from entlens.llm.packing import pack_texts
 from entlens.llm.repeats import COVERS, remove_repeats
 from entlens.llm.tokens import count_tokens
-from entlens.llm.unigram import PieceCodec, build_trie, segment
+from entlens.llm.unigram import SPACE as MARKER, PieceCodec, build_trie, segment
 from entlens.llm.vectors import near_vectors
 
 SPACE = r"[\x20\x09-\x0d]+"
@@ -144,6 +144,39 @@ def test_pieces_decode_to_the_text():
     assert [codec.decode(i) for i in codec.encode(texts)] == texts
 
 
+def test_whole_texts_get_the_best_pieces(spark, sf0001):
+    with open(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model", "rb") as f:
+        codec = PieceCodec(f.read())
+    pieces = {codec.text[i].decode(errors="replace").replace(" ", MARKER): i for i in np.unique(codec.trie.piece[codec.trie.piece >= 0])}
+    for word in ("the", "people", "because", "water"):
+        assert len(codec.encode([word])[0]) == 4
+    texts = [r.text[:400] for r in spark.read.parquet(f"{sf0001}/documents.parquet").filter("length(text) > 50").orderBy("doc_id").limit(60).collect()]
+    for text, ids in zip(texts, codec.encode(texts), strict=True):
+        marked = MARKER + text.replace(" ", MARKER)
+        best = [0.0]
+        for end in range(1, len(marked) + 1):
+            known = [best[at] + codec.trie.score[pieces[marked[at:end]]] for at in range(max(0, end - 40), end) if marked[at:end] in pieces]
+            single = [] if marked[end - 1] in pieces else [best[-1] + codec.trie.unknown]
+            best.append(max(known + single))
+        numbers, bytes_ = np.frombuffer(ids, "<u4"), set(codec.trie.byte_ids.tolist())
+        unknown = sum(c not in pieces for c in marked)
+        assert sum(codec.trie.score[i] for i in numbers if i not in bytes_) + unknown * codec.trie.unknown == pytest.approx(best[-1])
+
+
+def test_vectors_of_many_labels_and_levels(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    monkeypatch.setattr("entlens.llm.vectors.BRANCHES", 3)
+    x = rng.normal(size=(700, 6))
+    x[350:] = x[:350] + rng.normal(size=(350, 6)) * 0.12
+    labels = [0] * 600 + list(range(1, 101))
+    rows = [(i, v.tolist(), c, "other") for i, (v, c) in enumerate(zip(x, labels, strict=True))]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, space string"), cell_size=25).collect()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.98) & np.equal.outer(labels, labels)
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate((near.sum(axis=1) - 1).tolist()))
+    assert near.sum() > 900
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(5)
     first = rng.normal(size=(12, 8))
