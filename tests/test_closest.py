@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from entlens.functions.cosine import char_counts
+from entlens.functions.cosine import char_array, char_counts, cjk_alphabet
 from entlens.operators import classify
 from entlens.operators.closest import closest_texts, match_customers
 
@@ -57,3 +57,16 @@ def test_large_category_trees_give_the_same_category(spark, sf0001, monkeypatch)
     monkeypatch.setattr(classify, "MAX_BROADCAST_ROWS", 10)
     large = {r.entId: (r.node_id, r.category) for r in classify.nearest_category(companies, tax).collect()}
     assert large == small
+
+
+def test_keys_of_texts_are_never_broadcast(spark):
+    names = spark.sql("select * from values ('北京丰通塑料'), ('上海云嘉水果') as t(name)")  # its size is known to be small
+    found = closest_texts(names, names.select("name", F.col("name").alias("id")), "name", "id", F.struct("id"))
+    joins = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join [key#" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+
+
+def test_counted_characters_are_those_of_the_alphabet(spark):
+    texts = ["北京a丰通 1塑料", "丂丄龥龟𠀀", "", "abc", None, "".join(map(chr, range(0x4DF0, 0x9FB0)))]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", char_array(F.col("text")).alias("chars")).collect()
+    assert [r.chars for r in rows] == [None if t is None else [c for c in t if c in cjk_alphabet()] for t in texts]
