@@ -16,6 +16,7 @@ from entlens.operators.clean import (
     parse_tagged,
 )
 from entlens.operators.consolidate import dedup_records
+from entlens.plans.clean_layer import clean_layer_from
 
 D = dt.date(2020, 11, 21)
 
@@ -127,3 +128,21 @@ def test_dedup_keeps_changed_copies_and_the_earliest_folder(spark):
 def test_clean_fields_runs_blank_epoch_and_date_steps_in_order(spark):
     df = records(spark, [("t", {"createdAt": " ", "pubDate": "2019-01-01", "title": ""})])
     assert clean_fields(df).first()["fields"] == {"pubDate": "2019-01-01"}
+
+
+def test_cleaning_in_one_pass_equals_the_single_steps(spark):
+    values = ["", "　", "x", "1549275834.9", "1e3", "-62135596801", "99999999999999999999", "2019-02-30", "2019-02-28 10:00", "1799-12-31", "1800-01-01"]
+    keys = ["createdAt", "updatedAt", "pubDate", "valFrom", "opFrom", "name"]
+    df = records(spark, [("t", {k: v for k in keys}) for v in values])
+    steps = normalize_dates(normalize_epochs(drop_blank_fields(df)))
+    assert [r["fields"] for r in clean_fields(df).collect()] == [r["fields"] for r in steps.collect()]
+
+
+def test_a_filter_on_the_company_does_not_repeat_the_cleaning(spark):
+    def passes(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("transform_values(")
+
+    df = records(spark, [("t", {"entId": "c1", "name": "x"})])
+    layer = clean_layer_from(df)
+    assert passes(layer.filter("entId > 'a'")) == passes(layer) == 1
+    assert layer.filter("entId > 'a'").first()["fields"] == {"name": "x"}
