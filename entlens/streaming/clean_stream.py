@@ -72,7 +72,7 @@ def start_clean_layer_stream(
     """
     raw = streaming_records(spark, typed_dirs, lines_dir, files_per_trigger)
     accepted = raw.filter(F.col("reason").isNull()).select("tbl", "dt", "fields")
-    clean = record_digest(to_clean_records(clean_fields(accepted)))
+    clean = record_digest(clean_fields(to_clean_records(accepted)))
     unique = clean.dropDuplicates(["tbl", "_rid"]).select(*CLEAN_COLUMNS)
     rejects = raw.filter(F.col("reason").isNotNull()).select(
         "tbl", "dt", "reason", F.coalesce(F.col("line"), F.to_json("fields")).alias("content")
@@ -88,9 +88,13 @@ def start_clean_layer_stream(
 
 
 def run_clean_layer_stream(spark: SparkSession, typed_dirs: Mapping[str, str], lines_dir: str | None, out: str,
-                           quarantine: str, checkpoint: str) -> None:
-    """Process every landed folder and wait until both streams finish."""
-    for q in start_clean_layer_stream(spark, typed_dirs, lines_dir, out, quarantine, checkpoint, available_now=True):
+                           quarantine: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+    """Process every landed folder and wait until both streams finish.
+
+    A folder of several files can be taken in one go by ``files_per_trigger``,
+    provided that no other folder has landed since the last run.
+    """
+    for q in start_clean_layer_stream(spark, typed_dirs, lines_dir, out, quarantine, checkpoint, True, files_per_trigger):
         q.awaitTermination()
 
 
