@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entlens.session import checkpoint_root
+from entlens.session import saved
 
 
 def _with_smallest(edges: DataFrame) -> DataFrame:
@@ -29,11 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     until every component is a star.  Each round is written to the checkpoint
     folder, so a lost executor costs one round at most.
     """
-    checkpoint_root(links.sparkSession)
-    edges = links.select("a", "b").filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = saved(links.select("a", "b").filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while not _settled(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _with_smallest(both).filter("b > a").select(F.col("b").alias("a"), F.least("low", "a").alias("b")).distinct()
         smaller = _with_smallest(larger)
-        edges = smaller.select("a", F.col("low").alias("b")).union(smaller.filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct().checkpoint()
+        edges = saved(smaller.select("a", F.col("low").alias("b")).union(smaller.filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct())
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())

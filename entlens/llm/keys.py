@@ -9,7 +9,7 @@ and travels once, so a key shared by a third of all rows stays small.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,18 +63,21 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
     return same[1:] | same[:-1]
 
 
-def repeated_keys(rows: DataFrame, partitions: int) -> DataFrame:
+def repeated_keys(rows: DataFrame, partitions: int, hashed: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
     """Rows (id, places): the places whose keys occur at least twice in all rows.
 
-    ``rows`` has ``id long``, ``keys array<long>`` and, where wanted, ``places
-    array<long>`` of the same length, with keys that are hashes; a place is
-    whatever tells the caller which key it was, and the key itself where there
-    are no places.  Equal keys inside one row count as repeated too.
+    ``hashed`` turns the Arrow batches of ``rows`` into batches of keys, in the
+    task that packs them.  These have ``id long``, ``keys array<long>`` and,
+    where wanted, ``places array<long>`` of the same length, with keys that are
+    hashes; a place is whatever tells the caller which key it was, and the key
+    itself where there are no places.  Equal keys inside one row count as
+    repeated too.
     Each id with a repeated key comes back once.  Null arrays count as empty.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in hashed(batches):
+            placed = batch.num_columns > 2
             ids, lists = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
             keys = lists.flatten().to_numpy(zero_copy_only=False)
             places = batch.column(2).flatten().to_numpy(zero_copy_only=False) if placed else keys
@@ -115,7 +118,6 @@ def repeated_keys(rows: DataFrame, partitions: int) -> DataFrame:
         for at in range(0, len(start), 10_000):
             yield pa.RecordBatch.from_arrays([pa.array(owners[start[at : at + 10_000]]), lists.slice(at, 10_000)], ["id", "places"])
 
-    placed = "places" in rows.columns
-    packed = rows.select("id", "keys", *(["places"] if placed else [])).mapInArrow(pack, _PACKED)
+    packed = rows.mapInArrow(pack, _PACKED)
     matched = packed.repartitionById(partitions, F.col("part")).mapInArrow(match, _PACKED)
     return matched.repartitionById(partitions, F.col("part")).mapInArrow(gather, "id long, places array<long>")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from entlens.llm.components import connected_components
 from entlens.llm.keys import repeated_keys
 from entlens.llm.words import WordReader, Words, mix, window_starts
-from entlens.session import checkpoint_root
+from entlens.session import saved
 
 
 def _band_ends() -> np.ndarray:
@@ -136,8 +136,8 @@ def _candidates(texts: DataFrame, chosen: DataFrame, size: int, partitions: int)
                 enough = (np.maximum(bands[1], bands[3]) >= 0)
                 yield pa.RecordBatch.from_arrays([part.column(0), sets, *bands], ["id", "shingles", "keys", "spare", "keys_below", "spare_below"]).filter(pa.array(enough))
 
-    hashed = texts.join(chosen.select("id", F.lit(True).alias("chosen")), "id", "left").select("id", "text", "chosen").mapInArrow(blocks, "id long, keys array<long>")
-    shared = repeated_keys(hashed, partitions).withColumnRenamed("places", "shared")
+    marked = texts.join(chosen.select("id", F.lit(True).alias("chosen")), "id", "left").select("id", "text", "chosen")
+    shared = repeated_keys(marked, partitions, blocks).withColumnRenamed("places", "shared")
     return texts.join(shared, "id", "left").select("id", "text", "shared").mapInArrow(kept, "id long, shingles array<long>, keys array<long>, spare long, keys_below array<long>, spare_below long")
 
 
@@ -227,19 +227,18 @@ def near_text_groups(docs: DataFrame, size: int = 5, id_col: str = "doc_id", tex
     """
     percent = 80
     spark = docs.sparkSession
-    checkpoint_root(spark)
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     texts = rows.repartition(partitions, "id")
-    prints = _set_prints(rows, size)
+    prints = saved(_set_prints(rows, size))
     same = ["n", "print_a", "print_b"]
-    member = prints.join(prints.filter("n > 0").groupBy(*same).agg(F.min("id").alias("class")), same, "left").select("id", "n", F.coalesce("class", "id").alias("class")).checkpoint()
-    found = _candidates(texts, member.filter("id = class and n > 0"), size, partitions).checkpoint()
+    member = saved(prints.join(prints.filter("n > 0").groupBy(*same).agg(F.min("id").alias("class")), same, "left").select("id", "n", F.coalesce("class", "id").alias("class")))
+    found = saved(_candidates(texts, member.filter("id = class and n > 0"), size, partitions))
 
-    blocks = _rarest(found).checkpoint()
+    blocks = saved(_rarest(found))
     middle = blocks.groupBy("key").agg(F.max(F.struct("weight", "id")).alias("middle"))
     stars = blocks.join(middle, "key").filter("id <> middle.id").groupBy(F.col("id").alias("a")).agg(F.max("middle").alias("middle")).select("a", F.col("middle.id").alias("b"))
-    links = _verified(stars, found, percent).checkpoint()
+    links = saved(_verified(stars, found, percent))
     group = connected_components(links)
 
     placed = blocks.join(group, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))

@@ -28,8 +28,6 @@ from entlens.llm.words import WordReader, Words, window_starts
 #: Periods and their difference covers: every difference modulo the period occurs between two members.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 
-_HASHED = "id long, keys array<long>, places array<long>"
-
 
 def cover_for(window: int) -> tuple[int, tuple[int, ...]]:
     """The largest period that leaves anchors of at least two fifths of the window."""
@@ -98,9 +96,9 @@ def repeated_windows(texts: DataFrame, window: int, partitions: int) -> DataFram
                 at, owner = at[keep], owner[keep]
                 yield _lists(part.column(0).to_numpy(zero_copy_only=False), np.bincount(owner, minlength=len(words)), reader.window_hashes(words, at, window), at - words.first[owner])
 
-    hits = repeated_keys(texts.mapInArrow(anchors, _HASHED), partitions)
+    hits = repeated_keys(texts, partitions, anchors)
     near = texts.join(hits, "id", "left").select("id", "text", "places")
-    return repeated_keys(near.mapInArrow(extended, _HASHED), partitions)
+    return repeated_keys(near, partitions, extended)
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text", partitions: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import string
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -23,6 +24,7 @@ from entlens.llm.repeats import COVERS, remove_repeats
 from entlens.llm.tokens import count_tokens
 from entlens.llm.unigram import SPACE as MARKER, PieceCodec, build_trie, segment
 from entlens.llm.vectors import near_vectors
+from entlens.session import saved
 
 SPACE = r"[\x20\x09-\x0d]+"
 ODD = [(9001, None), (9002, ""), (9003, " \t\n"), (9004, "x " * 100), (9005, "A b"), (9006, " a  B "), (9007, "y" * 30_000)]
@@ -97,6 +99,28 @@ def test_near_texts(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_text_groups(frame(spark, rows)).collect()} == want
 
 
+def test_saved_steps_leave_no_shuffle_files(spark):
+    def written():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks().mkString(" ").split()
+        return {b for b in blocks if b.startswith("shuffle_")}
+
+    before = written()
+    rows = saved(spark.range(1000).repartition(3, "id").groupBy((F.col("id") % 7).alias("k")).count())
+    deadline = time.time() + 20
+    while written() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not written() - before
+    assert sorted(r["count"] for r in rows.collect()) == [142] * 1 + [143] * 6
+
+
+def test_texts_are_hashed_where_their_keys_are_packed(spark):
+    """A task then needs one Python process, not two."""
+    plan = remove_repeats(frame(spark, related_texts(1)))._jdf.queryExecution().executedPlan().toString().splitlines()
+    steps = [re.sub(r"^\W*(\*\(\d+\) )?", "", line).split(" ")[0] for line in plan]
+    assert "MapInArrow" in steps
+    assert ("MapInArrow", "MapInArrow") not in zip(steps, steps[1:])
+
+
 def test_token_counts_and_packing(spark):
     folder = os.environ["TOKENIZER_DIR"]
     rnd = random.Random(3)
