@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -109,42 +110,62 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, id_col
     return out.select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
-#: Western words, with one mark at most after them.  Marks and letters are always separate pieces.
-WESTERN = r"([a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([,.;:!?]?)"
+#: Lower-case letters and digits of plain texts, in place of Unicode's classes: other signs of such texts are neither.
+PLAIN_CLASSES = {r"\p{L}": "a-z\u00df-\u00f6\u00f8-\u00ff", r"\p{N}": "0-9"}
+
+#: Texts of ASCII signs and Western letters, in which case and word limits are the same for every library.
+PLAIN = r"[\t\n\r\x20-\x7e\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*"
+
+
+class WordIds(dict):
+    """The ids of lower-case words, each asked from the model when it is first met."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.model = tokenizer.model.tokenize
+        self.letters = {i: tokenizer.pre_tokenizer.pre_tokenize_str(chr(i))[0][0] for i in range(128, 256) if chr(i).isalpha()}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("I", [t.id for t in self.model(word if word.isascii() else word.translate(self.letters))]).tobytes()
+        if len(word) <= LONGEST_PIECE:
+            self[word] = ids
+        return ids
+
+
+def word_pattern(config: dict) -> str:
+    """How a tokenizer file that lower-cases texts and drops white space finds the words of plain ones."""
+    split, *_ = (config.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+    if split.get("type") != "Split" or not split.get("invert") or {"type": "Lowercase"} not in (config.get("normalizer") or {}).get("normalizers", []):
+        raise ValueError("the file must hold a tokenizer that lower-cases texts and keeps the words that a pattern finds")
+    pattern = split["pattern"]["Regex"]
+    for name, letters in PLAIN_CLASSES.items():
+        pattern = pattern.replace(name, letters)
+    return pattern
 
 
 def token_ids(tokenizer_data: bytes) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids, as little-endian unsigned 32-bit numbers.
 
     For tokenizers that drop white space and case, so that the parts of a text
-    between spaces have the same ids alone as within the text.  Western words
-    go to the model without the steps before it, once for all spellings.
+    between spaces have the same ids alone as within the text.  Words of plain
+    texts go to the model without the steps before it, once for all spellings;
+    parts with other signs or special tokens go to the library as they are.
     """
-    tokenizer = load_tokenizer(tokenizer_data)
-    western, model = regex.compile(WESTERN).fullmatch, tokenizer.model.tokenize
-    memo = PieceMemo(tokenizer, lambda e: array("I", e.ids).tobytes())
-    letters = {i: tokenizer.pre_tokenizer.pre_tokenize_str(chr(i))[0][0] for i in range(128, 256) if chr(i).isalpha()}
-    known: dict[str, bytes] = {}
+    tokenizer, config = load_tokenizer(tokenizer_data), json.loads(tokenizer_data)
+    special = [t["content"] for t in config.get("added_tokens", [])]
+    words_of, settled = re.compile(word_pattern(config)).findall, re.compile(PLAIN).fullmatch
+    memo, known = PieceMemo(tokenizer, lambda e: array("I", e.ids).tobytes()), WordIds(tokenizer)
+
+    def is_plain(text: str) -> bool:
+        return settled(text) is not None and not any(s in text for s in special)
 
-    def word_ids(word: str) -> bytes:
-        if word not in known:
-            known[word] = array("I", [t.id for t in model(word.translate(letters))]).tobytes()
-        return known[word]
+    def plain_ids(text: str) -> bytes:
+        return b"".join(map(known.__getitem__, words_of(text.lower())))
 
     def encode(texts: list[str]) -> list[bytes]:
-        parts = [t.split(" ") for t in texts]
-        if len(known) > REMEMBERED or len(memo.known) > REMEMBERED:
+        if len(known) > REMEMBERED:
             known.clear()
-            memo.known.clear()
-        marks = memo.learn({",", ".", ";", ":", "!", "?"})
-        simple, rest = {}, set()
-        for piece in set().union(*parts) - memo.known.keys():
-            if len(piece) <= LONGEST_PIECE and (m := western(piece)):
-                simple[piece] = word_ids(m[1].lower()) + (marks[m[2]] if m[2] else b"")
-            else:
-                rest.add(piece)
-        ids = memo.learn(rest)
-        ids.update(simple)
-        return [b"".join(map(ids.__getitem__, p)) for p in parts]
+        parts = [None if is_plain(t) else [(p, is_plain(p)) for p in t.split(" ")] for t in texts]
+        ids = memo.learn({p for found in parts if found for p, plain in found if not plain})
+        return [plain_ids(t) if found is None else b"".join(plain_ids(p) if plain else ids[p] for p, plain in found) for t, found in zip(texts, parts, strict=True)]
 
     return encode

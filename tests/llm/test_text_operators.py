@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from entlens.llm import quality, secrets
+from entlens.llm import quality, secrets, tokens
 from entlens.llm.chats import format_chats
 from entlens.llm.licences import NOTICES, PHRASES, find_licences
 from entlens.llm.near_texts import near_text_groups
@@ -145,6 +145,18 @@ def test_token_counts_and_packing(spark):
     assert len(sequences) <= 1.02 * total / 512 + 1
 
 
+def test_words_are_known_whatever_stands_beside_them(monkeypatch):
+    """Marks, line breaks and case make no new words of which the library must be asked."""
+    asked, learn = set(), tokens.PieceMemo.learn
+    monkeypatch.setattr(tokens.PieceMemo, "learn", lambda self, pieces: asked.update(pieces) or learn(self, pieces))
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", "rb") as f:
+        data = f.read()
+    texts = ["Word%%%\nNext word's END... 12", "Élan\tNEXT “word” end"]
+    library = Tokenizer.from_buffer(data)
+    assert [np.frombuffer(x, "<u4").tolist() for x in tokens.token_ids(data)(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert asked == {"“word”"}
+
+
 def test_unigram_finds_the_best_pieces():
     pieces = [(300 + i, p, s) for i, (p, s) in enumerate({"a": -3.0, "b": -3.5, "ab": -5.0, "ba": -4.0, "bab": -9.0, "é": -2.0, "aé": -6.5}.items())]
     trie = build_trie(pieces, np.arange(256))
