@@ -136,3 +136,14 @@ def test_positions_match_a_window_even_for_one_huge_group(spark):
     w = Window.partitionBy("g").orderBy("v")
     want = {(r["g"], r["v"]): r["p"] for r in df.withColumn("p", F.row_number().over(w) - 1).collect()}
     assert got == want
+
+
+def test_features_are_combined_as_one_value_per_frame(spark):
+    a = spark.createDataFrame([("x", 1, 0, "A"), ("y", 2, 1, None)], "entId string, n int, noInvest int, stag string")
+    b = spark.createDataFrame([("x", 1, ["t"]), ("z", 0, None)], "entId string, noInvest int, titles array<string>")
+    combined = A.combine_features([a, b])
+    assert {r.entId: tuple(r)[1:] for r in combined.collect()} == {
+        "x": (1, 0, "A", ["t"]), "y": (2, 1, None, None), "z": (None, 0, None, None),
+    }
+    aggregate = next(x for x in combined._jdf.queryExecution().analyzed().toString().splitlines() if "Aggregate" in x)
+    assert aggregate.count("first(") == 2 and "min(" not in aggregate
