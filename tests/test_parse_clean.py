@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from entlens.functions.dates import epoch_text
 from entlens.functions.json_record import parse_record
+from entlens.functions.text import is_absent
 from entlens.operators.clean import (
     clean_fields,
     drop_blank_fields,
@@ -146,3 +148,11 @@ def test_a_filter_on_the_company_does_not_repeat_the_cleaning(spark):
     layer = clean_layer_from(df)
     assert passes(layer.filter("entId > 'a'")) == passes(layer) == 1
     assert layer.filter("entId > 'a'").first()["fields"] == {"name": "x"}
+
+
+def test_epochs_in_any_notation_and_blank_texts(spark):
+    rows = [("1.546300800E9",), ("1546300800.9",), (" 1546300800 ",), ("",), ("x",), (None,)]
+    df = spark.createDataFrame(rows, "t string")
+    assert [r[0] for r in df.select(epoch_text("t")).collect()] == ["2019-01-01 08:00:00"] * 3 + [None] * 3
+    texts = [("a",), (" \n a",), ("",), (" 　\n",), (None,)]
+    assert [r[0] for r in spark.createDataFrame(texts, "t string").select(is_absent("t")).collect()] == [False, False, True, True, True]
